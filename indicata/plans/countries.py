@@ -338,3 +338,51 @@ def clean_country_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned table plus development features: the ETL's final table."""
     return add_development_features(clean_country_indicators(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Name matching audit
+# --------------------------------------------------------------------------
+
+# Sources whose country names must match the 2015 survey's, and their name columns.
+NAME_SOURCES = (("survey_2019", "country_or_region"), ("health", "country"),
+                ("profile", "name"), ("gdp_wide", "country_name"))
+
+
+def loose_name(c):
+    """Lower-cased, trimmed, without a leading 'the ' or a trailing '.', '&' as 'and'."""
+    s = F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
+    s = F.regexp_replace(s, r"^the ", "")
+    s = F.regexp_replace(s, r"\.$", "")
+    return F.replace(s, F.lit("&"), F.lit("and"))
+
+
+def name_match_audit(countries: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
+    """Countries whose exact name is missing from a source, with a near match.
+
+    ``sources`` maps a source name to a one-column frame of its names. Every
+    source's names are reduced to distinct (source, name) rows first; each
+    country is paired with the source names (a fixed, small list) by an
+    explode, and missing names are found with an anti-join.
+    """
+    names = None
+    for source, frame in sources.items():
+        part = frame.select(F.lit(source).alias("source"), F.col(frame.columns[0]).alias("name"))
+        names = part if names is None else names.unionByName(part)
+    names = names.filter(F.col("name").isNotNull()).distinct()
+    near = names.groupBy("source", loose_name(F.col("name")).alias("key")).agg(
+        F.min("name").alias("near_match"))
+    pairs = countries.select(
+        "country", F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
+    missing = pairs.join(names.withColumnRenamed("name", "country"), ["source", "country"],
+                         "left_anti")
+    missing = missing.withColumn("key", loose_name(F.col("country")))
+    return missing.join(near, ["source", "key"], "left").select("country", "source", "near_match")
+
+
+def country_name_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survey countries whose exact name is missing from another source."""
+    survey = read_table(spark, tables_dir, "survey_2015")
+    sources = {name: read_table(spark, tables_dir, name).select(col)
+               for name, col in NAME_SOURCES}
+    return name_match_audit(survey, sources)
