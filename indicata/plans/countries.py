@@ -386,3 +386,56 @@ def country_name_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = {name: read_table(spark, tables_dir, name).select(col)
                for name, col in NAME_SOURCES}
     return name_match_audit(survey, sources)
+
+
+# --------------------------------------------------------------------------
+# CSV export and the end-to-end job
+# --------------------------------------------------------------------------
+
+EXPORT_SCHEMA = ("row_index bigint, country string, gdp_per_capita double, gdp_total double, "
+                 "population_density double, life_expectancy_index double, "
+                 "schooling_index double, income_index double, gni_per_capita double")
+
+
+def export_csv(df: DataFrame, path: str, with_index: bool = False, index_order: str = "country",
+               schema: str | None = None) -> DataFrame:
+    """Write ``df`` as a headed CSV folder (replacing it) and return it read back.
+
+    With ``with_index``, a leading ``row_index`` numbers rows 0, 1, 2, ... in
+    ascending ``index_order``; numbering uses a range partitioning with
+    per-partition offsets, never a single-partition window.
+    """
+    from indicata.operators.relational import with_global_position
+    from indicata.sources.csv import read_written_csv, write_csv
+
+    spark = df.sparkSession
+    if with_index:
+        df = with_global_position(df, [F.col(index_order).asc()], "row_index", start=0)
+        df = df.select("row_index", *[c for c in df.columns if c != "row_index"])
+    write_csv(df, path)
+    if schema is None:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return read_written_csv(spark, path, schema)
+
+
+def cleaned_table_csv_export(spark: SparkSession, tables_dir: str, with_index: bool = True) -> DataFrame:
+    """Development features written as a headed CSV folder under the shared
+    checkpoint folder, with a row index by country, read back."""
+    from indicata.session import scratch_path
+
+    df = development_features(spark, tables_dir)
+    return export_csv(df, scratch_path(spark, "feature-csv"), with_index, schema=EXPORT_SCHEMA)
+
+
+def run_country_etl(spark: SparkSession, tables_dir: str, output_path: str,
+                    with_index: bool = False) -> DataFrame:
+    """Read the five sources, integrate, clean, derive features, write one CSV folder."""
+    table = cleaned_feature_table(spark, tables_dir)
+    return export_csv(table, output_path, with_index)
+
+
+def country_indicator_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The end-to-end job, writing to a fresh folder under the shared checkpoint folder."""
+    from indicata.session import scratch_path
+
+    return run_country_etl(spark, tables_dir, scratch_path(spark, "country-etl"))

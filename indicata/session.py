@@ -47,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that materialise data need a "
