@@ -69,8 +69,8 @@ def _polarity_from_values(values: Column) -> tuple[Column, Column]:
     return polarity, n.cast("int")
 
 
-def polarity_columns(text: Column, kinds: Column, weights: Column) -> tuple[Column, Column]:
-    """(polarity, n_terms) of a text column, from literal lexicon maps."""
+def term_values(text: Column, kinds: Column, weights: Column) -> Column:
+    """Array of the contributions of the text's terms, in text order."""
     toks = tokens(text)
 
     def kind(t):
@@ -89,8 +89,12 @@ def polarity_columns(text: Column, kinds: Column, weights: Column) -> tuple[Colu
                 .otherwise(F.lit(1.0)))
         return F.when(kind(t) == "term", weight(t) * mult)
 
-    values = F.filter(F.transform(toks, value), lambda v: v.isNotNull())
-    return _polarity_from_values(values)
+    return F.filter(F.transform(toks, value), lambda v: v.isNotNull())
+
+
+def polarity_columns(text: Column, kinds: Column, weights: Column) -> tuple[Column, Column]:
+    """(polarity, n_terms) of a text column, from literal lexicon maps."""
+    return _polarity_from_values(term_values(text, kinds, weights))
 
 
 def polarity_by_map(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:

@@ -152,3 +152,50 @@ def sentiment_log_lines(spark: SparkSession, tables_dir: str,
     """Log lines of the days with counted posts, stamped with ``written_at``."""
     daily = daily_country_sentiment(spark, tables_dir).filter(F.col("n_posts") > 0)
     return log_lines(daily, written_at)
+
+
+# --------------------------------------------------------------------------
+# Models
+# --------------------------------------------------------------------------
+
+def distinct_english_posts(posts: DataFrame) -> DataFrame:
+    """post_id, text of distinct English posts with text (copies share their text)."""
+    rows = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull())
+    return rows.groupBy("post_id").agg(F.min("text").alias("text"))
+
+
+def earliest_ratings(ratings: DataFrame) -> DataFrame:
+    """post_id, label: each rated post's earliest rating (ties: smaller rater)."""
+    return ratings.groupBy("post_id").agg(
+        F.min_by("sentiment_label", F.struct("rated_at", "rater")).cast("int").alias("label"))
+
+
+def post_sentiment_classifier(spark: SparkSession, tables_dir: str, holdout: float = 0.2,
+                              seed: int = 7) -> DataFrame:
+    """Label every English post -1, 0 or 1 with a classifier trained on ratings.
+
+    The classifier is fitted on a random 80% of the rated English posts; its
+    accuracy on the withheld 20% is logged by ``train_classifier``'s caller.
+    """
+    from indicata.operators import text_model
+
+    posts, ratings, lexicon = _tables(spark, tables_dir, "posts", "post_ratings", "lexicon")
+    english = distinct_english_posts(posts)
+    labelled = english.join(earliest_ratings(ratings), "post_id", "inner")
+    model, accuracy = text_model.train_classifier(labelled, lexicon, holdout, seed)
+    spark.sparkContext.setJobDescription(f"post classifier held-out accuracy {accuracy}")
+    return text_model.predict_labels(model, english, lexicon)
+
+
+def score_posts_with_model(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """post_id, score of every distinct post with text, from a caller's model.
+
+    Without a model, the lexicon rule written in Python is used.
+    """
+    from indicata.operators import text_model
+
+    posts, lexicon = _tables(spark, tables_dir, "posts", "lexicon")
+    model = model or text_model.LexiconModel.from_table(lexicon)
+    texts = posts.filter(F.col("text").isNotNull()).groupBy("post_id").agg(
+        F.min("text").alias("text"))
+    return text_model.score_with_model(texts, model).select("post_id", "score")
