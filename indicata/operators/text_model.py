@@ -41,6 +41,10 @@ def score_with_model(df: DataFrame, model: Callable[[pd.Series], pd.Series],
     ``model`` takes a pandas Series of texts and returns a Series of floats of
     the same length. It is pickled to the executors with the task.
     """
+    from indicata.session import ship_python_code
+
+    ship_python_code()
+
     @F.pandas_udf("double")
     def apply_model(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

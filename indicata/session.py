@@ -68,3 +68,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_python_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs and stateful stream functions defined here are pickled with
+    their code, so executors run them without the package being installed
+    there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if not getattr(package, "_shipped_by_value", False):
+        cloudpickle.register_pickle_by_value(package)
+        package._shipped_by_value = True

@@ -87,6 +87,9 @@ def _keep_newest(key, batches: Iterator[pd.DataFrame], state: GroupState,
 def daily_sentiment_updates(posts_stream: DataFrame, place_map: DataFrame,
                             lexicon: DataFrame) -> DataFrame:
     """Streaming frame of updated (country, day) results."""
+    from indicata.session import ship_python_code
+
+    ship_python_code()
     scored = scored_posts(posts_stream, place_map, lexicon)
     scored = scored.withWatermark("created_at", LATENESS).dropDuplicatesWithinWatermark(["post_id"])
     window = F.window("created_at", "1 day")
