@@ -37,23 +37,25 @@ def utc_text(spark: SparkSession, ts: Column, fmt: str) -> Column:
     return F.date_format(wall, fmt)
 
 
-_JAVA_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+_SCI = r"^(-?)([0-9])(?:\.([0-9]*))?e([-+][0-9]+)$"
+MAX_SIGNIFICANT_DIGITS = 17
 
 
 def shortest_decimal(x: Column) -> Column:
     """The shortest decimal text that reads back as the same double.
 
-    Spark renders doubles with Java's shortest digits but switches to
-    scientific notation outside [1e-3, 1e7). This rewrites that notation to
-    the common one: positional for magnitudes in [1e-4, 1e16), otherwise
-    ``<digits>e<sign><two or more exponent digits>`` (0.3, 1e-05, 1.5e+16).
+    Candidates with 1, 2, ..., 17 significant digits are rendered in
+    scientific notation; the first that parses back to ``x`` gives the digits.
+    They are then written positionally for magnitudes in [1e-4, 1e16) and as
+    ``<digits>e<sign><two or more exponent digits>`` otherwise (0.3, 1e-05,
+    1.5e+16, -0.0, nan, inf).
     """
-    s = x.cast("string")
-    sign = F.regexp_extract(s, _JAVA_SCI, 1)
-    lead = F.regexp_extract(s, _JAVA_SCI, 2)
-    frac_raw = F.regexp_extract(s, _JAVA_SCI, 3)
-    exp = F.regexp_extract(s, _JAVA_SCI, 4).try_cast("int")
-    frac = F.when(frac_raw == "0", F.lit("")).otherwise(frac_raw)
+    cands = [F.format_string(f"%.{p}e", x) for p in range(MAX_SIGNIFICANT_DIGITS)]
+    sci_text = F.coalesce(*[F.when(c.cast("double") == x, c) for c in cands])
+    sign = F.regexp_extract(sci_text, _SCI, 1)
+    lead = F.regexp_extract(sci_text, _SCI, 2)
+    frac = F.regexp_replace(F.regexp_extract(sci_text, _SCI, 3), "0+$", "")
+    exp = F.regexp_extract(sci_text, _SCI, 4).cast("int")
     digits = F.concat(lead, frac)
     sci = F.concat(
         sign, lead, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
@@ -64,11 +66,11 @@ def shortest_decimal(x: Column) -> Column:
     frac_part = F.substring(digits, exp + 2, 400)
     big = F.concat(sign, int_part, F.lit("."),
                    F.when(frac_part == "", F.lit("0")).otherwise(frac_part))
-    return (F.when(s.isNull(), F.lit(None).cast("string"))
-            .when(s == "NaN", F.lit("nan"))
-            .when(s == "Infinity", F.lit("inf"))
-            .when(s == "-Infinity", F.lit("-inf"))
-            .when(~s.contains("E"), s)
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(x), F.lit("nan"))
+            .when(x == F.lit(float("inf")), F.lit("inf"))
+            .when(x == F.lit(float("-inf")), F.lit("-inf"))
+            .when(x == 0, F.when(x.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
             .when((exp < -4) | (exp >= 16), sci)
             .when(exp < 0, small)
             .otherwise(big))
