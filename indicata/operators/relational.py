@@ -56,27 +56,17 @@ def append_rows(df: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def first_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
-                      rank_col: str = "rank", salt_buckets: int = 16,
-                      salt_of: Column | None = None) -> DataFrame:
+                      rank_col: str = "rank") -> DataFrame:
     """At most ``n`` rows per group, the first ``n`` by ``order``, numbered from 1.
 
-    A single window over the group keys would send a whole group to one task,
-    so a hot group (one key holding a large share of the rows) would run in
-    one task. Instead each group is first split into ``salt_buckets`` buckets
-    by a hash of ``salt_of`` and cut to its first ``n`` rows per bucket; the
-    final ranking then sees at most ``n * salt_buckets`` rows per group. The
-    order must be total (end it with a unique column) for a stable result.
+    A ``row_number() <= n`` filter over a window lets Spark plan a partial
+    window-group limit before the shuffle: every map task keeps only its
+    first ``n`` rows per group, so a hot group (one key holding a large share
+    of the rows) reaches the final task as at most ``n`` rows per map task.
+    The order must be total (end it with a unique column) for a stable result.
     """
-    keys = list(keys)
-    if salt_buckets > 1:
-        salt = F.pmod(F.xxhash64(salt_of if salt_of is not None else F.struct(*order)),
-                      F.lit(salt_buckets))
-        df = df.withColumn("__salt", salt)
-        w1 = Window.partitionBy(*keys, "__salt").orderBy(*order)
-        df = df.withColumn("__r1", F.row_number().over(w1)).filter(F.col("__r1") <= n)
-        df = df.drop("__salt", "__r1")
-    w2 = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= n)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -197,7 +197,7 @@ def counted_posts(posts: DataFrame, place_map: DataFrame, extra: Column | None =
 def newest_posts(counted: DataFrame, n: int = POSTS_PER_DAY) -> DataFrame:
     """country, day, post_id, created_at, rank (1 = newest) for the n newest posts per day."""
     order = [F.col("created_at").desc(), F.col("post_id").desc()]
-    return first_n_per_group(counted, ["country", "day"], order, n, salt_of=F.col("post_id"))
+    return first_n_per_group(counted, ["country", "day"], order, n)
 
 
 def score_chosen(chosen: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
