@@ -41,21 +41,12 @@ _SCI = r"^(-?)([0-9])(?:\.([0-9]*))?e([-+][0-9]+)$"
 MAX_SIGNIFICANT_DIGITS = 17
 
 
-def shortest_decimal(x: Column) -> Column:
-    """The shortest decimal text that reads back as the same double.
-
-    Candidates with 1, 2, ..., 17 significant digits are rendered in
-    scientific notation; the first that parses back to ``x`` gives the digits.
-    They are then written positionally for magnitudes in [1e-4, 1e16) and as
-    ``<digits>e<sign><two or more exponent digits>`` otherwise (0.3, 1e-05,
-    1.5e+16, -0.0, nan, inf).
-    """
-    cands = [F.format_string(f"%.{p}e", x) for p in range(MAX_SIGNIFICANT_DIGITS)]
-    sci_text = F.coalesce(*[F.when(c.cast("double") == x, c) for c in cands])
-    sign = F.regexp_extract(sci_text, _SCI, 1)
-    lead = F.regexp_extract(sci_text, _SCI, 2)
-    frac = F.regexp_replace(F.regexp_extract(sci_text, _SCI, 3), "0+$", "")
-    exp = F.regexp_extract(sci_text, _SCI, 4).cast("int")
+def _positional(t: Column) -> Column:
+    """Rewrite scientific text ``-d.ddde±XX`` in the common short notation."""
+    sign = F.regexp_extract(t, _SCI, 1)
+    lead = F.regexp_extract(t, _SCI, 2)
+    frac = F.regexp_replace(F.regexp_extract(t, _SCI, 3), "0+$", "")
+    exp = F.regexp_extract(t, _SCI, 4).cast("int")
     digits = F.concat(lead, frac)
     sci = F.concat(
         sign, lead, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
@@ -66,14 +57,28 @@ def shortest_decimal(x: Column) -> Column:
     frac_part = F.substring(digits, exp + 2, 400)
     big = F.concat(sign, int_part, F.lit("."),
                    F.when(frac_part == "", F.lit("0")).otherwise(frac_part))
+    return F.when((exp < -4) | (exp >= 16), sci).when(exp < 0, small).otherwise(big)
+
+
+def shortest_decimal(x: Column) -> Column:
+    """The shortest decimal text that reads back as the same double.
+
+    Candidates with 1, 2, ..., 17 significant digits are rendered in
+    scientific notation; the first that parses back to ``x`` gives the digits.
+    They are then written positionally for magnitudes in [1e-4, 1e16) and as
+    ``<digits>e<sign><two or more exponent digits>`` otherwise (0.3, 1e-05,
+    1.5e+16, -0.0, nan, inf). The chosen candidate is bound once as a lambda
+    variable, so the rewriting does not repeat the search.
+    """
+    cands = F.array(*[F.format_string(f"%.{p}e", x) for p in range(MAX_SIGNIFICANT_DIGITS)])
+    chosen = F.filter(cands, lambda c: c.cast("double") == x)
+    text = F.transform(F.slice(chosen, 1, 1), _positional)[0]
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
             .when(x == F.lit(float("inf")), F.lit("inf"))
             .when(x == F.lit(float("-inf")), F.lit("-inf"))
             .when(x == 0, F.when(x.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
-            .when((exp < -4) | (exp >= 16), sci)
-            .when(exp < 0, small)
-            .otherwise(big))
+            .otherwise(text))
 
 
 # Layout of a sentiment log line.

@@ -10,12 +10,14 @@ no term.
 
 Two equivalent plans score text:
 
-* ``polarity_by_map`` (default): the lexicon, after a size check, becomes two
-  literal maps and each row is scored with higher-order array functions. It
-  is stateless and shuffle-free, so it also serves streaming queries.
-* ``polarity_by_join``: tokens are exploded and joined to the lexicon, and
-  only the matched tokens are collected back per post. It has no limit on the
-  lexicon size.
+* ``polarity_by_join`` (default): tokens are exploded and joined to the
+  lexicon, and only the matched tokens are collected back per post. Explode
+  and join run in generated code, and the lexicon size is not limited.
+* ``polarity_by_map``: the lexicon, after a size check, becomes two literal
+  maps and each row is scored with higher-order array functions, with no
+  shuffle at all. Lambda functions run interpreted and map lookups scan the
+  keys, so it is several times slower per token; it suits small inputs and
+  row-local contexts.
 
 Daily score of a country: among its English posts of a UTC day (copies of a
 post count once), the ``n`` newest by creation time (ties by larger id);
@@ -107,16 +109,20 @@ def polarity_by_map(posts: DataFrame, lexicon: DataFrame, text: str = "text") ->
 
 def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
                      text: str = "text") -> DataFrame:
-    """``key``, ``polarity``, ``n_terms`` per row of ``posts`` (unique ``key``).
-
-    Tokens are exploded with their positions and joined to the lexicon; only
-    matched tokens (terms, intensifiers, negators) are grouped back per post,
-    where the same rule as the map plan is applied to positions.
+    """``key``, ``polarity``, ``n_terms`` per distinct ``key`` with non-null text.
+
+    Tokens are exploded with their positions and joined to the lexicon (a
+    small table, broadcast when its measured size allows); only matched
+    tokens (terms, intensifiers, negators) are grouped back per post, where
+    the rule is applied to their positions: a token is "just before" a term
+    when its position is one less. Everything stays in generated code. Rows
+    that repeat a key must repeat its text (copies of a post).
     """
-    toks = posts.select(key, F.posexplode(tokens(F.col(text))).alias("pos", "word"))
+    rows = posts.filter(F.col(text).isNotNull())
+    toks = rows.select(key, F.posexplode(tokens(F.col(text))).alias("pos", "word"))
     matched = toks.join(lexicon.select("word", "kind", "weight"), "word", "inner")
-    per_post = matched.groupBy(key).agg(F.map_from_entries(F.collect_list(
-        F.struct("pos", F.struct("kind", "weight")))).alias("m"))
+    per_post = matched.groupBy(key).agg(F.map_from_entries(F.array_distinct(F.collect_list(
+        F.struct("pos", F.struct("kind", "weight"))))).alias("m"))
     m = F.col("m")
 
     def at(p):
@@ -134,7 +140,7 @@ def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
     values = F.filter(F.transform(entries, value), lambda v: v.isNotNull())
     polarity, n_terms = _polarity_from_values(values)
     scored = per_post.select(key, polarity.alias("polarity"), n_terms.alias("n_terms"))
-    base = posts.filter(F.col(text).isNotNull()).select(key)
+    base = rows.select(key).distinct()
     return base.join(scored, key, "left").select(
         key, F.coalesce(F.col("polarity"), F.lit(0.0)).alias("polarity"),
         F.coalesce(F.col("n_terms"), F.lit(0)).cast("int").alias("n_terms"))
@@ -143,12 +149,10 @@ def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
 def post_polarity(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per distinct post with text: post_id, polarity, n_terms.
 
-    Copies share their text, so rows are scored where they are read and
-    only the narrow scores are de-duplicated: the text never crosses a shuffle.
+    Copies share their text, so each row is tokenized where it is read and
+    only the matched tokens and the post ids cross a shuffle, never the text.
     """
-    scored = polarity_by_map(posts.filter(F.col("text").isNotNull()).select("post_id", "text"),
-                             lexicon)
-    return scored.select("post_id", "polarity", "n_terms").dropDuplicates(["post_id"])
+    return polarity_by_join(posts.select("post_id", "text"), lexicon)
 
 
 # --------------------------------------------------------------------------
@@ -205,8 +209,7 @@ def score_chosen(chosen: DataFrame, posts: DataFrame, lexicon: DataFrame) -> Dat
     (the chosen set is bounded by countries × days × n) and scored."""
     texts = posts.filter((F.col("lang") == ENGLISH) & F.col("text").isNotNull()).select(
         "post_id", "text").join(chosen.select("post_id"), "post_id", "left_semi")
-    scores = polarity_by_map(texts, lexicon).select("post_id", "polarity").dropDuplicates(
-        ["post_id"])
+    scores = polarity_by_join(texts, lexicon).select("post_id", "polarity")
     return chosen.join(scores, "post_id", "left")
 
 

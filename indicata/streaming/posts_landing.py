@@ -68,6 +68,8 @@ class PostLanding:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         partial = reduce_copies(batch, "received_at", None).withColumns({
             "day": utc_day(F.col("created_at")), "batch_id": F.lit(batch_id).cast("long")})
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,133 +1,125 @@
 """Daily country sentiment over arriving posts, with Structured Streaming.
 
-Pipeline (one streaming query):
+Pipeline:
 
 1. posts read as a stream (declared schema) from a landing folder;
 2. English posts with text, joined to the static place -> country map;
-3. scored with the lexicon (stateless higher-order functions, no shuffle);
-4. event-time watermark of 7 days on the creation time; repeated
-   deliveries of a post id dropped within the watermark;
-5. one-day event-time windows per country, each holding only its five
-   newest posts as keyed state (``applyInPandasWithState``): the state per
-   key is bounded, however many posts a hot country sends in a day, and it
-   is released once the watermark passes the end of the day plus the
-   lateness allowance;
-6. every micro-batch emits the updated (country, day) results, and a
-   ``foreachBatch`` sink replaces the affected day partitions of the history
-   table and writes one log line per written row.
-
-Days without posts produce no rows here; the batch job adds those zeros.
+3. an event-time watermark of 7 days on the creation time, repeated
+   deliveries of a post id dropped within the watermark, and each post put
+   in its one-day event-time window (its UTC day);
+4. a ``foreachBatch`` sink that keeps, per (country, day), the five newest
+   posts with their polarity in a table partitioned by day. Each micro-batch
+   scores only its own posts, merges them into the stored top five of the
+   days it touches, replaces those day partitions, and from them replaces
+   the changed rows of the history table and writes one log line per
+   written row.
+
+The kept state is bounded by five posts per country and day, however many
+posts a hot country sends, and all of it is built from JVM operators. A
+micro-batch that runs again after a failure merges the same posts into the
+same top five (post ids are de-duplicated in the merge) and overwrites the
+same partitions and log folder, so replays add no duplicates. Days without
+posts produce no rows here; the batch job adds those zeros.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from indicata.functions.text import format_log_line, utc_day
 from indicata.operators import sentiment as S
+from indicata.operators.relational import first_n_per_group
 from indicata.streaming.posts_landing import POSTS_SCHEMA
 from indicata.streaming.storage import read_partitions, replace_partitions
 
 LATENESS = "7 days"
-LATENESS_MS = 7 * 86_400_000
-DAY_MS = 86_400_000
+RESULT_COLUMNS = ["country", "day", "average", "n_posts", "mean_polarity"]
+TOP_SCHEMA = "country string, post_id bigint, created_at timestamp, polarity double, day date"
+HISTORY_SCHEMA = ("country string, average double, n_posts bigint, mean_polarity double, "
+                  "written_at timestamp, day date")
+START_DAY = dt.date(2020, 12, 30)
 
-RESULT_SCHEMA = "country string, day date, average double, n_posts bigint, mean_polarity double"
-STATE_SCHEMA = "ids array<bigint>, created array<bigint>, polarity array<double>"
-HISTORY_SCHEMA = RESULT_SCHEMA + ", written_at timestamp"
 
-
-def scored_posts(posts: DataFrame, place_map: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Counted posts (English, with text, of a country) with their polarity."""
-    counted = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull()).join(
+def counted_post_stream(posts: DataFrame, place_map: DataFrame,
+                        start_day: dt.date = START_DAY) -> DataFrame:
+    """Counted posts of a stream: country, day, post_id, created_at, text."""
+    start = F.lit(dt.datetime.combine(start_day, dt.time(), dt.timezone.utc))
+    counted = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull()
+                           & (F.col("created_at") >= start))
+    counted = counted.select("post_id", "created_at", "place_id", "text").join(
         F.broadcast(place_map), "place_id", "inner")
-    scored = S.polarity_by_map(counted.select("post_id", "created_at", "country", "text"), lexicon)
-    return scored.select("post_id", "created_at", "country", "polarity")
-
-
-def _keep_newest(key, batches: Iterator[pd.DataFrame], state: GroupState,
-                 n: int = S.POSTS_PER_DAY) -> Iterator[pd.DataFrame]:
-    """Merge new posts of one (country, day) into its stored newest n."""
-    country, day = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = []
-    if state.exists:
-        ids, created, pol = state.get
-        frames.append(pd.DataFrame({"post_id": pd.Series(list(ids), dtype="int64"),
-                                    "created": pd.Series(list(created), dtype="int64"),
-                                    "polarity": pd.Series(list(pol), dtype="float64")}))
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        frames.append(pd.DataFrame({"post_id": pdf["post_id"].astype("int64"),
-                                    "created": pdf["created_us"].astype("int64"),
-                                    "polarity": pdf["polarity"].astype("float64")}))
-    if not frames:
-        return
-    allp = pd.concat(frames, ignore_index=True).drop_duplicates("post_id")
-    top = allp.sort_values(["created", "post_id"], ascending=False).head(n)
-    state.update((top["post_id"].tolist(), top["created"].tolist(), top["polarity"].tolist()))
-    day_start_ms = int(pd.Timestamp(day).value // 1_000_000)
-    state.setTimeoutTimestamp(day_start_ms + DAY_MS + LATENESS_MS)
-    k = len(top)
-    yield pd.DataFrame({"country": [country], "day": [day],
-                        "average": [float(top["polarity"].sum()) / n],
-                        "n_posts": [k],
-                        "mean_polarity": [float(top["polarity"].mean()) if k else None]})
-
-
-def daily_sentiment_updates(posts_stream: DataFrame, place_map: DataFrame,
-                            lexicon: DataFrame) -> DataFrame:
-    """Streaming frame of updated (country, day) results."""
-    from indicata.session import ship_python_code
-
-    ship_python_code()
-    scored = scored_posts(posts_stream, place_map, lexicon)
-    scored = scored.withWatermark("created_at", LATENESS).dropDuplicatesWithinWatermark(["post_id"])
+    counted = counted.withWatermark("created_at", LATENESS).dropDuplicatesWithinWatermark(
+        ["post_id"])
     window = F.window("created_at", "1 day")
-    keyed = scored.select(
-        "country", utc_day(window.start).alias("day"), "post_id", "created_at",
-        F.unix_micros("created_at").alias("created_us"), "polarity")
-    return keyed.groupBy("country", "day").applyInPandasWithState(
-        _keep_newest, RESULT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    return counted.select("country", utc_day(window.start).alias("day"), "post_id",
+                          "created_at", "text")
 
 
 class HistorySink:
-    """foreachBatch handler: replace the changed rows' day partitions and log them."""
+    """foreachBatch handler keeping the top-five table, history and log current.
+
+    The micro-batch (which runs the stream's de-duplication state) and its
+    scored posts are cached for the steps that read them; empty batches, run
+    only to move the watermark, do nothing;
+    the tables that are read and then replaced are checkpointed to the
+    shared checkpoint folder first, so a replacement never reads its own
+    half-written output.
+    """
 
-    def __init__(self, history_dir: str, log_dir: str):
+    def __init__(self, lexicon: DataFrame, root: str, history_dir: str, log_dir: str,
+                 n: int = S.POSTS_PER_DAY):
+        self.lexicon = lexicon
+        self.top_dir = f"{root}/top_posts"
         self.history_dir = history_dir
         self.log_dir = log_dir
+        self.n = n
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        written = batch.withColumn("written_at", F.current_timestamp()).checkpoint(eager=True)
-        old = read_partitions(spark, self.history_dir, HISTORY_SCHEMA, "day", written)
-        kept = old.join(written.select("country", "day"), ["country", "day"], "left_anti")
-        merged = kept.unionByName(written.select(*kept.columns)).checkpoint(eager=True)
-        replace_partitions(merged, self.history_dir, "day")
-        lines = written.select(format_log_line(spark, F.col("country"), F.col("average"),
-                                               F.col("day"), F.col("written_at")).alias("line"))
+        batch = batch.cache()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
+        scores = S.polarity_by_join(batch.select("post_id", "text"), self.lexicon)
+        new = batch.select("country", "day", "post_id", "created_at").join(
+            scores.select("post_id", "polarity"), "post_id", "inner").cache()
+        held = read_partitions(spark, self.top_dir, TOP_SCHEMA, "day", new)
+        merged = held.unionByName(new.select(*held.columns)).dropDuplicates(["post_id"])
+        order = [F.col("created_at").desc(), F.col("post_id").desc()]
+        top = first_n_per_group(merged, ["country", "day"], order, self.n).drop("rank")
+        top = top.checkpoint(eager=True)
+        replace_partitions(top, self.top_dir, "day")
+
+        changed = new.select("country", "day").distinct()
+        results = top.join(changed, ["country", "day"], "left_semi").groupBy("country", "day").agg(
+            (F.sum("polarity") / F.lit(float(self.n))).alias("average"),
+            F.count(F.lit(1)).alias("n_posts"), F.avg("polarity").alias("mean_polarity"))
+        written = results.withColumn("written_at", F.current_timestamp())
+        old = read_partitions(spark, self.history_dir, HISTORY_SCHEMA, "day", changed)
+        kept = old.join(changed, ["country", "day"], "left_anti")
+        merged_history = kept.unionByName(written.select(*kept.columns)).checkpoint(eager=True)
+        replace_partitions(merged_history, self.history_dir, "day")
+
+        lines = merged_history.join(changed, ["country", "day"], "left_semi").select(
+            format_log_line(spark, F.col("country"), F.col("average"), F.col("day"),
+                            F.col("written_at")).alias("line"))
         lines.write.mode("overwrite").text(f"{self.log_dir}/batch_id={batch_id}")
+        new.unpersist()
+        batch.unpersist()
 
 
 def update_history(spark: SparkSession, landing_dir: str, place_map: DataFrame,
                    lexicon: DataFrame, history_dir: str, log_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int | None = 1,
-                   start_day: dt.date = dt.date(2020, 12, 30)) -> None:
+                   max_files_per_trigger: int | None = 2,
+                   start_day: dt.date = START_DAY) -> None:
     """Process every delivery not processed yet into the history, then stop.
 
-    The stream checkpoint holds the progress and the per-day state, so a
-    later call resumes where this one stopped. Posts created before
-    ``start_day`` are ignored.
+    The stream checkpoint holds the progress and the de-duplication state,
+    and the top-five table lives beside it, so a later call resumes where
+    this one stopped. Posts created before ``start_day`` are ignored.
     """
     from indicata.session import ensure_checkpoint_dir
 
@@ -135,19 +127,17 @@ def update_history(spark: SparkSession, landing_dir: str, place_map: DataFrame,
     reader = spark.readStream.schema(POSTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    posts = reader.parquet(landing_dir)
-    start = F.lit(dt.datetime.combine(start_day, dt.time(), dt.timezone.utc))
-    posts = posts.filter(F.col("created_at") >= start)
-    updates = daily_sentiment_updates(posts, place_map, lexicon)
-    query = (updates.writeStream.foreachBatch(HistorySink(history_dir, log_dir))
+    counted = counted_post_stream(reader.parquet(landing_dir), place_map, start_day)
+    sink = HistorySink(lexicon, checkpoint_dir + "_state", history_dir, log_dir)
+    query = (counted.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint_dir)
-             .outputMode("update").trigger(availableNow=True).start())
+             .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_dir).select(
-        "country", "day", "average", "n_posts", "mean_polarity", "written_at")
+        *RESULT_COLUMNS, "written_at")
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
