@@ -60,19 +60,30 @@ def _positional(t: Column) -> Column:
     return F.when((exp < -4) | (exp >= 16), sci).when(exp < 0, small).otherwise(big)
 
 
+def _shortest_scientific(v: Column) -> Column:
+    """First of the 1..17-significant-digit renderings that reads back as ``v``.
+
+    A CASE chain evaluates its conditions in order and stops at the first
+    match, so short values cost one or two renderings.
+    """
+    expr = F.format_string(f"%.{MAX_SIGNIFICANT_DIGITS - 1}e", v)
+    for p in reversed(range(MAX_SIGNIFICANT_DIGITS - 1)):
+        c = F.format_string(f"%.{p}e", v)
+        expr = F.when(c.cast("double") == v, c).otherwise(expr)
+    return expr
+
+
 def shortest_decimal(x: Column) -> Column:
     """The shortest decimal text that reads back as the same double.
 
-    Candidates with 1, 2, ..., 17 significant digits are rendered in
-    scientific notation; the first that parses back to ``x`` gives the digits.
-    They are then written positionally for magnitudes in [1e-4, 1e16) and as
-    ``<digits>e<sign><two or more exponent digits>`` otherwise (0.3, 1e-05,
-    1.5e+16, -0.0, nan, inf). The chosen candidate is bound once as a lambda
-    variable, so the rewriting does not repeat the search.
+    The fewest significant digits (1 to 17) whose scientific rendering parses
+    back to ``x`` give the digits, written positionally for magnitudes in
+    [1e-4, 1e16) and as ``<digits>e<sign><two or more exponent digits>``
+    otherwise (0.3, 1e-05, 1.5e+16, -0.0, nan, inf). Each step is bound once
+    as a lambda variable, so no rendering is repeated.
     """
-    cands = F.array(*[F.format_string(f"%.{p}e", x) for p in range(MAX_SIGNIFICANT_DIGITS)])
-    chosen = F.filter(cands, lambda c: c.cast("double") == x)
-    text = F.transform(F.slice(chosen, 1, 1), _positional)[0]
+    sci = F.transform(F.array(x), _shortest_scientific)
+    text = F.transform(sci, _positional)[0]
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
             .when(x == F.lit(float("inf")), F.lit("inf"))

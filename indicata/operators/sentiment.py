@@ -194,8 +194,10 @@ def counted_posts(posts: DataFrame, place_map: DataFrame, extra: Column | None =
         cond = cond & extra
     rows = posts.filter(cond).select("post_id", "created_at", "place_id")
     rows = rows.join(place_map, "place_id", "inner")
-    return rows.dropDuplicates(["post_id"]).select(
-        "post_id", "created_at", "country", utc_day(F.col("created_at")).alias("day"))
+    # Copies agree on every column kept here, so a distinct over all of them
+    # removes them with a hash aggregate that carries no buffer.
+    return rows.select("post_id", "created_at", "country",
+                       utc_day(F.col("created_at")).alias("day")).distinct()
 
 
 def newest_posts(counted: DataFrame, n: int = POSTS_PER_DAY) -> DataFrame:
