@@ -87,3 +87,16 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
 def count_where(df: DataFrame, column: str, cond: Column) -> Column:
     """Aggregate: non-null values of ``column`` that meet ``cond``."""
     return F.count(F.when(cond, F.col(column)))
+
+
+def drop_sparse(df: DataFrame, max_null_share: float, keep: Sequence[str] = ()) -> DataFrame:
+    """Drop the columns whose share of nulls exceeds ``max_null_share``.
+
+    One aggregate pass counts the nulls of every column; its single row (one
+    value per column) is read back to choose the columns.
+    """
+    counts = {r["column_name"]: (r["null_count"], r["row_count"])
+              for r in null_counts(df).collect()}
+    drop = [c for c, (nulls, rows) in counts.items()
+            if rows and nulls / rows > max_null_share and c not in keep]
+    return df.drop(*drop)

@@ -247,3 +247,23 @@ __all__ = [
     "delivered_before_run", "lexicon_maps", "newest_posts", "polarity_by_join",
     "polarity_by_map", "polarity_columns", "post_polarity", "resolve_places", "score_chosen",
 ]
+
+
+def posts_in_period(posts: DataFrame, place_ids: DataFrame | None = None,
+                    lang: str | None = ENGLISH, since=None, until=None) -> DataFrame:
+    """Posts of the given places and language created in ``[since, until)``.
+
+    ``since`` and ``until`` are instants (aware datetimes or timestamp
+    columns); the comparisons reach the Parquet scan as pushed filters. The
+    places are a one-column frame of place ids, semi-joined.
+    """
+    out = posts
+    if lang is not None:
+        out = out.filter(F.col("lang") == F.lit(lang))
+    if since is not None:
+        out = out.filter(F.col("created_at") >= F.lit(since))
+    if until is not None:
+        out = out.filter(F.col("created_at") < F.lit(until))
+    if place_ids is not None:
+        out = out.join(place_ids.select("place_id").distinct(), "place_id", "left_semi")
+    return out
