@@ -439,3 +439,50 @@ def country_indicator_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     from indicata.session import scratch_path
 
     return run_country_etl(spark, tables_dir, scratch_path(spark, "country-etl"))
+
+
+# --------------------------------------------------------------------------
+# Reports over the cleaning
+# --------------------------------------------------------------------------
+
+# Cleaning steps that fill gaps: (step, column, statistic, group keys).
+FILL_STEPS = (
+    (1, "happiness_2019", "mean", ()),
+    (2, "unemployment", "mean", ("region",)),
+    (3, "literacy", "median", ("region", "status")),
+    (4, "real_growth", "median", ("region", "status")),
+    (5, "inflation", "mean", ("region", "status")),
+    (8, "gini", "mean", ("region", "status")),
+    (10, "thinness_1_19_years", "cohort mean", ()),
+    (10, "thinness_5_9_years", "cohort mean", ()),
+    (11, "bmi", "cohort mean", ()),
+    (12, "hepatitis_b", "median", ("region",)),
+)
+
+
+def imputation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filling step of the cleaning: the column, its statistic and groups,
+    and the missing cells before and after, over the rows the cleaning keeps.
+
+    Both counts come from one aggregate each over the rows before filling
+    (parsed, excluded region removed, GDP replaced) and after cleaning.
+    """
+    t = load_country_sources(spark, tables_dir)
+    df = integrate_sources(t["survey_2015"], t["health"], t["profile"], t["survey_2019"])
+    before = replace_gdp(filter_not_equal(parse_percent_columns(df), "region", EXCLUDED_REGION),
+                         t["gdp_wide"])
+    after = clean_indicators(df, t["gdp_wide"])
+    columns = [c for _, c, _, _ in FILL_STEPS]
+
+    def nulls(frame, name):
+        wide = frame.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        return wide.unpivot([], columns, "column_name", name)
+
+    steps = spark.createDataFrame(
+        [(s, c, stat, ", ".join(keys) or None) for s, c, stat, keys in FILL_STEPS],
+        "step int, column_name string, statistic string, group_keys string")
+    out = steps.join(F.broadcast(nulls(before, "nulls_before")), "column_name").join(
+        F.broadcast(nulls(after, "nulls_after")), "column_name")
+    return out.select("step", "column_name", "statistic", "group_keys",
+                      F.col("nulls_before").cast("long"), F.col("nulls_after").cast("long"),
+                      (F.col("nulls_before") - F.col("nulls_after")).cast("long").alias("filled"))

@@ -196,3 +196,20 @@ def health_panel_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "health-panel")
     return write_validated_panel(_health(spark, tables_dir), f"{base}/panel",
                                  f"{base}/quarantine")
+
+
+def region_health_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey region and panel year: countries with a panel row, and the
+    unweighted country means of life expectancy, adult mortality and schooling.
+
+    The panel (repeats collapsed) is joined to the 2015 survey's regions by
+    exact country name; panel countries without a survey row are left out.
+    """
+    panel = distinct_health(_health(spark, tables_dir))
+    regions = read_table(spark, tables_dir, "survey_2015").select("country", "region")
+    rows = panel.join(regions, "country", "inner")
+    return rows.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.avg("life_expectancy").alias("mean_life_expectancy"),
+        F.avg("adult_mortality").alias("mean_adult_mortality"),
+        F.avg("schooling").alias("mean_schooling"))

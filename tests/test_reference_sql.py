@@ -36,6 +36,7 @@ CASES = [
     (health.iqr_low_outliers, "iqr_low_outliers", ["country", "year"]),
     (health.iqr_high_outliers, "iqr_high_outliers", ["country", "year"]),
     (health.group_statistics, "group_statistics", ["status", "year"]),
+    (health.region_health_trends, "region_health_trends", ["region", "year"]),
     (health.health_panel_validation, "health_panel_validation", ["country", "year"]),
     (questions.literacy_health_fits, "literacy_health_fits", ["x_name"]),
     (questions.happiness_inequality_fits, "happiness_inequality_fits", ["x_name"]),

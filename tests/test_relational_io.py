@@ -142,3 +142,34 @@ def test_etl_writes_cleaned_table(spark, tiny):
     assert written.count() == direct.count()
     assert written.columns[0] == "row_index"
     assert set(written.columns[1:]) == set(direct.columns)
+
+
+def test_imputation_report_counts(spark, sf001):
+    report = {r["column_name"]: r for r in countries.imputation_report(spark, sf001).collect()}
+    cleaned = countries.clean_country_indicators(spark, sf001)
+    for col, r in report.items():
+        assert r["nulls_after"] == cleaned.filter(F.col(col).isNull()).count()
+        assert r["filled"] == r["nulls_before"] - r["nulls_after"] >= 0
+    assert report["happiness_2019"]["nulls_after"] == 0
+
+
+def test_posts_in_period_and_sparse_drop(spark):
+    from indicata.operators.profile import drop_sparse
+    from indicata.operators.sentiment import posts_in_period
+
+    utc = dt.timezone.utc
+    posts = spark.createDataFrame([
+        (1, dt.datetime(2021, 1, 1, tzinfo=utc), "p1", "en"),
+        (2, dt.datetime(2021, 1, 2, tzinfo=utc), "p1", "en"),
+        (3, dt.datetime(2021, 1, 1, 12, tzinfo=utc), "p2", "en"),
+        (4, dt.datetime(2021, 1, 1, 12, tzinfo=utc), "p1", "de"),
+    ], "post_id long, created_at timestamp, place_id string, lang string")
+    places = spark.createDataFrame([("p1",)], "place_id string")
+    got = posts_in_period(posts, places, "en", dt.datetime(2021, 1, 1, tzinfo=utc),
+                          dt.datetime(2021, 1, 2, tzinfo=utc))
+    assert [r["post_id"] for r in got.collect()] == [1]
+    df = spark.createDataFrame([(1, None, 1.0), (2, None, None), (3, 5.0, None)],
+                               "id int, a double, b double")
+    assert drop_sparse(df, 0.5).columns == ["id"]
+    assert drop_sparse(df, 0.5, keep=["a"]).columns == ["id", "a"]
+    assert drop_sparse(df, 0.7).columns == ["id", "a", "b"]
