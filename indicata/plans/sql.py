@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, kept as ``.sql`` files beside the job modules.
+"""Expected SQL of the jobs, kept as ``.sql`` files beside the job modules.
 
 Each file states in plain SQL (the DuckDB dialect, over the source tables
 registered as views under their own names) what a job returns. The tests
@@ -14,9 +14,9 @@ from pathlib import Path
 _DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: expected_sql(m.group(1)), text)
 
 
 def available() -> list[str]:

@@ -1,14 +1,14 @@
-"""Each job against its reference SQL, on the regular and the odd table sets."""
+"""Each job against its expected SQL, on the regular and the odd table sets."""
 
 from __future__ import annotations
 
 import pytest
 
 from indicata.plans import countries, health, questions, sentiment
-from indicata.plans.sql import reference_sql
+from indicata.plans.sql import expected_sql
 from tests.compare import assert_matches, duck
 
-# (job, reference SQL file, key columns)
+# (job, expected SQL file, key columns)
 CASES = [
     (countries.integrate_country_sources, "integrated_countries", ["country"]),
     (countries.percent_text_parse, "percent_text_parse", ["row_index"]),
@@ -62,7 +62,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql_name,keys", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_job_matches_reference_sql(spark, request, which, job, sql_name, keys):
+def test_job_matches_expected_sql(spark, request, which, job, sql_name, keys):
     tables_dir = request.getfixturevalue(which)
-    expected = duck(tables_dir, reference_sql(sql_name))
+    expected = duck(tables_dir, expected_sql(sql_name))
     assert_matches(job(spark, tables_dir), expected, keys, rel=1e-7, abs_=1e-9)

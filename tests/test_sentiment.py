@@ -16,7 +16,7 @@ from indicata.functions.text import format_log_line, shortest_decimal
 from indicata.operators import sentiment as S
 from indicata.operators.text_model import LexiconModel
 from indicata.plans import sentiment
-from tests import sentiment_reference as ref
+from tests import sentiment_pandas as ref
 
 # A small lexicon made up for these tests.
 LEXICON = [("good", "term", 0.5), ("great", "term", 1.0), ("bad", "term", -0.8),

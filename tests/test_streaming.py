@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicata.plans import sentiment
 from indicata.streaming import posts_landing, sentiment_stream
-from tests import sentiment_reference as ref
+from tests import sentiment_pandas as ref
 
 
 def write_deliveries(spark, tables_dir, landing, slices, which):
@@ -73,7 +73,7 @@ def test_log_has_a_line_per_written_row(spark, history):
     assert countries_days == hist
 
 
-def _landed_reference(tables_dir):
+def _landed_expected(tables_dir):
     posts = ref.load(tables_dir, "posts")
     places = set(ref.load(tables_dir, "places").place_id)
     posts = posts.sort_values(["received_at"], kind="stable")
@@ -97,7 +97,7 @@ def test_landing_is_split_and_restart_invariant(spark, tiny, slices, runs):
                                  f"{base}/ckpt", max_files_per_trigger=1)
     posts_landing.land_posts(spark, f"{base}/landing", places, f"{base}/tables", f"{base}/ckpt")
     got = {r["post_id"]: r for r in posts_landing.landed_posts(spark, f"{base}/tables").collect()}
-    want = _landed_reference(tiny)
+    want = _landed_expected(tiny)
     assert got.keys() == want.keys()
     for pid, (first_received, copies, reason) in want.items():
         g = got[pid]
