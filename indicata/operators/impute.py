@@ -6,9 +6,10 @@ equality; a null key never matches a group, and a group whose values are all
 null has a null statistic, so such cells stay null. Non-null cells are never
 changed, so filling is idempotent and independent of row order.
 
-Plan shape: statistics are computed with one ``groupBy`` per distinct key
-set (partial aggregation on the map side, so a group holding a large share of
-the rows costs one small buffer per task) and joined back on the keys. The
+Plan shape: means are computed with one ``groupBy`` per distinct key set
+(partial aggregation on the map side, so a group holding a large share of
+the rows costs one small buffer per task), exact medians by distributed
+selection, and both are joined back on the keys. The
 statistics table has one row per group; adaptive execution broadcasts it when
 its measured size is small and otherwise falls back to a skew-aware sort-merge
 join. A window partitioned by the group keys is avoided on purpose: with few,
@@ -27,6 +28,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicata.operators.quantiles import SORT, group_quantiles
+
 DEFAULT_APPROX_ACCURACY = 10000
 
 
@@ -44,12 +47,16 @@ def statistic(column: str, stat: str, accuracy: int = DEFAULT_APPROX_ACCURACY) -
 
 def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str]]],
                      base: DataFrame | None = None,
-                     accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
+                     accuracy: int = DEFAULT_APPROX_ACCURACY,
+                     median_method: str = SORT) -> DataFrame:
     """Fill nulls of several columns from group statistics.
 
-    ``fills`` holds ``(column, statistic, keys)`` triples. Statistics that share
-    keys are computed in one aggregate. With empty keys the statistic is taken
-    over all of ``base`` and applied as a literal.
+    ``fills`` holds ``(column, statistic, keys)`` triples. Means (and
+    approximate medians) that share keys are computed in one aggregate; exact
+    medians come from a distributed selection per column
+    (``indicata.operators.quantiles``), so no task holds a whole group, unless
+    ``median_method`` asks for the ``percentile`` aggregate. With empty keys
+    the statistic is taken over all of ``base`` and applied as a literal.
     """
     base = df if base is None else base
     by_keys: OrderedDict[tuple, list[tuple[str, str]]] = OrderedDict()
@@ -58,14 +65,23 @@ def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str
     cols = df.columns
     out = df
     for keys, items in by_keys.items():
-        aggs = [statistic(c, s, accuracy).alias(f"__fill_{c}") for c, s in items]
+        exact = [(c, s) for c, s in items if s == "median" and median_method == SORT]
+        simple = [(c, s) for c, s in items if (c, s) not in exact]
+        aggs = [statistic(c, s, accuracy).alias(f"__fill_{c}") for c, s in simple]
         if not keys:
-            row = base.agg(*aggs).first()
+            row = base.agg(*aggs).first() if aggs else {}
+            for c, _ in exact:
+                q = group_quantiles(base.withColumn("__all", F.lit(0)), ["__all"], c, [0.5]).first()
+                row = {**row, f"__fill_{c}": q["value"] if q else None}
             out = out.withColumns({
                 c: F.coalesce(F.col(c), F.lit(row[f"__fill_{c}"]).cast("double"))
                 for c, _ in items})
             continue
-        stats = base.groupBy(*keys).agg(*aggs)
+        stats = base.groupBy(*keys).agg(*aggs) if aggs else None
+        for c, _ in exact:
+            med = group_quantiles(base, keys, c, [0.5]).select(
+                *keys, F.col("value").alias(f"__fill_{c}"))
+            stats = med if stats is None else stats.join(med, list(keys), "full")
         out = out.join(stats, on=list(keys), how="left")
         out = out.withColumns({
             c: F.coalesce(F.col(c).cast("double"), F.col(f"__fill_{c}")) for c, _ in items})

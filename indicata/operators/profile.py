@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from indicata.operators.quantiles import SORT, group_quantile_columns, group_quantiles
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -40,18 +42,18 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
                        F.col("__rows").alias("row_count"))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str], method: str = SORT) -> DataFrame:
     """n, mean, sample std, min, linearly interpolated quartiles and max per column."""
     long = to_long(df, columns)
     v = F.col("value")
     agg = long.groupBy("column_name").agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-        F.max(v).alias("max"))
-    return agg.select("column_name", "n", "mean", "std", "min",
-                      F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"),
-                      F.col("__q")[2].alias("q75"), "max")
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    q = group_quantile_columns(long, ["column_name"], "value",
+                               {"q25": 0.25, "q50": 0.5, "q75": 0.75}, method)
+    # One row per requested column: a parameter-sized table.
+    return agg.join(F.broadcast(q), "column_name", "left").select(
+        "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _quantile_rows(long: DataFrame, probs: Sequence[float], agg: Column) -> DataFrame:
@@ -62,11 +64,16 @@ def _quantile_rows(long: DataFrame, probs: Sequence[float], agg: Column) -> Data
     return res.select("column_name", F.inline("__z"))
 
 
-def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles: column_name, p, value."""
+def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+              method: str = SORT) -> DataFrame:
+    """Exact, linearly interpolated quantiles: column_name, p, value (null
+    for a column without values)."""
+    spark = df.sparkSession
     long = to_long(df, columns)
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    return _quantile_rows(long, probs, F.percentile(F.col("value"), probs_arr))
+    got = group_quantiles(long, ["column_name"], "value", probs, method)
+    wanted = spark.createDataFrame([(c, float(p)) for c in columns for p in probs],
+                                   "column_name string, p double")
+    return wanted.join(got, ["column_name", "p"], "left")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.operators.profile import to_long
+from indicata.operators.quantiles import SORT, group_quantile_columns
 
 Z95 = 1.96
 
@@ -29,12 +30,10 @@ Z95 = 1.96
 # Fences, box statistics and outliers
 # --------------------------------------------------------------------------
 
-def iqr_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
+def iqr_fences(long: DataFrame, k: float = 1.5, method: str = SORT) -> DataFrame:
     """Per column of a long view: q1, median, q3 and the k·IQR fences."""
-    q = long.groupBy("column_name").agg(F.percentile(
-        F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select("column_name", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                 F.col("__q")[2].alias("q3"))
+    q = group_quantile_columns(long, ["column_name"], "value",
+                               {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({"lower_fence": F.col("q1") - F.lit(k) * iqr,
                           "upper_fence": F.col("q3") + F.lit(k) * iqr})
@@ -56,7 +55,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
         F.min(F.when(inside_lo, v)).alias("lower_whisker"),
         F.max(F.when(inside_hi, v)).alias("upper_whisker"),
         F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outliers"))
-    return fences.join(agg, "column_name", "left").select(
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(fences, "column_name", "left").join(agg, "column_name", "left").select(
         "column_name", "q1", "median", "q3", "lower_fence", "upper_fence",
         "lower_whisker", "upper_whisker",
         F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"))

@@ -70,14 +70,18 @@ FEATURE_COLUMNS = [
 # Frame-level steps
 # --------------------------------------------------------------------------
 
-def distinct_health(health: DataFrame) -> DataFrame:
-    """Collapse exact repeats of the health panel.
+def distinct_health(health: DataFrame, columns=None) -> DataFrame:
+    """Collapse exact repeats of the health panel, keeping ``columns``.
 
-    Rows that agree on country and year are copies of one another, so keying
-    the de-duplication on those two columns is exact and lets Catalyst prune
-    every column a later step does not read.
+    Rows that agree on country and year are copies of one another, so a
+    ``distinct`` over the needed columns plus the key is exact: the scan reads
+    only those columns, and the de-duplication is a hash aggregate over its
+    keys with no buffer.
     """
-    return health.dropDuplicates(["country", "year"])
+    if columns is None:
+        return health.distinct()
+    keep = list(dict.fromkeys(["country", "year", *columns]))
+    return health.select(*keep).distinct()
 
 
 def integrate_sources(survey_2015: DataFrame, health: DataFrame, profile: DataFrame,
@@ -85,11 +89,11 @@ def integrate_sources(survey_2015: DataFrame, health: DataFrame, profile: DataFr
                       base_year: int = BASE_YEAR) -> DataFrame:
     """Survey ⋈ health(year) ⋈ profile, then left joins of the 2019 score and
     the base year's life expectancy. Nothing is parsed, filled or removed."""
-    health = distinct_health(health)
-    current = health.filter(F.col("year") == year).select(
+    current = distinct_health(health.filter(F.col("year") == year),
+                              ["status", *HEALTH_MEASURES]).select(
         "country", "status",
         *[F.col(c).alias(HEALTH_RENAMES.get(c, c)) for c in HEALTH_MEASURES])
-    base = health.filter(F.col("year") == base_year).select(
+    base = distinct_health(health.filter(F.col("year") == base_year), ["life_expectancy"]).select(
         "country", F.col("life_expectancy").alias("life_expectancy_2000"))
     prof = profile.select(
         F.col("name").alias("country"),
@@ -281,7 +285,7 @@ def indicator_group_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def health_period_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's 2015 life expectancy with its 2000 value beside it."""
-    health = distinct_health(read_table(spark, tables_dir, "health"))
+    health = distinct_health(read_table(spark, tables_dir, "health"), ["life_expectancy"])
     cur = health.filter(F.col("year") == CURRENT_YEAR).select("country", "life_expectancy")
     old = health.filter(F.col("year") == BASE_YEAR).select(
         "country", F.col("life_expectancy").alias("life_expectancy_2000"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from indicata.operators import profile, stats
 from indicata.operators.impute import skew_choice
+from indicata.operators.quantiles import group_quantiles
 from indicata.plans.countries import distinct_health
 from indicata.sources.tables import read_table
 
@@ -117,32 +118,36 @@ def box_stats(spark: SparkSession, tables_dir: str, columns=BOX_COLUMNS, k: floa
 def iqr_outlier_flags(spark: SparkSession, tables_dir: str, columns=FLAG_COLUMNS,
                       k: float = 1.5) -> DataFrame:
     """Low/high/outlier flags of every panel cell of the chosen measures."""
-    df = distinct_health(_health(spark, tables_dir))
+    df = distinct_health(_health(spark, tables_dir), columns)
     return stats.iqr_flags(df, columns, ["country", "year"], k)
 
 
 def iqr_low_outliers(spark: SparkSession, tables_dir: str, column: str = "hepatitis_b",
                      k: float = 1.5) -> DataFrame:
     """Panel rows whose hepatitis B coverage is below the lower fence."""
-    df = distinct_health(_health(spark, tables_dir))
+    df = distinct_health(_health(spark, tables_dir), [column])
     return stats.iqr_outliers(df, column, ["country", "year"], "low", k)
 
 
 def iqr_high_outliers(spark: SparkSession, tables_dir: str, column: str = "measles",
                       k: float = 1.5) -> DataFrame:
     """Panel rows whose measles cases are above the upper fence."""
-    df = distinct_health(_health(spark, tables_dir))
+    df = distinct_health(_health(spark, tables_dir), [column])
     return stats.iqr_outliers(df, column, ["country", "year"], "high", k)
 
 
 def group_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Life expectancy (n, mean, exact median) and mean adult mortality per status and year."""
-    df = distinct_health(_health(spark, tables_dir))
+    df = distinct_health(_health(spark, tables_dir), ["status", "life_expectancy", "adult_mortality"])
     le = F.col("life_expectancy")
-    return df.groupBy("status", "year").agg(
+    means = df.groupBy("status", "year").agg(
         F.count(le).alias("n"), F.avg(le).alias("mean_life_expectancy"),
-        F.median(le).alias("median_life_expectancy"),
         F.avg("adult_mortality").alias("mean_adult_mortality"))
+    medians = group_quantiles(df, ["status", "year"], "life_expectancy", [0.5]).select(
+        "status", "year", F.col("value").alias("median_life_expectancy"))
+    out = means.join(medians, ["status", "year"], "left")
+    return out.select("status", "year", "n", "mean_life_expectancy", "median_life_expectancy",
+                      "mean_adult_mortality")
 
 
 # --------------------------------------------------------------------------
@@ -205,7 +210,8 @@ def region_health_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     The panel (repeats collapsed) is joined to the 2015 survey's regions by
     exact country name; panel countries without a survey row are left out.
     """
-    panel = distinct_health(_health(spark, tables_dir))
+    panel = distinct_health(_health(spark, tables_dir),
+                            ["life_expectancy", "adult_mortality", "schooling"])
     regions = read_table(spark, tables_dir, "survey_2015").select("country", "region")
     rows = panel.join(regions, "country", "inner")
     return rows.groupBy("region", "year").agg(
