@@ -82,9 +82,19 @@ def test_no_unpartitioned_window_over_rows(spark, sf001, job):
         assert "__pid" in line, line
 
 
-def test_top_n_is_limited_before_the_shuffle(spark, sf001):
-    plan = _plan(sentiment.latest_posts_per_country_day(spark, sf001))
+def test_top_n_is_limited_before_the_shuffle(spark):
+    from indicata.operators.relational import first_n_per_group
+
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("c"), (F.col("id") % 50).cast("string"))).alias("country"),
+        F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 3).cast("int")).alias("day"),
+        F.col("id").alias("post_id"),
+        (F.col("id") % 977).alias("created_at")).repartition(6)
+    out = first_n_per_group(rows, ["country", "day"],
+                            [F.col("created_at").desc(), F.col("post_id").desc()], 5)
+    plan = _plan(out)
     assert re.search(r"WindowGroupLimit \[country#\d+, day#\d+\].*Partial", plan)
+    assert out.filter("country = 'hot'").count() == 5
 
 
 def test_scans_are_pruned_and_filtered(spark, sf001):

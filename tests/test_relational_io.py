@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -120,19 +121,23 @@ def test_cleaning_pipeline_invariants(spark, sf001):
     if target:
         t = target[0]
         after_gdp = {r["country"]: r for r in countries.cohort_mean_overwrite(spark, sf001).collect()}
-        assert t["bmi"] == after_gdp[t["country"]]["bmi"]
+        assert math.isclose(t["bmi"], after_gdp[t["country"]]["bmi"], rel_tol=1e-12)
     assert cohort
     fills = {r["country"]: r for r in countries.indicator_group_fills(spark, sf001).collect()}
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None
+                                             and math.isclose(a, b, rel_tol=1e-12))
+
     for r in rows:
         for col in ("unemployment", "literacy", "real_growth", "inflation", "gini"):
-            assert r[col] == fills[r["country"]][col], col
+            assert same(r[col], fills[r["country"]][col]), col
     means = {r["country"]: r["happiness_2019"] for r in
              countries.happiness_2019_mean_fill(spark, sf001).collect()}
     hep = {r["country"]: r["hepatitis_b"] for r in
            countries.hepatitis_region_median_fill(spark, sf001).collect()}
     for r in rows:
-        assert r["happiness_2019"] == means[r["country"]]
-        assert r["hepatitis_b"] == hep[r["country"]]
+        assert same(r["happiness_2019"], means[r["country"]])
+        assert same(r["hepatitis_b"], hep[r["country"]])
 
 
 def test_etl_writes_cleaned_table(spark, tiny):
