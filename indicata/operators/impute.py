@@ -78,9 +78,15 @@ def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str
                 for c, _ in items})
             continue
         stats = base.groupBy(*keys).agg(*aggs) if aggs else None
-        for c, _ in exact:
-            med = group_quantiles(base, keys, c, [0.5]).select(
-                *keys, F.col("value").alias(f"__fill_{c}"))
+        if exact:
+            # All exact medians of these keys in one selection over a long view.
+            names = [c for c, _ in exact]
+            long = base.select(*keys, *[F.col(c).cast("double").alias(c) for c in names]).unpivot(
+                list(keys), names, "__column", "__value")
+            med = group_quantiles(long, [*keys, "__column"], "__value", [0.5])
+            med = med.groupBy(*keys).agg(*[
+                F.max(F.when(F.col("__column") == c, F.col("value"))).alias(f"__fill_{c}")
+                for c in names])
             stats = med if stats is None else stats.join(med, list(keys), "full")
         out = out.join(stats, on=list(keys), how="left")
         out = out.withColumns({

@@ -147,7 +147,10 @@ def train_classifier(labelled: DataFrame, lexicon: DataFrame, holdout: float = 0
                      seed: int = 7) -> tuple[PipelineModel, float | None]:
     """Fit on a random (1 − holdout) share of ``labelled`` (post_id, text,
     label); return the model and its accuracy on the withheld share."""
-    data = sentiment_features(labelled, lexicon).withColumn("label_index", label_index(F.col("label")))
+    data = sentiment_features(labelled, lexicon).withColumn(
+        "label_index", label_index(F.col("label"))).select("post_id", "label_index", *FEATURES)
+    # The features feed the split, every pass of the fit and the evaluation.
+    data = data.cache()
     train, test = data.randomSplit([1.0 - holdout, holdout], seed=seed)
     model = classifier_pipeline().fit(train)
     accuracy = None
@@ -155,6 +158,7 @@ def train_classifier(labelled: DataFrame, lexicon: DataFrame, holdout: float = 0
         scored = model.transform(test)
         accuracy = scored.select(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))
                                  ).first()[0]
+    data.unpersist()
     return model, accuracy
 
 

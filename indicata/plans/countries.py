@@ -175,9 +175,14 @@ def clean_indicators(integrated: DataFrame, gdp_wide: DataFrame,
 
     Steps 1-5 and 8 take their statistics over the parsed integrated rows;
     step 7 removes whole groups of step 8, so one base serves all of them and
-    the statistics that share keys come from one aggregate.
+    the statistics that share keys come from one aggregate. The parsed
+    integrated table feeds about ten statistics, so it is checkpointed once
+    to the shared checkpoint folder instead of being re-joined for each.
     """
-    parsed = parse_percent_columns(integrated)
+    from indicata.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(integrated.sparkSession)
+    parsed = parse_percent_columns(integrated).checkpoint(eager=True)
     filled = impute.fill_from_groups(parsed, [
         ("happiness_2019", "mean", ()),
         ("unemployment", "mean", ("region",)),
