@@ -178,3 +178,18 @@ def test_posts_in_period_and_sparse_drop(spark):
     assert drop_sparse(df, 0.5).columns == ["id"]
     assert drop_sparse(df, 0.5, keep=["a"]).columns == ["id", "a"]
     assert drop_sparse(df, 0.7).columns == ["id", "a", "b"]
+
+
+def test_small_relational_helpers(spark):
+    df = spark.createDataFrame([("a", 1, 2.0, "x"), ("b", 2, 3.0, "y")], "k string, i int, d double, s string")
+    assert relational.select_range(df, "i", "d").columns == ["i", "d"]
+    lookup = spark.createDataFrame([("a", "5.5"), ("c", "1")], "k string, v string")
+    replaced = relational.replace_from_lookup(df, lookup, "k", "d", "v").collect()
+    assert [(r["k"], r["d"]) for r in replaced] == [("a", 5.5)]
+    firsts = spark.createDataFrame([("a", 3, "late"), ("a", 1, "early"), ("b", 2, "only")],
+                                   "k string, o int, v string")
+    got = {r["k"]: r["v"] for r in relational.lookup_first(firsts, "k", "v", "o").collect()}
+    assert got == {"a": "early", "b": "only"}
+    extra = spark.createDataFrame([("c", 9)], "k string, i int")
+    both = relational.append_rows(df, extra).collect()
+    assert len(both) == 3 and [r for r in both if r["k"] == "c"][0]["d"] is None
