@@ -103,3 +103,41 @@ def test_landing_is_split_and_restart_invariant(spark, tiny, slices, runs):
         g = got[pid]
         assert g["copies"] == copies and g["reason"] == reason and g["valid"] == (reason is None)
         assert pd.Timestamp(g["first_received_at"]).tz_localize("UTC") == first_received
+
+
+def test_lateness_and_redelivery(spark):
+    """Posts made up for the test: a re-delivery in a later batch counts once, and a
+    post created more than seven days behind the newest one seen is dropped."""
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{base}/landing"
+    places = spark.createDataFrame([("p1", "Aland", "country", None, 1)],
+                                   "place_id string, name string, place_type string, contained_in string, match_rank int")
+    survey = spark.createDataFrame([("Aland",)], "country string")
+    from indicata.operators import sentiment as S
+
+    resolved = S.resolve_places(survey, places)
+    pmap = S.country_places(resolved, places)
+    lexicon = spark.createDataFrame([("good", "term", 0.5)], "word string, kind string, weight double")
+    schema = posts_landing.POSTS_SCHEMA
+
+    def post(pid, created, received):
+        return (pid, created, received, "p1", "en", 1, None, "good")
+
+    def d(day, h=0):
+        return dt.datetime(2021, 1, day, h, tzinfo=utc)
+
+    batches = [
+        [post(1, d(2), d(2, 1)), post(2, d(20), d(20, 1))],
+        [post(1, d(2), d(21)), post(3, d(3), d(21)), post(4, d(15), d(21))],
+    ]
+    args = dict(place_map=pmap, lexicon=lexicon, history_dir=f"{base}/history",
+                log_dir=f"{base}/log", checkpoint_dir=f"{base}/ckpt", max_files_per_trigger=1)
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(0.05)
+        sentiment_stream.update_history(spark, landing, **args)
+    got = {r["day"].day: r["n_posts"] for r in sentiment_stream.read_history(spark, f"{base}/history").collect()}
+    assert got == {2: 1, 15: 1, 20: 1}
