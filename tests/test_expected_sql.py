@@ -66,3 +66,13 @@ def test_job_matches_expected_sql(spark, request, which, job, sql_name, keys):
     tables_dir = request.getfixturevalue(which)
     expected = duck(tables_dir, expected_sql(sql_name))
     assert_matches(job(spark, tables_dir), expected, keys, rel=1e-7, abs_=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_cleaning_matches_expected_sql(spark, request, which):
+    from indicata.plans import countries as C
+
+    tables_dir = request.getfixturevalue(which)
+    expected = duck(tables_dir, expected_sql("cleaned_countries"))
+    got = C.clean_country_indicators(spark, tables_dir)
+    assert_matches(got, expected, ["country"], rel=1e-7, abs_=1e-9)
