@@ -55,6 +55,10 @@ CASES = [
     (questions.sorted_gdp_values, "sorted_gdp_values", ["position"]),
     (sentiment.resolve_country_places, "resolve_country_places", ["country"]),
     (sentiment.late_arrivals_per_day, "late_arrivals_per_day", ["day"]),
+    (sentiment.post_polarity, "post_polarity", ["post_id"]),
+    (sentiment.daily_country_sentiment, "daily_country_sentiment", ["country", "day"]),
+    (sentiment.daily_sentiment_scheduled_runs, "daily_sentiment_scheduled_runs", ["country", "day"]),
+    (sentiment.sentiment_vs_happiness, "sentiment_vs_happiness", ["country"]),
     (sentiment.latest_posts_per_country_day, "latest_posts_per_country_day",
      ["country", "day", "rank"]),
 ]
