@@ -24,9 +24,16 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
 
 
 def read_partitions(spark, path: str, schema: str, partition_col: str, values: DataFrame):
-    """Rows of the partitions whose values appear in ``values`` (empty if no table yet)."""
+    """Rows of the partitions whose values appear in ``values`` (empty if no table yet).
+
+    The touched partition values of a micro-batch are few (the days it
+    covers), so they are read back and applied as a static filter: the scan
+    lists and reads only those partition folders.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    wanted = [r[0] for r in values.select(partition_col).distinct().collect()]
+    if not wanted:
+        return spark.createDataFrame([], schema)
     table = spark.read.schema(schema).parquet(path)
-    return table.join(F.broadcast(values.select(partition_col).distinct()), partition_col,
-                      "left_semi")
+    return table.filter(F.col(partition_col).isin(wanted))
