@@ -72,7 +72,8 @@ class PostLanding:
             return
         partial = reduce_copies(batch, "received_at", None).withColumns({
             "day": utc_day(F.col("created_at")), "batch_id": F.lit(batch_id).cast("long")})
-        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (partial.hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.deliveries))
         days = spark.read.schema(PARTIAL_SCHEMA).parquet(self.deliveries).filter(
             F.col("batch_id") == batch_id).select("day").distinct()

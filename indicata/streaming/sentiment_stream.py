@@ -91,7 +91,7 @@ class HistorySink:
         order = [F.col("created_at").desc(), F.col("post_id").desc()]
         top = first_n_per_group(merged, ["country", "day"], order, self.n).drop("rank")
         top = top.checkpoint(eager=True)
-        replace_partitions(top, self.top_dir, "day")
+        replace_partitions(top, self.top_dir, "day", bounded=True)
 
         changed = new.select("country", "day").distinct()
         results = top.join(changed, ["country", "day"], "left_semi").groupBy("country", "day").agg(
@@ -101,7 +101,7 @@ class HistorySink:
         old = read_partitions(spark, self.history_dir, HISTORY_SCHEMA, "day", changed)
         kept = old.join(changed, ["country", "day"], "left_anti")
         merged_history = kept.unionByName(written.select(*kept.columns)).checkpoint(eager=True)
-        replace_partitions(merged_history, self.history_dir, "day")
+        replace_partitions(merged_history, self.history_dir, "day", bounded=True)
 
         lines = merged_history.join(changed, ["country", "day"], "left_semi").select(
             format_log_line(spark, F.col("country"), F.col("average"), F.col("day"),

@@ -13,12 +13,21 @@ def path_exists(spark, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_col: str,
+                       bounded: bool = False) -> None:
     """Overwrite exactly the partitions present in ``rows``; others are untouched.
 
     Replaying the same rows gives the same table, so a micro-batch that runs
-    again after a failure does no harm.
+    again after a failure does no harm. With ``bounded`` (each partition's
+    rows are few, such as a day of per-country results), every folder is
+    written by one task as one file; otherwise the rows are rebalanced by the
+    partition column, and adaptive execution gathers small folders and splits
+    large ones over several tasks.
     """
+    if bounded:
+        rows = rows.repartition(partition_col)
+    else:
+        rows = rows.hint("rebalance", partition_col)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
