@@ -193,3 +193,13 @@ def test_small_relational_helpers(spark):
     extra = spark.createDataFrame([("c", 9)], "k string, i int")
     both = relational.append_rows(df, extra).collect()
     assert len(both) == 3 and [r for r in both if r["k"] == "c"][0]["d"] is None
+
+
+def test_command_line_lists_and_runs_a_job(spark, tiny):
+    from indicata.__main__ import jobs, main
+
+    registry = jobs()
+    assert "daily_country_sentiment" in registry and "place_map" not in registry
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    assert main(["region_longevity_change", tiny, out, "--format", "csv"]) == 0
+    assert spark.read.option("header", True).csv(out).count() > 0
