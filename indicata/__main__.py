@@ -56,9 +56,12 @@ def main(argv=None) -> int:
         parser.error("JOB, TABLES_DIR and OUTPUT are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    from pyspark.sql import SparkSession
+
     from indicata.session import build_session
 
     conf = dict(item.split("=", 1) for item in args.conf)
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(args.master, app_name=f"indicata {args.job}", conf=conf)
     result = registry[args.job](spark, args.tables_dir)
     if args.format == "csv":
@@ -67,7 +70,8 @@ def main(argv=None) -> int:
         write_csv(result, args.output)
     else:
         result.write.mode("overwrite").parquet(args.output)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 
