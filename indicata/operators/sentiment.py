@@ -107,16 +107,17 @@ def polarity_by_map(posts: DataFrame, lexicon: DataFrame, text: str = "text") ->
                               "n_terms": F.when(F.col(text).isNotNull(), n_terms)})
 
 
-def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
-                     text: str = "text") -> DataFrame:
-    """``key``, ``polarity``, ``n_terms`` per distinct ``key`` with non-null text.
+def matched_terms(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
+                  text: str = "text") -> DataFrame:
+    """``key``, ``values`` (term contributions in text order), ``negators`` and
+    ``intensifiers`` (counts) per key whose text has a lexicon word.
 
     Tokens are exploded with their positions and joined to the lexicon (a
     small table, broadcast when its measured size allows); only matched
     tokens (terms, intensifiers, negators) are grouped back per post, where
     the rule is applied to their positions: a token is "just before" a term
-    when its position is one less. Everything stays in generated code. Rows
-    that repeat a key must repeat its text (copies of a post).
+    when its position is one less. Rows that repeat a key must repeat its
+    text (copies of a post).
     """
     rows = posts.filter(F.col(text).isNotNull())
     toks = rows.select(key, F.posexplode(tokens(F.col(text))).alias("pos", "word"))
@@ -137,9 +138,25 @@ def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
         return F.when(e["value"]["kind"] == "term", e["value"]["weight"] * mult)
 
     entries = F.array_sort(F.map_entries(m))
-    values = F.filter(F.transform(entries, value), lambda v: v.isNotNull())
-    polarity, n_terms = _polarity_from_values(values)
-    scored = per_post.select(key, polarity.alias("polarity"), n_terms.alias("n_terms"))
+    kinds = F.map_values(m)
+    return per_post.select(
+        key, F.filter(F.transform(entries, value), lambda v: v.isNotNull()).alias("values"),
+        F.size(F.filter(kinds, lambda e: e["kind"] == "negator")).alias("negators"),
+        F.size(F.filter(kinds, lambda e: e["kind"] == "intensifier")).alias("intensifiers"))
+
+
+def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
+                     text: str = "text") -> DataFrame:
+    """``key``, ``polarity``, ``n_terms`` per distinct ``key`` with non-null text.
+
+    Uses ``matched_terms``: everything but the short per-post arrays of
+    matched words runs in generated code. Rows that repeat a key must repeat
+    its text (copies of a post).
+    """
+    rows = posts.filter(F.col(text).isNotNull())
+    terms = matched_terms(rows, lexicon, key, text)
+    polarity, n_terms = _polarity_from_values(F.col("values"))
+    scored = terms.select(key, polarity.alias("polarity"), n_terms.alias("n_terms"))
     base = rows.select(key).distinct()
     return base.join(scored, key, "left").select(
         key, F.coalesce(F.col("polarity"), F.lit(0.0)).alias("polarity"),
@@ -244,7 +261,7 @@ def delivered_before_run(run_offset_days: int) -> Column:
 
 __all__ = [
     "complete_days", "counted_posts", "country_places", "daily_scores", "day_grid",
-    "delivered_before_run", "lexicon_maps", "newest_posts", "polarity_by_join",
+    "delivered_before_run", "lexicon_maps", "matched_terms", "newest_posts", "polarity_by_join",
     "polarity_by_map", "polarity_columns", "post_polarity", "resolve_places", "score_chosen",
 ]
 

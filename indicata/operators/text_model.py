@@ -24,8 +24,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicata.functions.text import TOKEN_PATTERN, tokens
-from indicata.operators.sentiment import lexicon_maps, term_values
+from indicata.functions.text import TOKEN_PATTERN
+from indicata.operators.sentiment import matched_terms
 
 LABELS = (-1, 0, 1)
 
@@ -108,24 +108,26 @@ def _sum(values: Column, keep) -> Column:
     return F.aggregate(F.filter(values, keep), F.lit(0.0), lambda a, v: a + v)
 
 
-def sentiment_features(df: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
-    """Numeric lexicon features and the token array of each row."""
-    kinds, weights = lexicon_maps(lexicon)
-    toks = tokens(F.col(text))
-    values = term_values(F.col(text), kinds, weights)
-    n = F.size(values)
-
-    def kind_count(k):
-        return F.size(F.filter(toks, lambda t: F.try_element_at(kinds, t) == k))
+def sentiment_features(df: DataFrame, lexicon: DataFrame, key: str = "post_id",
+                       text: str = "text") -> DataFrame:
+    """Numeric lexicon features per row, from the matched words only.
 
-    return df.withColumns({
-        "f_n_terms": n.cast("double"),
-        "f_polarity": F.when(n == 0, F.lit(0.0)).otherwise(_sum(values, lambda v: F.lit(True)) / n),
-        "f_positive": _sum(values, lambda v: v > 0),
-        "f_negative": _sum(values, lambda v: v < 0),
-        "f_negators": kind_count("negator").cast("double"),
-        "f_intensifiers": kind_count("intensifier").cast("double"),
-    })
+    Rows are keyed by ``key`` (copies must share their text); rows without a
+    lexicon word get zeros.
+    """
+    terms = matched_terms(df.select(key, text), lexicon, key, text)
+    values = F.col("values")
+    n = F.size(values)
+    feats = terms.select(
+        key,
+        n.cast("double").alias("f_n_terms"),
+        F.when(n == 0, F.lit(0.0)).otherwise(_sum(values, lambda v: F.lit(True)) / n).alias("f_polarity"),
+        _sum(values, lambda v: v > 0).alias("f_positive"),
+        _sum(values, lambda v: v < 0).alias("f_negative"),
+        F.col("negators").cast("double").alias("f_negators"),
+        F.col("intensifiers").cast("double").alias("f_intensifiers"))
+    out = df.join(feats, key, "left")
+    return out.fillna(0.0, subset=FEATURES)
 
 
 FEATURES = ["f_n_terms", "f_polarity", "f_positive", "f_negative", "f_negators", "f_intensifiers"]
@@ -133,7 +135,7 @@ FEATURES = ["f_n_terms", "f_polarity", "f_positive", "f_negative", "f_negators",
 
 def classifier_pipeline(seed: int = 1) -> Pipeline:
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=50,
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=30,
                                     maxDepth=5, seed=seed)
     return Pipeline(stages=[assemble, forest])
 
