@@ -40,14 +40,6 @@ def place_map(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return resolved, S.country_places(resolved, places)
 
 
-def last_counted_day(posts: DataFrame, pmap: DataFrame):
-    """Last UTC day with a counted post (copies do not change a maximum)."""
-    rows = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull()).select(
-        "created_at", "place_id").join(pmap, "place_id", "inner")
-    return rows.agg(F.max("created_at").alias("m")).select(
-        utc_day(F.col("m")).alias("d")).first()["d"]
-
-
 def daily_sentiment(posts: DataFrame, lexicon: DataFrame, resolved: DataFrame, pmap: DataFrame,
                     visible=None, n: int = S.POSTS_PER_DAY, start=START_DAY) -> DataFrame:
     """Grid of country × day with average, n_posts and mean_polarity.
@@ -55,13 +47,23 @@ def daily_sentiment(posts: DataFrame, lexicon: DataFrame, resolved: DataFrame, p
     ``visible`` optionally restricts the post copies that are scored (a
     scheduled run sees only what was delivered before it); the grid always
     spans the days of all counted posts.
+
+    The counted posts (id, time, country, day: narrow next to the text) are
+    checkpointed once; the grid's last day and the newest-post selection both
+    read that copy, so the text column is scanned once for counting and once
+    more only to fetch the chosen posts' text.
     """
-    last = last_counted_day(posts, pmap)
+    from indicata.session import ensure_checkpoint_dir
+
     spark = posts.sparkSession
+    ensure_checkpoint_dir(spark)
+    all_counted = S.counted_posts(posts, pmap).checkpoint(eager=True)
+    last = all_counted.agg(F.max("day").alias("d")).first()["d"]
     if last is None or last < start:
         return spark.createDataFrame(
             [], "country string, day date, average double, n_posts bigint, mean_polarity double")
-    chosen = S.newest_posts(S.counted_posts(posts, pmap, visible), n)
+    counted = all_counted if visible is None else S.counted_posts(posts, pmap, visible)
+    chosen = S.newest_posts(counted, n)
     daily = S.daily_scores(S.score_chosen(chosen, posts, lexicon), n)
     return S.complete_days(daily, S.day_grid(resolved, start, last))
 
