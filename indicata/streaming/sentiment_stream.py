@@ -49,8 +49,10 @@ def counted_post_stream(posts: DataFrame, place_map: DataFrame,
     start = F.lit(dt.datetime.combine(start_day, dt.time(), dt.timezone.utc))
     counted = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull()
                            & (F.col("created_at") >= start))
+    # The place map grows with the places table, so the planner's size
+    # estimate decides between a broadcast and a shuffled join.
     counted = counted.select("post_id", "created_at", "place_id", "text").join(
-        F.broadcast(place_map), "place_id", "inner")
+        place_map, "place_id", "inner")
     counted = counted.withWatermark("created_at", LATENESS).dropDuplicatesWithinWatermark(
         ["post_id"])
     window = F.window("created_at", "1 day")
