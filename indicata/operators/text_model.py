@@ -35,20 +35,29 @@ LABELS = (-1, 0, 1)
 # --------------------------------------------------------------------------
 
 def score_with_model(df: DataFrame, model: Callable[[pd.Series], pd.Series],
-                     text: str = "text", out: str = "score") -> DataFrame:
+                     text: str = "text", out: str = "score", broadcast: bool = True) -> DataFrame:
     """Add ``out`` = model(text) for every row, in Arrow batches.
 
     ``model`` takes a pandas Series of texts and returns a Series of floats of
-    the same length. It is pickled to the executors with the task.
+    the same length. With ``broadcast`` it travels once per executor as a
+    broadcast variable (right for large models) instead of with every task.
     """
     from indicata.session import ship_python_code
 
+    import pickle
+
+    from pyspark import cloudpickle
+
     ship_python_code()
+    # Broadcast variables are pickled with the standard pickler; sending the
+    # model as cloudpickled bytes also allows lambdas and local classes.
+    shared = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model)) if broadcast else None
 
     @F.pandas_udf("double")
     def apply_model(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = pickle.loads(shared.value) if shared is not None else model
         for texts in batches:
-            yield pd.Series(model(texts), index=texts.index).astype("float64")
+            yield pd.Series(scorer(texts), index=texts.index).astype("float64")
 
     return df.withColumn(out, apply_model(F.col(text)))
 
