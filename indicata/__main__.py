@@ -69,7 +69,11 @@ def main(argv=None) -> int:
 
         write_csv(result, args.output)
     else:
+        from indicata.sources.outputs import check_replaceable, mark_output
+
+        check_replaceable(spark, args.output)
         result.write.mode("overwrite").parquet(args.output)
+        mark_output(spark, args.output)
     if not already_running:
         spark.stop()
     return 0

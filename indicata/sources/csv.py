@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicata.sources.outputs import check_replaceable, mark_output
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -99,8 +101,15 @@ def read_health_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed UTF-8 CSV folder, replacing what the folder held."""
+    """Write a headed UTF-8 CSV folder, replacing an earlier output there.
+
+    The folder is replaced only if it is absent, empty or an earlier output
+    of this library (``indicata.sources.outputs``).
+    """
+    spark = df.sparkSession
+    check_replaceable(spark, path)
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    mark_output(spark, path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

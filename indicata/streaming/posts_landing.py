@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.functions.text import utc_day
+from indicata.sources.outputs import check_replaceable, mark_output
 from indicata.streaming.storage import read_partitions, replace_partitions
 
 POSTS_SCHEMA = ("post_id bigint, created_at timestamp, received_at timestamp, place_id string, "
@@ -72,9 +73,11 @@ class PostLanding:
             return
         partial = reduce_copies(batch, "received_at", None).withColumns({
             "day": utc_day(F.col("created_at")), "batch_id": F.lit(batch_id).cast("long")})
+        check_replaceable(spark, self.deliveries)
         (partial.hint("rebalance", "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.deliveries))
+        mark_output(spark, self.deliveries)
         days = spark.read.schema(PARTIAL_SCHEMA).parquet(self.deliveries).filter(
             F.col("batch_id") == batch_id).select("day").distinct()
         touched = read_partitions(spark, self.deliveries, PARTIAL_SCHEMA, "day", days)

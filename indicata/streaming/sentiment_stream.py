@@ -33,6 +33,7 @@ from indicata.functions.text import format_log_line, utc_day
 from indicata.operators import sentiment as S
 from indicata.operators.relational import first_n_per_group
 from indicata.streaming.posts_landing import POSTS_SCHEMA
+from indicata.sources.outputs import check_replaceable, mark_output
 from indicata.streaming.storage import read_partitions, replace_partitions
 
 LATENESS = "7 days"
@@ -108,7 +109,10 @@ class HistorySink:
         lines = merged_history.join(changed, ["country", "day"], "left_semi").select(
             format_log_line(spark, F.col("country"), F.col("average"), F.col("day"),
                             F.col("written_at")).alias("line"))
-        lines.write.mode("overwrite").text(f"{self.log_dir}/batch_id={batch_id}")
+        log_part = f"{self.log_dir}/batch_id={batch_id}"
+        check_replaceable(spark, log_part)
+        lines.write.mode("overwrite").text(log_part)
+        mark_output(spark, log_part)
         new.unpersist()
         batch.unpersist()
 

@@ -24,12 +24,17 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str,
     partition column, and adaptive execution gathers small folders and splits
     large ones over several tasks.
     """
+    from indicata.sources.outputs import check_replaceable, mark_output
+
+    spark = rows.sparkSession
+    check_replaceable(spark, path)
     if bounded:
         rows = rows.repartition(partition_col)
     else:
         rows = rows.hint("rebalance", partition_col)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    mark_output(spark, path)
 
 
 def read_partitions(spark, path: str, schema: str, partition_col: str, values: DataFrame):

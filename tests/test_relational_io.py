@@ -203,3 +203,18 @@ def test_command_line_lists_and_runs_a_job(spark, tiny):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     assert main(["region_longevity_change", tiny, out, "--format", "csv"]) == 0
     assert spark.read.option("header", True).csv(out).count() > 0
+
+
+def test_writers_replace_only_their_own_outputs(spark):
+    from indicata.sources.csv import write_csv
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([("a", 1.0)], "country string, v double")
+    write_csv(df, f"{folder}/out")
+    write_csv(df, f"{folder}/out")
+    foreign = f"{folder}/foreign"
+    os.makedirs(foreign)
+    _write(f"{foreign}/keep.txt", "not written by the library")
+    with pytest.raises(FileExistsError):
+        write_csv(df, foreign)
+    assert os.path.exists(f"{foreign}/keep.txt")
