@@ -8,6 +8,7 @@ from indicata.operators import impute
 
 
 def _frame(spark):
+    # Rows made up for the test: one normal group, one all-null group, null keys.
     rows = [
         ("a", "g1", "x", 1.0), ("b", "g1", "x", 2.0), ("c", "g1", "x", 3.0),
         ("d", "g1", "x", 10.0), ("e", "g1", "x", None),

@@ -63,6 +63,7 @@ def _write(path, text):
 
 
 def test_profile_csv_layout(spark):
+    # Profile lines made up for the test, in the source CSV layout.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = f"{folder}/profile.csv"
     header = ",".join(csv_io.PROFILE_SOURCE_HEADERS)
@@ -79,6 +80,7 @@ def test_profile_csv_layout(spark):
 
 
 def test_health_csv_by_header_name(spark):
+    # A health line made up for the test, columns in reverse order.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = f"{folder}/health.csv"
     headers = [src for src, _, _ in csv_io.HEALTH_SOURCE_COLUMNS]
@@ -162,6 +164,7 @@ def test_posts_in_period_and_sparse_drop(spark):
     from indicata.operators.profile import drop_sparse
     from indicata.operators.sentiment import posts_in_period
 
+    # Posts and places made up for the test.
     utc = dt.timezone.utc
     posts = spark.createDataFrame([
         (1, dt.datetime(2021, 1, 1, tzinfo=utc), "p1", "en"),

@@ -23,6 +23,8 @@ LEXICON = [("good", "term", 0.5), ("great", "term", 1.0), ("bad", "term", -0.8),
            ("very", "intensifier", 1.5), ("slightly", "intensifier", 0.5),
            ("not", "negator", -0.5), ("never", "negator", -0.5)]
 
+# Texts made up for the test: (text, expected polarity or None to use the
+# Python scorer, expected number of terms).
 TEXT_CASES = [
     ("good", 0.5, 1),
     ("GOOD!!", 0.5, 1),
@@ -117,6 +119,7 @@ def test_scheduled_runs_against_pandas(spark, request, which):
 
 
 def test_daily_example(spark, lexicon):
+    # A country, a place and posts made up for the test.
     utc = dt.timezone.utc
     places = spark.createDataFrame([("p1", "Aland", "country", None, 1)],
                                    "place_id string, name string, place_type string, contained_in string, match_rank int")
@@ -140,6 +143,7 @@ def test_daily_example(spark, lexicon):
 
 
 def test_newest_five_with_hot_group(spark):
+    # Posts made up for the test: one country holds most of them.
     rows = [("hot", dt.date(2021, 1, 1), i, dt.datetime(2021, 1, 1, 0, 0, i % 50)) for i in range(2000)]
     rows += [("cold", dt.date(2021, 1, 1), 5000 + i, dt.datetime(2021, 1, 1)) for i in range(3)]
     df = spark.createDataFrame(rows, "country string, day date, post_id long, created_at timestamp")
@@ -151,6 +155,7 @@ def test_newest_five_with_hot_group(spark):
 
 
 def test_resolve_places_ranks(spark):
+    # Places made up for the test, with tied and missing ranks.
     places = spark.createDataFrame([
         ("b2", "X", "country", None, 2), ("a1", "X", "country", None, 1), ("c1", "X", "country", None, 1),
         ("z", "Y", "country", None, None), ("y", "Y", "country", None, None),
