@@ -41,8 +41,10 @@ def build_session(master: str | None = None, app_name: str = "indicata",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the deployment did not name one: a machine-local fallback
-    would silently break on a multi-node cluster.
+    Falls back to the checkpoint folder set on the SparkContext. A local
+    session without either gets a local folder (one machine shares it); on a
+    cluster the setting is required, because a machine-local folder would
+    silently break there.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -50,6 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, where a local folder is shared
+        # by every task; it is created once per session.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="indicata-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that materialise data need a "
