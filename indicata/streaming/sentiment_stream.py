@@ -45,7 +45,7 @@ START_DAY = dt.date(2020, 12, 30)
 
 
 def counted_post_stream(posts: DataFrame, place_map: DataFrame,
-                        start_day: dt.date = START_DAY) -> DataFrame:
+                        start_day: dt.date = START_DAY, lateness: str = LATENESS) -> DataFrame:
     """Counted posts of a stream: country, day, post_id, created_at, text."""
     start = F.lit(dt.datetime.combine(start_day, dt.time(), dt.timezone.utc))
     counted = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull()
@@ -54,7 +54,7 @@ def counted_post_stream(posts: DataFrame, place_map: DataFrame,
     # estimate decides between a broadcast and a shuffled join.
     counted = counted.select("post_id", "created_at", "place_id", "text").join(
         place_map, "place_id", "inner")
-    counted = counted.withWatermark("created_at", LATENESS).dropDuplicatesWithinWatermark(
+    counted = counted.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(
         ["post_id"])
     window = F.window("created_at", "1 day")
     return counted.select("country", utc_day(window.start).alias("day"), "post_id",
@@ -120,12 +120,15 @@ class HistorySink:
 def update_history(spark: SparkSession, landing_dir: str, place_map: DataFrame,
                    lexicon: DataFrame, history_dir: str, log_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int | None = 2,
-                   start_day: dt.date = START_DAY) -> None:
+                   start_day: dt.date = START_DAY, lateness: str = LATENESS,
+                   n: int = S.POSTS_PER_DAY) -> None:
     """Process every delivery not processed yet into the history, then stop.
 
     The stream checkpoint holds the progress and the de-duplication state,
     and the top-five table lives beside it, so a later call resumes where
-    this one stopped. Posts created before ``start_day`` are ignored.
+    this one stopped. Posts created before ``start_day`` are ignored, and so
+    are posts created more than ``lateness`` behind the newest creation time
+    seen so far. Each day scores its ``n`` newest posts.
     """
     from indicata.session import ensure_checkpoint_dir
 
@@ -133,8 +136,8 @@ def update_history(spark: SparkSession, landing_dir: str, place_map: DataFrame,
     reader = spark.readStream.schema(POSTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counted = counted_post_stream(reader.parquet(landing_dir), place_map, start_day)
-    sink = HistorySink(lexicon, checkpoint_dir + "_state", history_dir, log_dir)
+    counted = counted_post_stream(reader.parquet(landing_dir), place_map, start_day, lateness)
+    sink = HistorySink(lexicon, checkpoint_dir + "_state", history_dir, log_dir, n)
     query = (counted.writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint_dir)
              .outputMode("append").trigger(availableNow=True).start())
