@@ -119,10 +119,11 @@ def _sum(values: Column, keep) -> Column:
 
 def sentiment_features(df: DataFrame, lexicon: DataFrame, key: str = "post_id",
                        text: str = "text") -> DataFrame:
-    """Numeric lexicon features per row, from the matched words only.
+    """Numeric lexicon features per distinct row of ``df`` without its text.
 
-    Rows are keyed by ``key`` (copies must share their text); rows without a
-    lexicon word get zeros.
+    Rows are keyed by ``key``; copies must share their text and collapse to
+    one row. Only the matched words and the narrow columns are shuffled, and
+    rows without a lexicon word get zeros.
     """
     terms = matched_terms(df.select(key, text), lexicon, key, text)
     values = F.col("values")
@@ -135,7 +136,7 @@ def sentiment_features(df: DataFrame, lexicon: DataFrame, key: str = "post_id",
         _sum(values, lambda v: v < 0).alias("f_negative"),
         F.col("negators").cast("double").alias("f_negators"),
         F.col("intensifiers").cast("double").alias("f_intensifiers"))
-    out = df.join(feats, key, "left")
+    out = df.drop(text).distinct().join(feats, key, "left")
     return out.fillna(0.0, subset=FEATURES)
 
 

@@ -160,10 +160,11 @@ def sentiment_log_lines(spark: SparkSession, tables_dir: str,
 # Models
 # --------------------------------------------------------------------------
 
-def distinct_english_posts(posts: DataFrame) -> DataFrame:
-    """post_id, text of distinct English posts with text (copies share their text)."""
+def english_posts(posts: DataFrame) -> DataFrame:
+    """post_id, text of English posts with text, copies included (they share
+    their text); consumers de-duplicate narrow columns, never the text."""
     rows = posts.filter((F.col("lang") == S.ENGLISH) & F.col("text").isNotNull())
-    return rows.groupBy("post_id").agg(F.min("text").alias("text"))
+    return rows.select("post_id", "text")
 
 
 def earliest_ratings(ratings: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def post_sentiment_classifier(spark: SparkSession, tables_dir: str, holdout: flo
     from indicata.operators import text_model
 
     posts, ratings, lexicon = _tables(spark, tables_dir, "posts", "post_ratings", "lexicon")
-    english = distinct_english_posts(posts)
+    english = english_posts(posts)
     labelled = english.join(earliest_ratings(ratings), "post_id", "inner")
     model, accuracy = text_model.train_classifier(labelled, lexicon, holdout, seed)
     spark.sparkContext.setJobDescription(f"post classifier held-out accuracy {accuracy}")
@@ -198,6 +199,8 @@ def score_posts_with_model(spark: SparkSession, tables_dir: str, model=None) ->
 
     posts, lexicon = _tables(spark, tables_dir, "posts", "lexicon")
     model = model or text_model.LexiconModel.from_table(lexicon)
-    texts = posts.filter(F.col("text").isNotNull()).groupBy("post_id").agg(
-        F.min("text").alias("text"))
-    return text_model.score_with_model(texts, model).select("post_id", "score")
+    texts = posts.filter(F.col("text").isNotNull()).select("post_id", "text")
+    # Copies share their text: score rows where they are read and keep one
+    # score per post, so only ids and scores cross the shuffle.
+    scored = text_model.score_with_model(texts, model).select("post_id", "score")
+    return scored.dropDuplicates(["post_id"])

@@ -16,7 +16,7 @@ def test_classifier_held_out_accuracy(spark, request, which):
     tables = request.getfixturevalue(which)
     posts, ratings, lexicon = [spark.read.parquet(f"{tables}/{n}.parquet")
                                for n in ("posts", "post_ratings", "lexicon")]
-    english = sentiment.distinct_english_posts(posts)
+    english = sentiment.english_posts(posts)
     labelled = english.join(sentiment.earliest_ratings(ratings), "post_id")
     _, accuracy = text_model.train_classifier(labelled, lexicon, holdout=0.2, seed=7)
     assert accuracy >= 0.75
