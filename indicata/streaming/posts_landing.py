@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions.text import utc_day
 from indicata.sources.outputs import check_replaceable, mark_output
-from indicata.streaming.storage import read_partitions, replace_partitions
+from indicata.streaming.storage import read_partitions, replace_partitions, stream_partitions
 
 POSTS_SCHEMA = ("post_id bigint, created_at timestamp, received_at timestamp, place_id string, "
                 "lang string, author_id bigint, in_reply_to bigint, text string")
@@ -93,8 +93,13 @@ class PostLanding:
 
 
 def land_posts(spark: SparkSession, landing_dir: str, places: DataFrame, root: str,
-               checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every delivery not yet processed, then stop (resumable)."""
+               checkpoint_dir: str, max_files_per_trigger: int | None = None,
+               partitions: int | None = None) -> None:
+    """Process every delivery not yet processed, then stop (resumable).
+
+    Micro-batches shuffle into ``partitions`` partitions (default: the
+    cluster's default parallelism).
+    """
     from indicata.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
@@ -102,9 +107,10 @@ def land_posts(spark: SparkSession, landing_dir: str, places: DataFrame, root: s
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
-    query = (stream.writeStream.foreachBatch(PostLanding(places, root))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+    with stream_partitions(spark, partitions):
+        query = (stream.writeStream.foreachBatch(PostLanding(places, root))
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True).start())
     query.awaitTermination()
 
 

@@ -34,7 +34,7 @@ from indicata.operators import sentiment as S
 from indicata.operators.relational import first_n_per_group
 from indicata.streaming.posts_landing import POSTS_SCHEMA
 from indicata.sources.outputs import check_replaceable, mark_output
-from indicata.streaming.storage import read_partitions, replace_partitions
+from indicata.streaming.storage import read_partitions, replace_partitions, stream_partitions
 
 LATENESS = "7 days"
 RESULT_COLUMNS = ["country", "day", "average", "n_posts", "mean_polarity"]
@@ -121,14 +121,16 @@ def update_history(spark: SparkSession, landing_dir: str, place_map: DataFrame,
                    lexicon: DataFrame, history_dir: str, log_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int | None = 2,
                    start_day: dt.date = START_DAY, lateness: str = LATENESS,
-                   n: int = S.POSTS_PER_DAY) -> None:
+                   n: int = S.POSTS_PER_DAY, state_partitions: int | None = None) -> None:
     """Process every delivery not processed yet into the history, then stop.
 
     The stream checkpoint holds the progress and the de-duplication state,
     and the top-five table lives beside it, so a later call resumes where
     this one stopped. Posts created before ``start_day`` are ignored, and so
     are posts created more than ``lateness`` behind the newest creation time
-    seen so far. Each day scores its ``n`` newest posts.
+    seen so far. Each day scores its ``n`` newest posts. The
+    de-duplication state is split into ``state_partitions`` partitions
+    (default: the cluster's default parallelism), fixed at the first start.
     """
     from indicata.session import ensure_checkpoint_dir
 
@@ -138,9 +140,10 @@ def update_history(spark: SparkSession, landing_dir: str, place_map: DataFrame,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     counted = counted_post_stream(reader.parquet(landing_dir), place_map, start_day, lateness)
     sink = HistorySink(lexicon, checkpoint_dir + "_state", history_dir, log_dir, n)
-    query = (counted.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint_dir)
-             .outputMode("append").trigger(availableNow=True).start())
+    with stream_partitions(spark, state_partitions):
+        query = (counted.writeStream.foreachBatch(sink)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
 
 

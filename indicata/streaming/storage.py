@@ -51,3 +51,28 @@ def read_partitions(spark, path: str, schema: str, partition_col: str, values: D
         return spark.createDataFrame([], schema)
     table = spark.read.schema(schema).parquet(path)
     return table.filter(F.col(partition_col).isin(wanted))
+
+
+class stream_partitions:
+    """Start a streaming query with ``n`` shuffle partitions, then restore the setting.
+
+    A streaming query copies the session's settings when it starts, and a
+    stateful query keeps its number of state partitions for its whole life
+    (it is stored in the checkpoint). The default, the cluster's default
+    parallelism, gives one state partition per core instead of a fixed
+    number chosen for batch jobs.
+    """
+
+    def __init__(self, spark, n: int | None = None):
+        self.spark = spark
+        self.n = n or max(1, spark.sparkContext.defaultParallelism)
+        self.old = None
+
+    def __enter__(self):
+        self.old = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.old)
+        return False
