@@ -141,3 +141,12 @@ def test_lateness_and_redelivery(spark):
         sentiment_stream.update_history(spark, landing, **args)
     got = {r["day"].day: r["n_posts"] for r in sentiment_stream.read_history(spark, f"{base}/history").collect()}
     assert got == {2: 1, 15: 1, 20: 1}
+
+
+def test_stream_partitions_restores_the_setting(spark):
+    from indicata.streaming.storage import stream_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with stream_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
