@@ -30,6 +30,14 @@ def utc_day_start_micros(day: Column, offset_days: int = 0) -> Column:
     return (F.unix_date(day).cast("long") + F.lit(offset_days)) * F.lit(MICROS_PER_DAY)
 
 
+def day_bounds(ts: Column) -> Column:
+    """struct(since, until): an instant's UTC day and the next day as yyyy-MM-dd,
+    the half-open range ``[since, until)`` a daily run covers."""
+    day = utc_day(ts)
+    return F.struct(F.date_format(day, "yyyy-MM-dd").alias("since"),
+                    F.date_format(F.date_add(day, 1), "yyyy-MM-dd").alias("until"))
+
+
 def utc_text(spark: SparkSession, ts: Column, fmt: str) -> Column:
     """An instant rendered as UTC wall-clock text, whatever the session time zone."""
     tz = spark.conf.get("spark.sql.session.timeZone")

@@ -224,3 +224,12 @@ def test_late_arrivals_against_pandas(spark, request, which):
     for day, row in want.iterrows():
         g = got[day]
         assert (g["posts"], g["late_posts"], g["max_delay_seconds"]) == (row.posts, row.late_posts, row.max_delay_seconds)
+
+
+def test_day_bounds(spark):
+    from indicata.functions.text import day_bounds
+
+    utc = dt.timezone.utc
+    df = spark.createDataFrame([(dt.datetime(2020, 12, 31, 23, 59, 59, tzinfo=utc),)], "ts timestamp")
+    row = df.select(day_bounds(F.col("ts")).alias("b")).first()["b"]
+    assert (row["since"], row["until"]) == ("2020-12-31", "2021-01-01")
