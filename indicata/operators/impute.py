@@ -28,7 +28,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicata.operators.quantiles import SORT, group_quantiles
+from indicata.operators.quantiles import AUTO, group_quantiles
 
 DEFAULT_APPROX_ACCURACY = 10000
 
@@ -48,14 +48,14 @@ def statistic(column: str, stat: str, accuracy: int = DEFAULT_APPROX_ACCURACY) -
 def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str]]],
                      base: DataFrame | None = None,
                      accuracy: int = DEFAULT_APPROX_ACCURACY,
-                     median_method: str = SORT) -> DataFrame:
+                     median_method: str = AUTO) -> DataFrame:
     """Fill nulls of several columns from group statistics.
 
     ``fills`` holds ``(column, statistic, keys)`` triples. Means (and
     approximate medians) that share keys are computed in one aggregate; exact
-    medians come from a distributed selection per column
-    (``indicata.operators.quantiles``), so no task holds a whole group, unless
-    ``median_method`` asks for the ``percentile`` aggregate. With empty keys
+    medians come from ``indicata.operators.quantiles`` (by default a
+    buffered aggregate when every group's size is checked to be small, and a
+    distributed selection otherwise, so no task holds a large group). With empty keys
     the statistic is taken over all of ``base`` and applied as a literal.
     """
     base = df if base is None else base
@@ -65,13 +65,14 @@ def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str
     cols = df.columns
     out = df
     for keys, items in by_keys.items():
-        exact = [(c, s) for c, s in items if s == "median" and median_method == SORT]
+        exact = [(c, s) for c, s in items if s == "median"]
         simple = [(c, s) for c, s in items if (c, s) not in exact]
         aggs = [statistic(c, s, accuracy).alias(f"__fill_{c}") for c, s in simple]
         if not keys:
             row = base.agg(*aggs).first() if aggs else {}
             for c, _ in exact:
-                q = group_quantiles(base.withColumn("__all", F.lit(0)), ["__all"], c, [0.5]).first()
+                q = group_quantiles(base.withColumn("__all", F.lit(0)), ["__all"], c, [0.5],
+                                    median_method).first()
                 row = {**row, f"__fill_{c}": q["value"] if q else None}
             out = out.withColumns({
                 c: F.coalesce(F.col(c), F.lit(row[f"__fill_{c}"]).cast("double"))
@@ -83,7 +84,7 @@ def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str
             names = [c for c, _ in exact]
             long = base.select(*keys, *[F.col(c).cast("double").alias(c) for c in names]).unpivot(
                 list(keys), names, "__column", "__value")
-            med = group_quantiles(long, [*keys, "__column"], "__value", [0.5])
+            med = group_quantiles(long, [*keys, "__column"], "__value", [0.5], median_method)
             med = med.groupBy(*keys).agg(*[
                 F.max(F.when(F.col("__column") == c, F.col("value"))).alias(f"__fill_{c}")
                 for c in names])

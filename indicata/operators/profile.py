@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indicata.operators.quantiles import SORT, group_quantile_columns, group_quantiles
+from indicata.operators.quantiles import AUTO, group_quantile_columns, group_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -42,7 +42,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
                        F.col("__rows").alias("row_count"))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str], method: str = SORT) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str], method: str = AUTO) -> DataFrame:
     """n, mean, sample std, min, linearly interpolated quartiles and max per column."""
     long = to_long(df, columns)
     v = F.col("value")
@@ -65,7 +65,7 @@ def _quantile_rows(long: DataFrame, probs: Sequence[float], agg: Column) -> Data
 
 
 def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-              method: str = SORT) -> DataFrame:
+              method: str = AUTO) -> DataFrame:
     """Exact, linearly interpolated quantiles: column_name, p, value (null
     for a column without values)."""
     spark = df.sparkSession

@@ -18,6 +18,10 @@ numbering.
 
 ``method="aggregate"`` uses the ``percentile`` aggregate instead: fewer
 jobs, fine when groups are small or hold few distinct values.
+``method="auto"`` (the default) first counts the values of every group; if
+the largest group holds at most ``max_buffered`` values, the aggregate's
+buffer is bounded by that checked count and it is used, otherwise the
+distributed selection is.
 """
 
 from __future__ import annotations
@@ -29,10 +33,13 @@ from pyspark.sql import functions as F
 
 SORT = "sort"
 AGGREGATE = "aggregate"
+AUTO = "auto"
+# Largest group, in values, whose quantiles may be computed in one buffer.
+MAX_BUFFERED_VALUES = 1_000_000
 
 
 def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    method: str = SORT) -> DataFrame:
+                    method: str = AUTO, max_buffered: int = MAX_BUFFERED_VALUES) -> DataFrame:
     """keys..., p, value: one row per group with a non-null value and per p.
 
     Groups with a null key are left out; groups with no value give no rows.
@@ -43,6 +50,9 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     for k in keys:
         v = v.filter(F.col(k).isNotNull())
     probs_arr = F.array(*[F.lit(p) for p in probs])
+    if method == AUTO:
+        largest = v.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        method = AGGREGATE if (largest or 0) <= max_buffered else SORT
     if method == AGGREGATE:
         agg = v.groupBy(*keys).agg(F.percentile(F.col("__v"), probs_arr).alias("__q"))
         return agg.select(*keys, F.inline(F.arrays_zip(probs_arr.alias("p"),
@@ -80,7 +90,7 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
 
 
 def group_quantile_columns(df: DataFrame, keys: Sequence[str], value: str,
-                           probs: dict[str, float], method: str = SORT) -> DataFrame:
+                           probs: dict[str, float], method: str = AUTO) -> DataFrame:
     """keys..., one column per named probability (e.g. {"q1": 0.25, "q3": 0.75})."""
     names = list(probs)
     long = group_quantiles(df, keys, value, [probs[n] for n in names], method)

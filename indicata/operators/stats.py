@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.operators.profile import to_long
-from indicata.operators.quantiles import SORT, group_quantile_columns
+from indicata.operators.quantiles import AUTO, group_quantile_columns
 
 Z95 = 1.96
 
@@ -30,7 +30,7 @@ Z95 = 1.96
 # Fences, box statistics and outliers
 # --------------------------------------------------------------------------
 
-def iqr_fences(long: DataFrame, k: float = 1.5, method: str = SORT) -> DataFrame:
+def iqr_fences(long: DataFrame, k: float = 1.5, method: str = AUTO) -> DataFrame:
     """Per column of a long view: q1, median, q3 and the k·IQR fences."""
     q = group_quantile_columns(long, ["column_name"], "value",
                                {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
