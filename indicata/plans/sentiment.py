@@ -204,3 +204,14 @@ def score_posts_with_model(spark: SparkSession, tables_dir: str, model=None) ->
     # score per post, so only ids and scores cross the shuffle.
     scored = text_model.score_with_model(texts, model).select("post_id", "score")
     return scored.dropDuplicates(["post_id"])
+
+
+def region_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey region and grid day: countries, the unweighted mean of their
+    daily averages (zeros of empty days included) and the posts counted."""
+    daily = daily_country_sentiment(spark, tables_dir)
+    (survey,) = _tables(spark, tables_dir, "survey_2015")
+    rows = daily.join(survey.select("country", "region"), "country", "inner")
+    return rows.groupBy("region", "day").agg(
+        F.count(F.lit(1)).alias("countries"), F.avg("average").alias("mean_average"),
+        F.sum("n_posts").cast("long").alias("posts"))

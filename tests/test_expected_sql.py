@@ -59,6 +59,7 @@ CASES = [
     (sentiment.daily_country_sentiment, "daily_country_sentiment", ["country", "day"]),
     (sentiment.daily_sentiment_scheduled_runs, "daily_sentiment_scheduled_runs", ["country", "day"]),
     (sentiment.sentiment_vs_happiness, "sentiment_vs_happiness", ["country"]),
+    (sentiment.region_daily_sentiment, "region_daily_sentiment", ["region", "day"]),
     (sentiment.latest_posts_per_country_day, "latest_posts_per_country_day",
      ["country", "day", "rank"]),
 ]
