@@ -9,6 +9,7 @@ attends to another document. Nothing is shuffled.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -36,6 +37,8 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import numpy as np
+        # Tasks fill the cores already; the library's own threads would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -45,7 +48,7 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
 
         def encoded(texts: list[str | None]) -> Iterator[bytes]:
             words = [split(text or "") for text in texts]
-            new = list(set().union(*words) - known.keys())
+            new = [word for word in set().union(*words) if word not in known]
             for word, tokens in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 known[word] = np.array(tokens.ids, "<u4").tobytes()
             for own in words:

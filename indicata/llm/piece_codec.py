@@ -73,8 +73,8 @@ class PieceTable:
         piece = self.merged[at]
         return piece, np.where(found, self.rank[piece], NO_PAIR)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word. Words are not empty and have spaces only in front."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word, as little-endian 32-bit numbers. Words are not empty and have spaces only in front."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done_symbols, done_words = [], []
@@ -98,7 +98,7 @@ class PieceTable:
             keep[hit + 1] = False
             at = np.cumsum(keep)[hit] - 1
             symbol, word, piece, rank = symbol[keep], word[keep], piece[keep], rank[keep]
-            changed = np.unique(np.r_[at[at > 0] - 1, at])
+            changed = np.r_[at[at > 0] - 1, at]
             piece[changed], rank[changed] = self._pairs(symbol, word, changed)
         return self._by_word(np.concatenate([np.zeros(0, np.int64), *done_symbols]),
                              np.concatenate([np.zeros(0, np.int64), *done_words]), len(words))
@@ -130,7 +130,7 @@ class PieceTable:
         first = np.flatnonzero(np.r_[True, word[hit[1:]] != word[hit[:-1]]])
         return hit[passed == np.repeat(passed[first], np.diff(np.r_[first, len(hit)]))]
 
-    def _by_word(self, symbol: np.ndarray, word: np.ndarray, words: int) -> list[np.ndarray]:
+    def _by_word(self, symbol: np.ndarray, word: np.ndarray, words: int) -> list[bytes]:
         """Ids in word order, with characters that the model lacks as their UTF-8 bytes."""
         order = np.argsort(word, kind="stable")
         symbol, word = symbol[order], word[order]
@@ -142,7 +142,8 @@ class PieceTable:
             data = "".join(map(chr, code[lacking])).encode("utf-8", "surrogatepass")
             ids[np.repeat(symbol < 0, width)] = self.byte_id[np.frombuffer(data, np.uint8)]
         ends = np.cumsum(np.bincount(word, width, words).astype(np.int64))
-        return np.split(ids.astype("<i4"), ends[:-1])
+        data, ends = ids.astype("<i4").tobytes(), (4 * ends).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def encode(text: Column | str, model_file: str) -> Column:
@@ -160,9 +161,9 @@ def encode(text: Column | str, model_file: str) -> Column:
 
         def encoded(texts: list[str]) -> Iterator[np.ndarray]:
             words = [split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-            new = list(set().union(*words) - known.keys())
+            new = [word for word in set().union(*words) if word not in known]
             if new:
-                known.update(zip(new, (ids.tobytes() for ids in table.encode_words(new))))
+                known.update(zip(new, table.encode_words(new)))
             for own in words:
                 yield np.frombuffer(b"".join(map(known.__getitem__, own)), "<i4")
             if len(known) > KEPT_WORDS:

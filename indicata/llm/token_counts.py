@@ -10,6 +10,7 @@ or vocabulary is shuffled, and the table stays bounded.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -38,6 +39,8 @@ def token_count(text: Column | str, tokenizer_file: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Tasks fill the cores already; the library's own threads would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -47,7 +50,7 @@ def token_count(text: Column | str, tokenizer_file: str) -> Column:
 
         def total(text: str | None) -> int:
             frequencies = Counter(split(text or ""))
-            new = list(frequencies.keys() - pieces.keys())
+            new = [token for token in frequencies if token not in pieces]
             if new:
                 pieces.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
             n = sum(times * pieces[token] for token, times in frequencies.items())
