@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from indicata.operators.quantiles import AUTO, group_quantile_columns, group_quantiles
+from indicata.operators.quantiles import group_quantile_columns, group_quantiles
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -42,7 +42,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
                        F.col("__rows").alias("row_count"))
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str], method: str = AUTO) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """n, mean, sample std, min, linearly interpolated quartiles and max per column."""
     long = to_long(df, columns)
     v = F.col("value")
@@ -50,7 +50,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], method: str = AUTO)
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"), F.max(v).alias("max"))
     q = group_quantile_columns(long, ["column_name"], "value",
-                               {"q25": 0.25, "q50": 0.5, "q75": 0.75}, method)
+                               {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     # One row per requested column: a parameter-sized table.
     return agg.join(F.broadcast(q), "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -64,16 +64,17 @@ def _quantile_rows(long: DataFrame, probs: Sequence[float], agg: Column) -> Data
     return res.select("column_name", F.inline("__z"))
 
 
-def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-              method: str = AUTO) -> DataFrame:
+def _wanted(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    return df.sparkSession.createDataFrame([(c, float(p)) for c in columns for p in probs],
+                                           "column_name string, p double")
+
+
+def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact, linearly interpolated quantiles: column_name, p, value (null
     for a column without values)."""
-    spark = df.sparkSession
     long = to_long(df, columns)
-    got = group_quantiles(long, ["column_name"], "value", probs, method)
-    wanted = spark.createDataFrame([(c, float(p)) for c in columns for p in probs],
-                                   "column_name string, p double")
-    return wanted.join(got, ["column_name", "p"], "left")
+    got = group_quantiles(long, ["column_name"], "value", probs)
+    return _wanted(df, columns, probs).join(got, ["column_name", "p"], "left")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -81,14 +82,14 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     """Quantiles from a mergeable summary whose memory depends on the error, not the data.
 
     Each value is a data value whose rank is within ``rank_error * n`` of the
-    requested rank. The summary is built with a tighter error than requested
+    requested rank, or null for a column without values. The summary is built with a tighter error than requested
     so that the bound holds with room to spare.
     """
     long = to_long(df, columns)
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     accuracy = max(1, int(round(4.0 / rank_error)))
-    return _quantile_rows(long, probs,
-                          F.percentile_approx(F.col("value"), probs_arr, F.lit(accuracy)))
+    got = _quantile_rows(long, probs, F.percentile_approx(F.col("value"), probs_arr, F.lit(accuracy)))
+    return _wanted(df, columns, probs).join(got, ["column_name", "p"], "left")
 
 
 def count_where(df: DataFrame, column: str, cond: Column) -> Column:

@@ -5,23 +5,13 @@ x[lo] + (pos − lo)·(x[hi] − x[lo]) with pos = (n − 1)·p, lo = ⌊pos⌋,
 and x sorted ascending (0-based), which equals the usual interpolating
 percentile.
 
-Plan: the values are range-partitioned and sorted by (group keys, value), so
-a group holding a large share of the rows is split over many tasks by value.
-Each row gets its position inside its partition; the per-partition counts of
-each group (a table of partitions × groups, small next to the data) give
-every partition's offset inside the group; rows whose rank is a wanted rank
-are picked with an equi-join on (group, rank). No task ever holds a whole
-group, unlike Spark's ``percentile`` aggregate, which keeps every distinct
-value of a group in one buffer. The numbered rows are used twice in one
-query, which reuses the same range shuffle, so both uses see the same
-numbering.
-
-``method="aggregate"`` uses the ``percentile`` aggregate instead: fewer
-jobs, fine when groups are small or hold few distinct values.
-``method="auto"`` (the default) first counts the values of every group; if
-the largest group holds at most ``max_buffered`` values, the aggregate's
-buffer is bounded by that checked count and it is used, otherwise the
-distributed selection is.
+Plan: equal values of a group are counted first, so a value that fills much of
+a group becomes one row. The counts are range-partitioned and sorted by (group
+keys, value), which splits a large group over many tasks, and then fixed by a
+checkpoint, because the ranks depend on where each row lies. Running totals
+inside a partition, on top of the totals of the partitions before it, give the
+ranks that a value covers, and the values that cover a wanted rank are picked.
+One method serves groups of any size, and no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -31,68 +21,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SORT = "sort"
-AGGREGATE = "aggregate"
-AUTO = "auto"
-# Largest group, in values, whose quantiles may be computed in one buffer.
-MAX_BUFFERED_VALUES = 1_000_000
+from indicata.session import ensure_checkpoint_dir
 
 
-def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    method: str = AUTO, max_buffered: int = MAX_BUFFERED_VALUES) -> DataFrame:
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """keys..., p, value: one row per group with a non-null value and per p.
 
     Groups with a null key are left out; groups with no value give no rows.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = list(keys)
-    probs = [float(p) for p in probs]
-    v = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    for k in keys:
-        v = v.filter(F.col(k).isNotNull())
-    probs_arr = F.array(*[F.lit(p) for p in probs])
-    if method == AUTO:
-        largest = v.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        method = AGGREGATE if (largest or 0) <= max_buffered else SORT
-    if method == AGGREGATE:
-        agg = v.groupBy(*keys).agg(F.percentile(F.col("__v"), probs_arr).alias("__q"))
-        return agg.select(*keys, F.inline(F.arrays_zip(probs_arr.alias("p"),
-                                                       F.col("__q").alias("value"))))
-    if method != SORT:
-        raise ValueError(f"unknown quantile method {method!r}")
-
-    ordered = v.repartitionByRange(*[F.col(k) for k in keys], F.col("__v")).sortWithinPartitions(
-        *keys, "__v")
-    numbered = ordered.select(*keys, "__v", F.spark_partition_id().alias("__pid"),
-                              F.monotonically_increasing_id().alias("__id"))
-    per_part = numbered.groupBy("__pid", *keys).agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__id").alias("__first"))
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.withColumn("__off", F.coalesce(F.sum("__c").over(before), F.lit(0)))
-    totals = per_part.groupBy(*keys).agg(F.sum("__c").alias("__n"))
-
-    pos = (F.col("__n") - 1) * F.col("p")
-    wanted = totals.select(*keys, "__n", F.posexplode(probs_arr).alias("__pi", "p")).select(
-        *keys, "__pi", "p", (pos - F.floor(pos)).alias("__frac"),
-        F.explode(F.array(F.struct(F.floor(pos).cast("long").alias("r"), F.lit(0).alias("side")),
-                          F.struct(F.ceil(pos).cast("long").alias("r"), F.lit(1).alias("side")))
-                  ).alias("__t"))
-    wanted = wanted.select(*keys, "__pi", "p", "__frac", F.col("__t.r").alias("__r"),
-                           F.col("__t.side").alias("__side"))
-
-    ranked = numbered.join(per_part.select("__pid", *keys, "__off", "__first"), ["__pid", *keys])
-    ranked = ranked.select(*keys, "__v", (F.col("__off") + F.col("__id") - F.col("__first")).alias("__r"))
-    picked = ranked.join(wanted, [*keys, "__r"], "inner")
-    res = picked.groupBy(*keys, "__pi", "p", "__frac").agg(
-        F.max(F.when(F.col("__side") == 0, F.col("__v"))).alias("__lo"),
-        F.max(F.when(F.col("__side") == 1, F.col("__v"))).alias("__hi"))
-    val = F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo"))
-    return res.select(*keys, "p", val.alias("value"))
-
-
-def group_quantile_columns(df: DataFrame, keys: Sequence[str], value: str,
-                           probs: dict[str, float], method: str = AUTO) -> DataFrame:
+    v = df.select(*keys, F.col(value).cast("double").alias("__v")).dropna()
+    counts = (v.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+              .repartitionByRange(*keys, "__v").sortWithinPartitions(*keys, "__v")
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
+    group = Window.partitionBy(*keys)
+    parts = counts.groupBy("__part", *keys).agg(F.sum("__c").alias("__rows")).select(
+        "__part", *keys, F.sum("__rows").over(group).alias("__n"),
+        (F.sum("__rows").over(group.orderBy("__part")) - F.col("__rows")).alias("__before"))
+    upto = F.sum("__c").over(Window.partitionBy("__part", *keys).orderBy("__v"))
+    covered = counts.withColumn("__upto", upto).join(parts, ["__part", *keys]).withColumns({
+        "__last": F.col("__before") + F.col("__upto"),
+        "__first": F.col("__before") + F.col("__upto") - F.col("__c")})
+    pos = lambda p: (F.col("__n") - 1) * p
+    covers = lambda rank: (rank >= F.col("__first")) & (rank < F.col("__last"))
+    picked = covered.select(*keys, "__v", "__n", F.explode(F.filter(
+        F.array(*[F.lit(float(p)) for p in probs]),
+        lambda p: covers(F.floor(pos(p))) | covers(F.ceil(pos(p))))).alias("p"))
+    # A quantile lies on one value or between two neighbours.
+    part = pos(F.col("p")) - F.floor(pos(F.col("p")))
+    return picked.groupBy(*keys, "p").agg(
+        F.min("__v").alias("__lo"), F.max("__v").alias("__hi"), F.max(part).alias("__part")).select(
+        *keys, "p", (F.col("__lo") + F.col("__part") * (F.col("__hi") - F.col("__lo"))).alias("value"))
+
+
+def group_quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """keys..., one column per named probability (e.g. {"q1": 0.25, "q3": 0.75})."""
-    names = list(probs)
-    long = group_quantiles(df, keys, value, [probs[n] for n in names], method)
+    long = group_quantiles(df, keys, value, list(probs.values()))
     return long.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("p") == F.lit(float(probs[n])), F.col("value"))).alias(n) for n in names])
+        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()])

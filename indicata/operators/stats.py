@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.operators.profile import to_long
-from indicata.operators.quantiles import AUTO, group_quantile_columns
+from indicata.operators.quantiles import group_quantile_columns
 
 Z95 = 1.96
 
@@ -30,10 +30,10 @@ Z95 = 1.96
 # Fences, box statistics and outliers
 # --------------------------------------------------------------------------
 
-def iqr_fences(long: DataFrame, k: float = 1.5, method: str = AUTO) -> DataFrame:
+def iqr_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
     """Per column of a long view: q1, median, q3 and the k·IQR fences."""
     q = group_quantile_columns(long, ["column_name"], "value",
-                               {"q1": 0.25, "median": 0.5, "q3": 0.75}, method)
+                               {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({"lower_fence": F.col("q1") - F.lit(k) * iqr,
                           "upper_fence": F.col("q3") + F.lit(k) * iqr})
@@ -281,18 +281,8 @@ def compare_measures(df: DataFrame, key: str, a: str, b: str, names: tuple[str,
     return res.withColumn(difference, F.col(names[1]) - F.col(names[0]))
 
 
-def with_global_fit(grouped: DataFrame, fit_row) -> DataFrame:
-    """Attach one fit's coefficients (a single row of scalars) to every row."""
-    return grouped.withColumns({
-        "fit_n": F.lit(fit_row["n"]).cast("long"),
-        "slope": F.lit(fit_row["slope"]).cast("double"),
-        "intercept": F.lit(fit_row["intercept"]).cast("double"),
-        "r2": F.lit(fit_row["r2"]).cast("double"),
-    })
-
-
 __all__ = [
     "box_stats", "compare_measures", "fit_columns", "group_mean_ci", "histogram",
     "iqr_fences", "iqr_flags", "iqr_outliers", "kde", "kde_binned", "mean_ci_columns",
-    "ols_band", "ols_fit", "ols_one_vs_many", "with_global_fit",
+    "ols_band", "ols_fit", "ols_one_vs_many",
 ]

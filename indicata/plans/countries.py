@@ -20,7 +20,7 @@ are aggregates joined back (see ``indicata.operators.impute``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions import indices
@@ -495,3 +495,18 @@ def imputation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("step", "column_name", "statistic", "group_keys",
                       F.col("nulls_before").cast("long"), F.col("nulls_after").cast("long"),
                       (F.col("nulls_before") - F.col("nulls_after")).cast("long").alias("filled"))
+
+
+def country_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries whose status or survey region differs from the same source's last delivery that had one.
+
+    One row per change, with the value before and after and when each was delivered.
+    """
+    deliveries = read_table(spark, tables_dir, "country_deliveries").select(
+        "source", "country", "delivered_at", "status", "region").distinct()
+    values = deliveries.unpivot(["source", "country", "delivered_at"], ["status", "region"], "attribute", "new_value")
+    history = Window.partitionBy("source", "country", "attribute").orderBy("delivered_at")
+    return values.where("new_value IS NOT NULL").select(
+        "source", "country", "attribute", F.lag("new_value").over(history).alias("old_value"), "new_value",
+        F.lag("delivered_at").over(history).alias("last_old_at"), F.col("delivered_at").alias("changed_at")
+    ).where("old_value <> new_value")

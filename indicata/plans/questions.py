@@ -87,12 +87,13 @@ def _region_mean_with_fit(df: DataFrame, measure: str, mean_name: str, y: str) -
         F.grouping_id().alias("__g"), F.count(x).alias("n"), F.avg(x).alias(mean_name),
         *stats.fit_columns(yy, x))
     agg = agg.toDF("region", "__g", "n", mean_name, "fit_n", "slope", "intercept", "r2")
-    total = agg.filter(F.col("__g") == 1).first()
-    regions = agg.filter(F.col("__g") == 0).select("region", "n", mean_name)
-    out = stats.with_global_fit(regions, {"n": total["fit_n"], "slope": total["slope"],
-                                          "intercept": total["intercept"], "r2": total["r2"]})
-    return out.select("region", F.col("n").cast("long"), mean_name,
-                      "fit_n", "slope", "intercept", "r2")
+    # One row per region at most, and none if there are no countries.
+    beside = agg.groupBy().agg(
+        F.max(F.when(F.col("__g") == 1, F.struct("fit_n", "slope", "intercept", "r2"))).alias("fit"),
+        F.collect_list(F.when(F.col("__g") == 0, F.struct("region", "n", mean_name))).alias("regions"))
+    return beside.select("fit", F.inline("regions")).select(
+        "region", F.col("n").cast("long"), mean_name, F.col("fit.fit_n").cast("long").alias("fit_n"),
+        "fit.slope", "fit.intercept", "fit.r2")
 
 
 def region_total_gdp_happiness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions.text import format_log_line, utc_day, utc_day_start_micros
 from indicata.operators import sentiment as S
+from indicata.session import ensure_checkpoint_dir, scratch_path
 from indicata.sources.tables import read_table
 
 START_DAY = dt.date(2020, 12, 30)
@@ -150,10 +151,17 @@ def append_log(lines: DataFrame, path: str) -> None:
 
 
 def sentiment_log_lines(spark: SparkSession, tables_dir: str,
-                        written_at: dt.datetime = FIXED_WRITTEN_AT) -> DataFrame:
-    """Log lines of the days with counted posts, stamped with ``written_at``."""
+                        written_at: dt.datetime = FIXED_WRITTEN_AT, log_dir: str | None = None) -> DataFrame:
+    """Append the log lines of the days with counted posts to a text log, and return them.
+
+    The lines are stamped with ``written_at``. Without ``log_dir`` the log is
+    a fresh folder under the shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
     daily = daily_country_sentiment(spark, tables_dir).filter(F.col("n_posts") > 0)
-    return log_lines(daily, written_at)
+    lines = log_lines(daily, written_at).checkpoint()
+    append_log(lines, log_dir or scratch_path(spark, "sentiment-log"))
+    return lines
 
 
 # --------------------------------------------------------------------------

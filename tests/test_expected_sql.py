@@ -47,6 +47,7 @@ CASES = [
     (questions.region_gdp_mortality, "region_gdp_mortality", ["region"]),
     (questions.status_schooling, "status_schooling", ["status"]),
     (questions.region_total_gdp_happiness, "region_total_gdp_happiness", ["region"]),
+    (countries.country_profile_changes, "country_profile_changes", ["source", "country", "attribute", "changed_at"]),
     (questions.region_density_measles, "region_density_measles", ["region"]),
     (questions.region_gni_vs_gdp, "region_gni_vs_gdp", ["region"]),
     (questions.region_happiness_change, "region_happiness_change", ["region"]),

@@ -45,14 +45,11 @@ def test_group_fill_against_pandas(spark, rows, stat):
 
 
 @settings(max_examples=25, deadline=None)
-@given(frames, st.lists(st.floats(0, 1), min_size=1, max_size=4),
-       st.sampled_from([("sort", None), ("aggregate", None), ("auto", 1), ("auto", None)]))
-def test_exact_quantiles_against_numpy(spark, rows, probs, how):
-    method, limit = how
+@given(frames, st.lists(st.floats(0, 1), min_size=1, max_size=4))
+def test_exact_quantiles_against_numpy(spark, rows, probs):
     df = _frame(spark, rows)
-    kwargs = {"max_buffered": limit} if limit is not None else {}
     got = {(r["g"], r["p"]): r["value"]
-           for r in group_quantiles(df, ["g"], "v", probs, method, **kwargs).collect()}
+           for r in group_quantiles(df, ["g"], "v", probs).collect()}
     for g in {k for k, _ in rows if k is not None}:
         vals = np.array([v for k, v in rows if k == g and v is not None])
         for p in probs:
