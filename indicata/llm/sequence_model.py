@@ -255,12 +255,18 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         _, own = np.unique(word, return_inverse=True)
         count = np.bincount(own, code % 2 == 0)[own]
         ids, text = np.unique(code >> 1, return_inverse=True)
-        return pa.table({"id": ids, "n_known": np.bincount(text, count > 0).astype(np.int64),
-                         "words": np.bincount(text, np.log10(count + 1.0))})
+        return pa.Table.from_batches([packed(ids % buckets, buckets, id=ids, n_known=np.bincount(text, count > 0),
+                                             words=np.bincount(text, np.log10(count + 1.0)))])
+
+    def rare_sums(table: pa.Table) -> pa.Table:
+        ids, text = np.unique(unpacked(table, "id", np.int64), return_inverse=True)
+        return pa.table({"id": ids, "n_known": np.bincount(text, unpacked(table, "n_known", np.float64)).astype(np.int64),
+                         "words": np.bincount(text, unpacked(table, "words", np.float64))})
 
     by_text = rows.select("id", "text").mapInArrow(score, "id long, n_tokens long, n_known long, words double, structure double")
     rare = (rows.select("id", "held_out", "text").mapInArrow(rare_words, "bucket int, word binary, code binary")
-            .groupBy("bucket").applyInArrow(rare_counts, "id long, n_known long, words double"))
+            .groupBy("bucket").applyInArrow(rare_counts, "bucket int, id binary, n_known binary, words binary")
+            .groupBy("bucket").applyInArrow(rare_sums, "id long, n_known long, words double"))
     sums = by_text.unionByName(rare, allowMissingColumns=True).groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "words", "structure")])
     end = float(np.log10(tokens_of[END] + 1.0))
