@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-COUNTRY_TABLES = ("survey_2015", "survey_2019", "health", "profile", "gdp_wide")
+COUNTRY_TABLES = ("survey_2015", "survey_2019", "health", "profile", "gdp_wide", "country_deliveries")
 POST_TABLES = ("posts", "places", "lexicon", "post_ratings")
 
 
