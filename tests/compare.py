@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("survey_2015", "survey_2019", "health", "profile", "gdp_wide", "places", "posts",
-          "lexicon", "post_ratings")
+          "lexicon", "post_ratings", "country_deliveries")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
