@@ -27,11 +27,10 @@ post count once), the ``n`` newest by creation time (ties by larger id);
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.text import tokens, utc_day, utc_day_start_micros
-from indicata.operators.relational import first_n_per_group
 
 # Lexicons up to this many entries are inlined into the plan as literal maps.
 MAX_INLINE_LEXICON = 200_000
@@ -199,37 +198,37 @@ def country_places(resolved: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def counted_posts(posts: DataFrame, place_map: DataFrame, extra: Column | None = None) -> DataFrame:
-    """English posts with text that belong to a country, one row per post id:
-    post_id, created_at, country, day.
+    """English posts with text that belong to a country, copies included:
+    post_id, created_at, text, country, day.
 
-    The filters and the narrow projection reach the Parquet scan; the place
+    The filters and the columns in use reach the Parquet scan; the place
     map has one row per place and is joined by the strategy that adaptive
     execution picks from its measured size.
     """
     cond = (F.col("lang") == ENGLISH) & F.col("text").isNotNull()
     if extra is not None:
         cond = cond & extra
-    rows = posts.filter(cond).select("post_id", "created_at", "place_id")
+    rows = posts.filter(cond).select("post_id", "created_at", "place_id", "text")
     rows = rows.join(place_map, "place_id", "inner")
-    # Copies agree on every column kept here, so a distinct over all of them
-    # removes them with a hash aggregate that carries no buffer.
-    return rows.select("post_id", "created_at", "country",
-                       utc_day(F.col("created_at")).alias("day")).distinct()
+    return rows.select("post_id", "created_at", "text", "country", utc_day(F.col("created_at")).alias("day"))
 
 
 def newest_posts(counted: DataFrame, n: int = POSTS_PER_DAY) -> DataFrame:
-    """country, day, post_id, created_at, rank (1 = newest) for the n newest posts per day."""
-    order = [F.col("created_at").desc(), F.col("post_id").desc()]
-    return first_n_per_group(counted, ["country", "day"], order, n)
-
-
-def score_chosen(chosen: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Polarity of the chosen posts: their texts are fetched with a semi-join
-    (the chosen set is bounded by countries × days × n) and scored."""
-    texts = posts.filter((F.col("lang") == ENGLISH) & F.col("text").isNotNull()).select(
-        "post_id", "text").join(chosen.select("post_id"), "post_id", "left_semi")
-    scores = polarity_by_join(texts, lexicon).select("post_id", "polarity")
-    return chosen.join(scores, "post_id", "left")
+    """country, day, post_id, created_at, rank (1 = newest), text of the n newest posts per day.
+
+    Copies of a post share a dense rank, so Spark drops older posts before
+    the shuffle without having to remove copies first. They are merged
+    afterwards, in the partitions that the ranking has made.
+    """
+    newest = Window.partitionBy("country", "day").orderBy(F.col("created_at").desc(), F.col("post_id").desc())
+    ranked = counted.withColumn("rank", F.dense_rank().over(newest)).filter(F.col("rank") <= n)
+    return ranked.groupBy("country", "day", "post_id", "created_at", "rank").agg(F.min("text").alias("text"))
+
+
+def score_chosen(chosen: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the polarity of the chosen posts."""
+    scores = polarity_by_join(chosen.select("post_id", "text"), lexicon).select("post_id", "polarity")
+    return chosen.drop("text").join(scores, "post_id", "left")
 
 
 def daily_scores(scored: DataFrame, n: int = POSTS_PER_DAY) -> DataFrame:

@@ -49,23 +49,19 @@ def daily_sentiment(posts: DataFrame, lexicon: DataFrame, resolved: DataFrame, p
     scheduled run sees only what was delivered before it); the grid always
     spans the days of all counted posts.
 
-    The counted posts (id, time, country, day: narrow next to the text) are
-    checkpointed once; the grid's last day and the newest-post selection both
-    read that copy, so the text column is scanned once for counting and once
-    more only to fetch the chosen posts' text.
+    The newest posts of each day, at most ``n`` for a country, are
+    checkpointed with their texts, and the scores read that copy.
     """
-    from indicata.session import ensure_checkpoint_dir
-
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
-    all_counted = S.counted_posts(posts, pmap).checkpoint(eager=True)
-    last = all_counted.agg(F.max("day").alias("d")).first()["d"]
+    chosen = S.newest_posts(S.counted_posts(posts, pmap, visible), n).checkpoint()
+    # Every day with a visible post has a newest one.
+    counted = chosen if visible is None else S.counted_posts(posts, pmap)
+    last = counted.agg(F.max("day").alias("d")).first()["d"]
     if last is None or last < start:
         return spark.createDataFrame(
             [], "country string, day date, average double, n_posts bigint, mean_polarity double")
-    counted = all_counted if visible is None else S.counted_posts(posts, pmap, visible)
-    chosen = S.newest_posts(counted, n)
-    daily = S.daily_scores(S.score_chosen(chosen, posts, lexicon), n)
+    daily = S.daily_scores(S.score_chosen(chosen, lexicon), n)
     return S.complete_days(daily, S.day_grid(resolved, start, last))
 
 
@@ -164,6 +160,35 @@ def sentiment_log_lines(spark: SparkSession, tables_dir: str,
     return lines
 
 
+def country_sentiment_for_period(spark: SparkSession, tables_dir: str, since: dt.date = dt.date(2021, 2, 1),
+                                 until: dt.date = dt.date(2021, 3, 1), output_dir: str | None = None) -> DataFrame:
+    """Mean polarity of each country over all its English posts created in ``[since, until)``.
+
+    Both bounds are UTC days. A post counts once, as its earliest delivered
+    copy. Countries without posts have 0 posts and no mean. One line for each
+    country is appended to ``output_dir``/log and the results to
+    ``output_dir``/history; without a folder, both go to a fresh one under the
+    shared checkpoint folder.
+    """
+    ensure_checkpoint_dir(spark)
+    posts, lexicon = _tables(spark, tables_dir, "posts", "lexicon")
+    resolved, pmap = place_map(spark, tables_dir)
+    first, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (since, until))
+    copies = S.posts_in_period(posts, since=first, until=end).filter(F.col("text").isNotNull()).join(pmap, "place_id")
+    counted = copies.groupBy("post_id").agg(F.min(F.struct("received_at", "country", "text")).alias("copy")).select(
+        "post_id", "copy.country", "copy.text")
+    scored = counted.select("post_id", "country").join(S.polarity_by_join(counted, lexicon), "post_id")
+    means = scored.groupBy("country").agg(F.count("*").alias("posts"), F.avg("polarity").alias("mean_polarity"))
+    result = resolved.select("country").join(means, "country", "left").select(
+        "country", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "mean_polarity").checkpoint()
+    folder = output_dir or scratch_path(spark, "period-sentiment")
+    logged = result.select("country", F.lit(since).alias("day"), F.coalesce("mean_polarity", F.lit(0.0)).alias("average"))
+    append_log(log_lines(logged, F.current_timestamp()), f"{folder}/log")
+    result.withColumns({"since": F.lit(since), "until": F.lit(until), "written_at": F.current_timestamp()}).write.mode(
+        "append").parquet(f"{folder}/history")
+    return result
+
+
 # --------------------------------------------------------------------------
 # Models
 # --------------------------------------------------------------------------

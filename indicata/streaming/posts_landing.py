@@ -12,12 +12,12 @@ repeats, and re-deliveries days later). Each micro-batch:
    days (one row per post id: fields of the earliest copy, the earliest
    delivery time, the total number of copies) and validates them;
 3. replaces those days' partitions of the clean table (valid posts) and of
-   the quarantine table (invalid posts with the first failing rule).
+   the quarantine table (invalid posts with the first failing rule). A post
+   whose place has become known moves from the second to the first.
 
 Progress is kept in the stream checkpoint, so a stopped job resumes with the
 next unprocessed delivery and adds no duplicates. A post's fields come from
-its earliest delivered copy, which the first batch that sees the post
-already holds, so a post never moves between the two tables.
+its earliest delivered copy.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions.text import utc_day
 from indicata.sources.outputs import check_replaceable, mark_output
-from indicata.streaming.storage import read_partitions, replace_partitions, stream_partitions
+from indicata.streaming.storage import empty_partitions, read_partitions, replace_partitions, stream_partitions
 
 POSTS_SCHEMA = ("post_id bigint, created_at timestamp, received_at timestamp, place_id string, "
                 "lang string, author_id bigint, in_reply_to bigint, text string")
@@ -74,10 +74,10 @@ class PostLanding:
         partial = reduce_copies(batch, "received_at", None).withColumns({
             "day": utc_day(F.col("created_at")), "batch_id": F.lit(batch_id).cast("long")})
         check_replaceable(spark, self.deliveries)
+        mark_output(spark, self.deliveries)
         (partial.hint("rebalance", "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "batch_id").parquet(self.deliveries))
-        mark_output(spark, self.deliveries)
         days = spark.read.schema(PARTIAL_SCHEMA).parquet(self.deliveries).filter(
             F.col("batch_id") == batch_id).select("day").distinct()
         touched = read_partitions(spark, self.deliveries, PARTIAL_SCHEMA, "day", days)
@@ -86,10 +86,10 @@ class PostLanding:
         checked = validate_posts(merged, self.places).withColumn(
             "day", utc_day(F.col("created_at")))
         checked = checked.checkpoint(eager=True)
-        replace_partitions(checked.filter("valid").select(*LANDED_COLUMNS, "day"),
-                           self.clean, "day")
-        replace_partitions(checked.filter("NOT valid").select(*LANDED_COLUMNS, "day"),
-                           self.quarantine, "day")
+        for rule, table in (("valid", self.clean), ("NOT valid", self.quarantine)):
+            rows = checked.filter(rule).select(*LANDED_COLUMNS, "day")
+            replace_partitions(rows, table, "day")
+            empty_partitions(rows, table, "day", checked)
 
 
 def land_posts(spark: SparkSession, landing_dir: str, places: DataFrame, root: str,

@@ -109,10 +109,10 @@ class HistorySink:
         lines = merged_history.join(changed, ["country", "day"], "left_semi").select(
             format_log_line(spark, F.col("country"), F.col("average"), F.col("day"),
                             F.col("written_at")).alias("line"))
-        log_part = f"{self.log_dir}/batch_id={batch_id}"
-        check_replaceable(spark, log_part)
-        lines.write.mode("overwrite").text(log_part)
-        mark_output(spark, log_part)
+        check_replaceable(spark, self.log_dir)
+        mark_output(spark, self.log_dir)
+        (lines.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").text(self.log_dir))
         new.unpersist()
         batch.unpersist()
 

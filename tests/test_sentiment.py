@@ -146,8 +146,11 @@ def test_newest_five_with_hot_group(spark):
     # Posts made up for the test: one country holds most of them.
     rows = [("hot", dt.date(2021, 1, 1), i, dt.datetime(2021, 1, 1, 0, 0, i % 50)) for i in range(2000)]
     rows += [("cold", dt.date(2021, 1, 1), 5000 + i, dt.datetime(2021, 1, 1)) for i in range(3)]
-    df = spark.createDataFrame(rows, "country string, day date, post_id long, created_at timestamp")
-    got = S.newest_posts(df).collect()
+    df = spark.createDataFrame(rows, "country string, day date, post_id long, created_at timestamp").withColumn("text", F.lit("x"))
+    newest = S.newest_posts(df.union(df))  # every post is delivered twice
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange")  # older posts go before the shuffle
+    got = newest.collect()
     hot = sorted((r["rank"], r["post_id"]) for r in got if r["country"] == "hot")
     want = sorted(rows[:2000], key=lambda r: (r[3], r[2]), reverse=True)[:5]
     assert hot == [(i + 1, r[2]) for i, r in enumerate(want)]
@@ -233,3 +236,31 @@ def test_day_bounds(spark):
     df = spark.createDataFrame([(dt.datetime(2020, 12, 31, 23, 59, 59, tzinfo=utc),)], "ts timestamp")
     row = df.select(day_bounds(F.col("ts")).alias("b")).first()["b"]
     assert (row["since"], row["until"]) == ("2020-12-31", "2021-01-01")
+
+
+def test_period_bounds_log_and_history(spark, tmp_path):
+    # A country, its places and posts made up for the test.
+    def at(day, micro=0):
+        return dt.datetime(2021, 1, day, microsecond=micro, tzinfo=dt.timezone.utc)
+
+    posts = [(1, at(1), at(1), "p1", "en", "good"), (2, at(2), at(9), "p1", "en", "bad"), (2, at(2), at(3), "p1", "en", "good"),
+             (3, at(3), at(3), "p1", "en", "good"), (4, at(2, 1), at(2), "p1", "fr", "good"), (5, at(2), at(2), "p1", "en", None),
+             (6, at(2), at(2), "nowhere", "en", "good")]
+    tables = {
+        "posts": (posts, "post_id long, created_at timestamp, received_at timestamp, place_id string, lang string, text string"),
+        "places": ([("p1", "Aland", "country", None, 1), ("p2", "Bland", "country", None, 1)],
+                   "place_id string, name string, place_type string, contained_in string, match_rank int"),
+        "survey_2015": ([("Aland",), ("Bland",), ("Noplace",)], "country string"),
+        "lexicon": ([("good", "term", 0.5), ("bad", "term", -0.5)], "word string, kind string, weight double")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def run(since, until):
+        found = sentiment.country_sentiment_for_period(
+            spark, str(tmp_path), dt.date(2021, 1, since), dt.date(2021, 1, until), f"{tmp_path}/out")
+        return {r.country: (r.posts, r.mean_polarity) for r in found.collect()}
+
+    assert run(1, 2) == {"Aland": (1, 0.5), "Bland": (0, None)}
+    assert run(2, 3) == {"Aland": (1, 0.5), "Bland": (0, None)}
+    assert run(1, 3) == {"Aland": (2, 0.5), "Bland": (0, None)}
+    assert spark.read.text(f"{tmp_path}/out/log").count() == spark.read.parquet(f"{tmp_path}/out/history").count() == 6

@@ -150,3 +150,43 @@ def test_stream_partitions_restores_the_setting(spark):
     with stream_partitions(spark, 3):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_history_resumes_after_a_stop_behind_the_log(spark, tiny, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _, pmap = sentiment.place_map(spark, tiny)
+    args = dict(place_map=pmap, lexicon=spark.read.parquet(f"{tiny}/lexicon.parquet"), history_dir=f"{base}/history",
+                log_dir=f"{base}/log", checkpoint_dir=f"{base}/ckpt")
+    write_deliveries(spark, tiny, f"{base}/landing", 4, range(0, 1))
+    write = DataFrameWriter.text
+
+    def write_and_stop(self, *a, **k):
+        write(self, *a, **k)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "text", write_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            sentiment_stream.update_history(spark, f"{base}/landing", **args)
+    before = sentiment_stream.read_history(spark, f"{base}/history").drop("written_at").collect()
+    sentiment_stream.update_history(spark, f"{base}/landing", **args)
+    after = sentiment_stream.read_history(spark, f"{base}/history").drop("written_at").collect()
+    assert before and sorted(before) == sorted(after)
+    assert sentiment_stream.read_log(spark, f"{base}/log").count() == len(after)
+
+
+def test_a_post_moves_when_its_place_becomes_known(spark):
+    import datetime as dt
+
+    # Posts and places made up for the test.
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    noon = dt.datetime(2021, 1, 2, 12, tzinfo=dt.timezone.utc)
+    for post_id, places in ((1, ["p1"]), (2, ["p1", "p2"])):
+        spark.createDataFrame([(post_id, noon, noon, "p2", "en", 1, None, "good")], posts_landing.POSTS_SCHEMA).write.mode(
+            "append").parquet(f"{base}/landing")
+        posts_landing.land_posts(spark, f"{base}/landing", spark.createDataFrame([(p,) for p in places], "place_id string"),
+                                 f"{base}/tables", f"{base}/ckpt")
+        landed = sorted((r.post_id, r.valid) for r in posts_landing.landed_posts(spark, f"{base}/tables").collect())
+        assert landed == ([(1, False)] if post_id == 1 else [(1, True), (2, True)])
