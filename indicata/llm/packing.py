@@ -13,55 +13,100 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.session import ship_python_code
 
-# The tokenizer drops white space and never merges across it.
-WORD = r"[^\t-\r ]+"
-KEPT_WORDS = 200_000
+# Words of plain characters: lower case and normal form need no library there,
+# and no special token fits, as each has a vertical bar.
+PLAIN_WORD = "[!-{}~À-ÖØ-öø-ÿ]+"
+# The tokenizer's split pattern, for plain words in lower case.
+PLAIN_PARTS = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+"
+WORD_END = "</w>"
+KEPT_WORDS = 500_000
 TEXTS_AT_ONCE = 64
 
 
+class WordEncoder:
+    """Ids of UTF-8 texts, each distinct word encoded once.
+
+    The tokenizer drops white space and never merges across it. It marks the
+    last id of each part of a word, so many parts are encoded in one call and
+    told apart afterwards. Words with rarer characters go through the whole
+    tokenizer one by one. Both tables are emptied when they have grown large.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        self.whole.no_truncation()
+        self.whole.no_padding()
+        self.parts_only = Tokenizer(self.whole.model)
+        self.parts_only.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.whole.get_vocab().items() if token.endswith(WORD_END)]] = True
+        if not self.ends.any():
+            raise ValueError("the tokenizer must mark the ends of words")
+        self.is_plain, self.split = re.compile(PLAIN_WORD).fullmatch, re.compile(PLAIN_PARTS).findall
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        split = [(text or b"").split() for text in texts]
+        self._learn([word for word in set().union(*split) if word not in self.words])
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for table in (self.words, self.parts):
+            if len(table) > KEPT_WORDS:
+                table.clear()
+        return ids
+
+    def _learn(self, new: list[bytes]) -> None:
+        plain, other = {}, {}
+        for word in new:
+            text = word.decode()
+            if self.is_plain(text):
+                plain[word] = self.split(text.lower())
+            else:
+                other[word] = text
+        parts = [part for part in set().union(*plain.values()) if part not in self.parts]
+        if parts:
+            ids = np.array(self.parts_only.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+            stops, data, start = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), ids.tobytes(), 0
+            for part, stop in zip(parts, stops, strict=True):
+                self.parts[part] = data[start:stop]
+                start = stop
+        for word, own in plain.items():
+            self.words[word] = b"".join(map(self.parts.__getitem__, own))
+        for word, tokens in zip(other, self.whole.encode_batch_fast(list(other.values()), add_special_tokens=False)):
+            self.words[word] = np.array(tokens.ids, "<u4").tobytes()
+
+
 def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     """A text's token ids and ``end_id``, as little-endian unsigned 32-bit numbers.
 
     Ids are those of the ``tokenizers`` library without added special tokens,
-    for a tokenizer that splits at white space and drops it. A null or empty
-    text has ``end_id`` alone.
+    for a lower-casing BPE tokenizer with word ends. A null or empty text has
+    ``end_id`` alone.
     """
     ship_python_code()
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
         # Tasks fill the cores already; the library's own threads would only compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        split, known, end = re.compile(WORD).findall, {}, np.uint32(end_id).tobytes()
-
-        def encoded(texts: list[str | None]) -> Iterator[bytes]:
-            words = [split(text or "") for text in texts]
-            new = [word for word in set().union(*words) if word not in known]
-            for word, tokens in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(tokens.ids, "<u4").tobytes()
-            for own in words:
-                yield b"".join(map(known.__getitem__, own)) + end
-            if len(known) > KEPT_WORDS:
-                known.clear()
-
+        encoder, end = WordEncoder(tokenizer_file), np.uint32(end_id).tobytes()
         for texts in batches:
             texts = texts.tolist()
-            yield pd.Series([ids for at in range(0, len(texts), TEXTS_AT_ONCE)
-                             for ids in encoded(texts[at:at + TEXTS_AT_ONCE])], dtype=object)
+            yield pd.Series([ids + end for at in range(0, len(texts), TEXTS_AT_ONCE)
+                             for ids in encoder.encode(texts[at:at + TEXTS_AT_ONCE])], dtype=object)
 
-    return encode(text)
+    return encode((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
 
 def binary_pieces(tokens: Column, longest: int) -> Column:
