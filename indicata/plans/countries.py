@@ -443,6 +443,18 @@ def run_country_etl(spark: SparkSession, tables_dir: str, output_path: str,
     return export_csv(table, output_path, with_index)
 
 
+def run_country_csv_etl(spark: SparkSession, paths: dict[str, str], output_path: str) -> DataFrame:
+    """The same job from the five source CSV files (``paths`` by table name).
+
+    The result equals that of ``run_country_etl`` on the same rows as tables.
+    """
+    from indicata.sources.csv import read_country_csvs
+
+    t = read_country_csvs(spark, paths)
+    merged = integrate_sources(t["survey_2015"], t["health"], t["profile"], t["survey_2019"])
+    return export_csv(add_development_features(clean_indicators(merged, t["gdp_wide"])), output_path)
+
+
 def country_indicator_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The end-to-end job, writing to a fresh folder under the shared checkpoint folder."""
     from indicata.session import scratch_path

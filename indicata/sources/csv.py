@@ -2,8 +2,8 @@
 
 Readers always declare their schema: no type inference, so a stray ``N/A``
 cannot turn a numeric column into text, and a file of any size is read in
-one pass. Quoted fields may hold commas, doubled quotes and line breaks;
-empty fields are null. Leading and trailing spaces are kept in values and
+one pass. Quoted fields may hold commas and doubled quotes, and line breaks
+where a reader allows them; empty fields are null. Leading and trailing spaces are kept in values and
 in header names.
 """
 
@@ -64,6 +64,37 @@ HEALTH_SOURCE_COLUMNS = [
     ("Schooling", "schooling", "double"),
 ]
 
+# The two happiness surveys' source headers, and our names and types.
+SURVEY_2015_SOURCE_COLUMNS = [
+    ("Country", "country", "string"), ("Region", "region", "string"),
+    ("Happiness Rank", "happiness_rank", "int"), ("Happiness Score", "happiness_score", "double"),
+    ("Standard Error", "standard_error", "double"),
+    ("Economy (GDP per Capita)", "economy_gdp_per_capita", "double"), ("Family", "family", "double"),
+    ("Health (Life Expectancy)", "health_life_expectancy", "double"), ("Freedom", "freedom", "double"),
+    ("Trust (Government Corruption)", "trust_government_corruption", "double"),
+    ("Generosity", "generosity", "double"), ("Dystopia Residual", "dystopia_residual", "double"),
+]
+SURVEY_2019_SOURCE_COLUMNS = [
+    ("Country or region", "country_or_region", "string"), ("Overall rank", "overall_rank", "int"),
+    ("Score", "score", "double"), ("GDP per capita", "gdp_per_capita", "double"),
+    ("Social support", "social_support", "double"),
+    ("Healthy life expectancy", "healthy_life_expectancy", "double"),
+    ("Freedom to make life choices", "freedom_to_make_life_choices", "double"),
+    ("Generosity", "generosity", "double"), ("Perceptions of corruption", "perceptions_of_corruption", "double"),
+]
+
+# The GDP file has one column a year; the country job uses that of its own year.
+GDP_SOURCE_COLUMNS = [("Country Name", "country_name", "string"), ("2015", "y2015", "double")]
+
+PROFILE_SOURCE_COLUMNS = [(header, *field.split()) for header, field in
+                          zip(PROFILE_SOURCE_HEADERS, PROFILE_SCHEMA.split(", "), strict=True) if header]
+
+# The country job's sources by table name. Only profile fields hold line breaks.
+COUNTRY_SOURCES = {
+    "survey_2015": SURVEY_2015_SOURCE_COLUMNS, "survey_2019": SURVEY_2019_SOURCE_COLUMNS,
+    "health": HEALTH_SOURCE_COLUMNS, "profile": PROFILE_SOURCE_COLUMNS, "gdp_wide": GDP_SOURCE_COLUMNS,
+}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headed CSV with a declared schema, matched by position."""
@@ -80,14 +111,15 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_by_header(spark: SparkSession, path: str,
-                       columns: list[tuple[str, str, str]]) -> DataFrame:
+                       columns: list[tuple[str, str, str]], line_breaks: bool = False) -> DataFrame:
     """Read a headed CSV as text and pick columns by exact header name.
 
     ``columns`` holds (source header, our name, type). Every field is read as
     text (no inference) and converted to its declared type; a field that is
-    not a number of that type becomes null.
+    not a number of that type becomes null. Set ``line_breaks`` if quoted
+    fields may hold them: each file is then read by a single task.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
     present = set(raw.columns)
     missing = [src for src, _, _ in columns if src not in present]
     if missing:
@@ -100,6 +132,12 @@ def read_health_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_header(spark, path, HEALTH_SOURCE_COLUMNS)
 
 
+def read_country_csvs(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The country job's five sources from their CSV files, by table name."""
+    return {name: read_csv_by_header(spark, paths[name], columns, line_breaks=name == "profile")
+            for name, columns in COUNTRY_SOURCES.items()}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headed UTF-8 CSV folder, replacing an earlier output there.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from indicata.operators import relational
 from indicata.plans import countries
 from indicata.sources import csv as csv_io
+from tests.compare import assert_matches
 
 
 def test_global_position_matches_row_number(spark):
@@ -96,6 +97,21 @@ def test_health_csv_by_header_name(spark):
         csv_io.read_health_csv(spark, path)
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_country_job_from_csv_equals_the_one_from_tables(spark, tables):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = {name: f"{folder}/{name}" for name in csv_io.COUNTRY_SOURCES}
+    for name, columns in csv_io.COUNTRY_SOURCES.items():
+        spark.read.parquet(f"{source}/{name}.parquet").select(
+            *[F.col(ours).alias(header) for header, ours, _ in columns]).write.options(
+            **csv_io.WRITE_OPTIONS).csv(paths[name])
+    from_csv = countries.run_country_csv_etl(spark, paths, f"{folder}/from-csv")
+    from_tables = countries.run_country_etl(spark, source, f"{folder}/from-tables")
+    assert from_csv.dtypes == from_tables.dtypes
+    assert_matches(from_csv, from_tables.toPandas())
+
+
 def test_empty_and_missing_sources(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     empty = f"{folder}/empty.csv"
