@@ -4,11 +4,15 @@ A document is the set of its distinct word shingles. Equal sets form a class,
 and only one member of each class goes on. Signatures are sorted in several
 orders (trees); documents with a common prefix in one of them form a region.
 Where a region is crowded, its prefix grows until few enough documents share
-it. Signature estimates join neighbours in a region to candidate groups, and
-within these the links are confirmed on the full sets.
+it. A document that nothing follows to a longer prefix meets representatives of
+the crowded region instead, in blocks of bounded size, so it stays connected to
+a large group of near copies. Signature estimates join neighbours in a region to
+candidate groups, and within these the links are confirmed on the full sets.
 
 With the default 24 trees of 4 values, a pair of similarity 0.8 shares no region
-with probability 3e-6.
+with probability 3e-6. Where regions are crowded, this holds for the prefixes of
+4 values only: two documents that are alike there, but like few others, can part
+at a longer prefix in every tree.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ TREES, DEPTH = 24, 4
 VALUES = TREES * DEPTH
 REGION_ROWS = 2000
 BUNDLE_ROWS = 10_000
+REPRESENTATIVES = 32
 # Five standard deviations below the wanted similarity.
 ESTIMATE_MARGIN = 0.2
 
@@ -82,23 +87,42 @@ def signatures(docs: DataFrame, words: int, key: str, text: str) -> DataFrame:
 
 
 def regions(signed: DataFrame, most: int = REGION_ROWS) -> Iterator[DataFrame]:
-    """(region, id, signature) rows of regions with 2 to ``most`` documents, deeper where they are crowded."""
+    """(region, id, signature) rows of regions with 2 to ``most`` documents, deeper where they are crowded.
+
+    The last rows are blocks of documents that ended up alone below a crowded
+    region, each block with the same representatives of that region.
+    """
     value = lambda tree, i: F.element_at("signature", F.pmod(tree * DEPTH + i, F.lit(VALUES)).cast("int") + 1)
-    tree = F.col("tree")
+    block = lambda region, number: F.xxhash64(F.lit("block"), region, number)
+    blocks = lambda rows: F.ceil(F.col(rows) / most)
+    tree, met = F.col("tree"), None
     placed = (signed.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-              .withColumn("region", F.xxhash64("tree", *[value(tree, i) for i in range(DEPTH)])).select("region", "tree", "id"))
+              .select(F.xxhash64("tree", *[value(tree, i) for i in range(DEPTH)]).alias("region"), "tree", "id",
+                      F.lit(0).cast("long").alias("above"), F.lit(0).cast("long").alias("rows_above")))
     for depth in range(DEPTH, VALUES + 1):
-        sizes = placed.groupBy("region").agg(F.count("*").alias("rows")).where("rows > 1")
+        sizes = placed.groupBy("region").agg(F.count("*").alias("rows")).where(F.lit(depth > DEPTH) | (F.col("rows") > 1))
         shared = placed.join(sizes, "region").join(signed.select("id", "signature"), "id").checkpoint()
-        yield shared.where(F.col("rows") <= most).select("region", "id", "signature")
+        yield shared.where(F.col("rows").between(2, most)).select("region", "id", "signature")
         crowded = shared.where(F.col("rows") > most)
-        if depth == VALUES or crowded.isEmpty():
+        last = depth == VALUES or crowded.isEmpty()
+        alone = F.when(F.col("rows") == 1, F.array(block(F.col("above"), F.pmod(F.xxhash64("id"), blocks("rows_above")))))
+        chosen = (F.col("rows") > most) & (F.pmod(F.xxhash64("region", "id"), F.col("rows")) < REPRESENTATIVES)
+        if not last:
+            alone = alone.when(chosen, F.transform(F.sequence(F.lit(0).cast("long"), blocks("rows") - 1),
+                                                   lambda number: block(F.col("region"), number)))
+        if depth > DEPTH or not last:
+            meeting = shared.select(F.explode(alone).alias("region"), "id", "signature")
+            met = meeting if met is None else met.union(meeting)
+        if last:
             # Signatures that are equal throughout have no order among them: each region links to its first.
             first = crowded.groupBy("region").agg(F.min("id").alias("first"))
             yield crowded.join(first, "region").select(
                 F.xxhash64("region", "id").alias("region"), F.explode(F.array("id", "first")).alias("id"), "signature")
+            if met is not None:
+                yield met
             return
-        placed = crowded.select(F.xxhash64("region", value(tree, depth)).alias("region"), "tree", "id")
+        placed = crowded.select(F.xxhash64("region", value(tree, depth)).alias("region"), "tree", "id",
+                                F.col("region").alias("above"), F.col("rows").alias("rows_above"))
 
 
 def region_links(region: DataFrame, least: float) -> DataFrame:

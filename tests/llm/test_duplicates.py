@@ -5,10 +5,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from indicata.llm.components import smallest_reachable
 from indicata.llm.embedding_duplicates import embedding_duplicates
-from indicata.llm.near_duplicates import near_duplicates
+from indicata.llm.near_duplicates import near_duplicates, regions, signatures
 from indicata.llm.repeated_passages import remove_repeats
 
 
@@ -61,6 +63,17 @@ def test_near_duplicates(copies):
         i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_crowded_regions_lose_no_document(spark):
+    """Every copy has an edit of its own, and all pairs share over 80% of their shingles."""
+    words = [f"w{i}" for i in range(80)]
+    texts = [" ".join([*words[:i % 80], f"edit{i}", *words[i % 80 + 1:]]) for i in range(3000)]
+    signed = signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, "doc_id", "text").checkpoint()
+    links = [(r.first, r.id) for region in regions(signed, most=60)
+             for r in region.withColumn("first", F.min("id").over(Window.partitionBy("region"))).select("first", "id").collect()]
+    assert {i for link in links for i in link} == set(range(3000))
+    assert set(groups(links, range(3000)).values()) == {0}
+
+
 def test_repeated_passages(copies):
     texts, docs = copies
     got, seen = {r.doc_id: r for r in remove_repeats(docs, 100).collect()}, set()
