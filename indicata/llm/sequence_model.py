@@ -151,12 +151,11 @@ def count_words(texts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def train(texts: DataFrame, draw: Column, tokens_of: np.ndarray, rounds: int = 7) -> Model:
-    """Baum-Welch over all texts, each of which counts in one round.
+    """Baum-Welch, with the expected counts of all texts in the last round.
 
-    ``draw`` is a uniform whole number below 2^20 for each text. The rounds take
-    growing shares of the texts, and the last takes half of them, so early
-    estimates are cheap and the final ones rest on most of the corpus. Texts
-    are read in stretches of a few hundred tokens here.
+    ``draw`` is a uniform whole number below 2^20 for each text. The rounds
+    before the last take growing shares of the texts, which makes good starting
+    values cheap. Texts are read in stretches of a few hundred tokens here.
     """
     random = np.random.default_rng(3)
     share = (tokens_of + 1.0) / (tokens_of + 1.0).sum()
@@ -164,7 +163,7 @@ def train(texts: DataFrame, draw: Column, tokens_of: np.ndarray, rounds: int = 7
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), emit / emit.sum(0))
     session = texts.sparkSession
     edges = [0, *[(1 << 20) >> i for i in reversed(range(rounds))]]
-    for low, high in zip(edges, edges[1:]):
+    for low, high in [*zip(edges, edges[1:-1]), (0, 1 << 20)]:
         shared = session.sparkContext.broadcast((model.start, model.move, model.emit))
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

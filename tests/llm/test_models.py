@@ -35,6 +35,15 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [r.lang_pred for r in rows[:3]] == ["und"] * 3 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_last_training_round_counts_all_texts(spark):
+    """One word stands only in texts that the starting values are drawn from."""
+    texts = spark.createDataFrame([(i << 10, "early" if i < 512 else "later") for i in range(1024)], "draw long, text string")
+    tokens_of, _, frequent, times = sequence_model.count_words(texts.select("text"), 4)
+    model = sequence_model.train(texts, F.col("draw"), tokens_of)
+    assert sorted(times) == [512, 512]
+    assert all(model.emit[kind].max() > 0.2 for kind in np.flatnonzero(tokens_of))
+
+
 def test_url_rules_and_missing_addresses(spark):
     rules = {"com/": "allow", "example.com/en/": "block"}
     urls = ["http://A.example.com/en/1?x=1", "http://example.com/fr", "http://badexample.com/en/", "http://x.org/en/#a?b", "http://x.com", "nothing", None]
