@@ -3,7 +3,7 @@
 Training keeps, for each language, the byte n-grams that are typical of it. The
 filter is an array of bit masks with one bit a language (a Bloom filter for
 each language, stored side by side), so the AND of an n-gram's positions is the
-set of languages that have it. A text's language is the one with the largest
+set of languages that have it. Further arrays hold the languages after the 64th. A text's language is the one with the largest
 share of its n-grams, corrected for the share that the filter lets through by
 chance.
 """
@@ -24,28 +24,33 @@ from indicata.session import ship_python_code
 
 GRAM_BYTES = 5
 HASHES = 2
+WORD_BITS = 64
 UNDETERMINED = "und"
 
 
 @dataclass
 class LanguageFilter:
-    """Bit masks by position, and the language of each bit."""
+    """Bit masks by position, one row for every 64 languages, and the language of each bit."""
 
     languages: list[str]
     masks: np.ndarray
 
     def positions(self, grams: np.ndarray) -> list[np.ndarray]:
-        size = np.uint64(len(self.masks))
+        size = np.uint64(self.masks.shape[1])
         return [((grams >> np.uint64(28 * i)) & np.uint64(0xFFFFFFF)) % size for i in range(HASHES)]
 
     def add(self, grams: np.ndarray, language: int) -> None:
         for at in self.positions(grams):
-            self.masks[at] |= self.masks.dtype.type(1 << language)
+            self.masks[language // WORD_BITS, at] |= self.masks.dtype.type(1 << language % WORD_BITS)
+
+    def bits(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """For each language, 0 or 1 at every place of ``words`` (rows as in the masks)."""
+        for language in range(len(self.languages)):
+            yield (words[language // WORD_BITS] >> words.dtype.type(language % WORD_BITS)) & words.dtype.type(1)
 
     def chance(self) -> np.ndarray:
         """Per language, the share of foreign n-grams that pass."""
-        return np.array([((self.masks >> self.masks.dtype.type(bit)) & self.masks.dtype.type(1)).mean() ** HASHES
-                         for bit in range(len(self.languages))])
+        return np.array([own.mean() ** HASHES for own in self.bits(self.masks)])
 
     def shares(self, data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher) -> np.ndarray:
         """For each text and language, the corrected share of the text's n-grams that the language has."""
@@ -53,11 +58,10 @@ class LanguageFilter:
         first, last = (np.minimum(x, len(grams)) for x in (offsets[:-1], np.maximum(offsets[1:] - GRAM_BYTES + 1, offsets[:-1])))
         found = None
         for at in self.positions(grams):
-            found = self.masks[at] if found is None else found & self.masks[at]
+            found = self.masks[:, at] if found is None else found & self.masks[:, at]
         bounds = np.stack([first, last], 1).ravel()
         total = np.maximum(last - first, 1)
-        share = np.stack([segment_sums((found >> self.masks.dtype.type(bit)) & self.masks.dtype.type(1), bounds)[::2] / total
-                          for bit in range(len(self.languages))], 1)
+        share = np.stack([segment_sums(own, bounds)[::2] / total for own in self.bits(found)], 1)
         chance = self.chance()
         return np.clip((share - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
 
@@ -90,22 +94,19 @@ def train(docs: DataFrame, per_language: int = 400, least_times: int = 3, typica
 
     An n-gram belongs to a language if the sample has it ``least_times`` and at
     ``typical`` times the rate of the language where it is most frequent. Rows
-    without a language or text are ignored. At most 64 languages fit; without
-    any, every text is undetermined.
+    without a language or text are ignored. Without any language, every text is
+    undetermined.
     """
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    sizes = {name: n for name, n in labelled.groupBy(language).count().limit(65).collect()}
-    if len(sizes) > 64:
-        raise ValueError("the filter holds at most 64 languages")
+    sizes = {name: n for name, n in labelled.groupBy(language).count().collect()}
     languages = sorted(sizes)
-    width = next(kind for kind in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= kind().itemsize * 8)
-    model = LanguageFilter(languages, np.zeros(positions, width))
+    width = next((kind for kind in (np.uint8, np.uint16, np.uint32) if len(languages) <= kind().itemsize * 8), np.uint64)
+    model = LanguageFilter(languages, np.zeros((max(1, -(-len(languages) // WORD_BITS)), positions), width))
     if not languages:
         return model
     draw = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000))
-    share = F.lit(0)
-    for name, n in sizes.items():
-        share = F.when(F.col(language) == name, min(1_000_000, per_language * 1_000_000 // n + 1)).otherwise(share)
+    share = F.create_map(*[F.lit(x) for name, n in sizes.items()
+                           for x in (name, min(1_000_000, per_language * 1_000_000 // n + 1))])[F.col(language)]
     counts = gram_counts(labelled.where(draw < share), language, text).where(F.col("times") >= least_times).toPandas()
     counts["rate"] = counts["times"] / counts.groupby("language")["times"].transform("sum")
     counts = counts[counts["rate"] >= typical * counts.groupby("gram")["rate"].transform("max")]

@@ -35,6 +35,14 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [r.lang_pred for r in rows[:3]] == ["und"] * 3 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    """Invented languages, each with words of its own."""
+    rows = [(10 * i + j, f"l{i:03}", " ".join([f"{i:03}word", f"ab{i:03}cd"] * 3)) for i in range(130) for j in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language_id.identify(docs, language_id.train(docs))
+    assert found.where("lang = lang_pred").count() == len(rows)
+
+
 def test_last_training_round_counts_all_texts(spark):
     """One word stands only in texts that the starting values are drawn from."""
     texts = spark.createDataFrame([(i << 10, "early" if i < 512 else "later") for i in range(1024)], "draw long, text string")
