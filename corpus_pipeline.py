@@ -19,8 +19,14 @@ LEAST_LANGUAGE_SCORE = 0.1
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a letter and those that resemble no language of the corpus."""
-    found = docs.withColumn("_language", language_id.predict("text", language_id.train(docs)))
+    """Drop documents without a letter and those that resemble no language of the corpus.
+
+    Where no document names its language, there is none to resemble.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", language_id.predict("text", model))
     return found.where((F.col("_language.lang") != language_id.UNDETERMINED)
                        & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)).drop("_language")
 

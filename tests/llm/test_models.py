@@ -2,6 +2,7 @@
 
 import itertools
 
+import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,6 +44,12 @@ def test_more_languages_than_bits_of_a_word(spark):
     assert found.where("lang = lang_pred").count() == len(rows)
 
 
+def test_documents_without_any_language_stay(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "12 !?", None), (3, None, None), (4, "\u4e2d\u6587", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_last_training_round_counts_all_texts(spark):
     """One word stands only in texts that the starting values are drawn from."""
     texts = spark.createDataFrame([(i << 10, "early" if i < 512 else "later") for i in range(1024)], "draw long, text string")
