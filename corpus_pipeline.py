@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.llm import jobs, language_id, near_duplicates, packing, repeated_passages
+from indicata.llm.row_keys import ROW, numbered
 from indicata.session import scratch_path
 from indicata.sources.tables import read_table
 
@@ -33,15 +34,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs, words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows, _ = numbered(docs, "doc_id")
+    kept = near_duplicates.near_duplicates(rows, words=5, percent=80, key=ROW).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stood earlier; every document stays."""
-    cut = repeated_passages.remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", repeated_passages.as_text("kept").alias("_kept"))
-    return docs.join(cut, "doc_id", "left").select(
+    rows, _ = numbered(docs, "doc_id")
+    cut = repeated_passages.remove_repeats(rows, key=ROW).where("n_removed > 0").select(
+        ROW, repeated_passages.as_text("kept").alias("_kept"))
+    return rows.join(cut, ROW, "left").select(
         *[{"text": F.coalesce("_kept", "text").alias("text"),
            "n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept"))
            .cast(docs.schema["n_chars"].dataType).alias("n_chars")}.get(name, F.col(name)) for name in docs.columns])

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from indicata.llm.buffers import SpanHasher, mix, text_blocks, word_spans
 from indicata.llm.components import linked_roots, smallest_reachable
+from indicata.llm.row_keys import ROW, numbered, with_keys
 from indicata.session import ensure_checkpoint_dir, ship_python_code
 
 TREES, DEPTH = 24, 4
@@ -196,10 +197,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     Words are runs without white space, A-Z in lower case. A text with fewer
     words than a shingle has its whole word sequence as its one shingle; texts
     without words, null ones included, have none and link with nothing. Keys
-    must be unique integers.
+    are integers. Of rows with the same key, or without one, each counts as a
+    document; those without a key come last, and only one of a group is kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs, words, key, text).checkpoint()
+    docs, unique = numbered(docs, key)
+    signed = signatures(docs, words, ROW, text).checkpoint()
     some = signed.where("n_shingles > 0")
     classes = some.groupBy("n_shingles", "print1", "print2").agg(F.min("id").alias("first")).checkpoint()
     single = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
@@ -214,9 +217,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     # Small groups are compared as a whole, crowded ones region by region.
     cells = sized.where(F.col("rows") <= REGION_ROWS).select(F.xxhash64(F.lit("group"), "component_id").alias("cell"), "id").union(
         places.join(sized.where(F.col("rows") > REGION_ROWS).select("id"), "id", "left_semi").select(F.col("region").alias("cell"), "id"))
-    components = smallest_reachable(confirmed_links(cells, docs, words, percent, key, text))
+    components = smallest_reachable(confirmed_links(cells, docs, words, percent, ROW, text))
     roots = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         "n_shingles", "print1", "print2", F.coalesce("component_id", "first").alias("component_id"))
-    return (signed.drop("signature").join(roots, ["n_shingles", "print1", "print2"], "left")
-            .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+    found = (signed.drop("signature").join(roots, ["n_shingles", "print1", "print2"], "left")
+             .select(F.col("id").alias(ROW), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+             .withColumn("kept", F.col(ROW) == F.col("component_id")))
+    return with_keys(found, docs, key, unique, "component_id")

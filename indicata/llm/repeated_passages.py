@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.llm.buffers import SpanHasher, text_blocks
+from indicata.llm.row_keys import ROW, numbered, with_keys
 from indicata.llm.sequence_model import packed, unpacked
 from indicata.session import ensure_checkpoint_dir, ship_python_code
 
@@ -66,14 +67,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     document; strings are judged on the input and never cross documents. One
     row per document: key, n_bytes, n_removed, n_spans (removed runs) and kept
     (the other bytes, which may split a character at a cut). Null texts are
-    empty. ``length`` is at least 32 bytes. Keys must be unique integers.
+    empty. ``length`` is at least 32 bytes. Keys are integers. Of rows with the
+    same key, or without one, each counts as a document, and those without a
+    key come last.
     """
     if length < PREFIX:
         raise ValueError(f"repeated passages have at least {PREFIX} bytes")
     ensure_checkpoint_dir(docs.sparkSession)
     ship_python_code()
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id IS NOT NULL")
+    docs, unique = numbered(docs, key)
+    texts = docs.select(F.col(ROW).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     # Whole copies of a text go as one stretch, all but the first.
     named = texts.select("id", F.octet_length("text").cast("long").alias("size"), F.xxhash64("text").alias("name1"),
@@ -157,8 +161,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                     [rows.column(0), pa.array(np.diff(offsets)), pa.array(counts[:, 0]), pa.array(counts[:, 1]), pa.array(kept, pa.binary())],
                     ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(cuts, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumnRenamed("id", key))
+    found = texts.join(cuts, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_keys(found.withColumnRenamed("id", ROW), docs, key, unique)
 
 
 def as_text(kept: Column | str) -> Column:

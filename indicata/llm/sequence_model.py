@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.llm.buffers import SpanHasher, segment_sums, text_blocks, word_spans
+from indicata.llm.row_keys import ROW, numbered, with_keys
 from indicata.session import ship_python_code
 
 CLASSES, END = 4096, 0
@@ -198,13 +199,14 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     Words are runs without white space, A-Z in lower case. ``base_score`` is
     the log10 probability under word frequencies with one added to each count
     and one more word for all unknown ones. ``score`` is that of this model,
-    where each class has one unknown word. Null texts are empty. Keys must be
-    unique integers.
+    where each class has one unknown word. Null texts are empty. Keys are
+    integers; rows with the same key, or without one, are scored each on its own.
     """
     ship_python_code()
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
+    docs, unique = numbered(docs, key)
+    rows = docs.select(F.col(ROW).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
     training = rows.where(~F.col("held_out"))
     tokens_of, distinct, frequent, times = count_words(training.select("text"), buckets)
     tokens_of[END] = training.count()
@@ -270,11 +272,12 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "words", "structure")])
     end = float(np.log10(tokens_of[END] + 1.0))
     unit = float(np.log10(total + distinct.sum() + 1.0))
-    return sums.join(rows.select("id", "held_out"), "id").select(
-        F.col("id").alias(key), "held_out", "n_tokens", (F.col("n_known") + int(tokens_of[END] > 0)).alias("n_known"),
+    found = sums.join(rows.select("id", "held_out"), "id").select(
+        F.col("id").alias(ROW), "held_out", "n_tokens", (F.col("n_known") + int(tokens_of[END] > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("words") + end - F.col("n_tokens") * unit).alias("base_score"),
         (F.col("words") + F.col("structure")).alias("score"))
+    return with_keys(found, docs, key, unique)
 
 
 def look_up(word: np.ndarray, names: np.ndarray, values: np.ndarray) -> np.ndarray:
