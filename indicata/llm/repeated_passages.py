@@ -1,11 +1,10 @@
-"""Removal of long passages that repeat anywhere in a corpus, by prefix doubling.
+"""Removal of long passages that repeat anywhere in a corpus, by fingerprints.
 
 Two places hold the same passage if the suffixes of the corpus that start there
-share a prefix of its length. Prefix doubling ranks suffixes by a short prefix,
-then by pairs of ranks, at growing lengths, and keeps only places that still
-have a rival. Three things make that affordable for every byte of a corpus:
+share a prefix of its length. Prefixes are compared by hash, first short ones and
+then longer ones, and only places that still have a rival go on. Three things make that affordable for every byte of a corpus:
 
-* Ranks only have to tell equal from different, so a hash names a prefix.
+* Prefixes only have to be told apart, not sorted, so a hash names a prefix.
 * The first round ranks one place in about 35 bytes: the smallest 32-byte prefix
   in each window of the wanted length. Equal windows choose the same place, so
   a window whose place has no rival is unique.
