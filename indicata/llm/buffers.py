@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
-WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# Operators hold about ten 8-byte numbers for each byte of a block, and each core works on one block.
+BLOCK_BYTES = 1 << 20
+VISIBLE = np.ones(256, bool)
+VISIBLE[list(b" \t\n\x0b\x0c\r")] = False
 BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(BASE, -1, 1 << 64)
 
@@ -86,16 +88,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of bytes without white space: starts, ends, and the first word of each text.
+def word_spans(data: np.ndarray, offsets: np.ndarray, member: np.ndarray = VISIBLE) \
+        -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of bytes that belong to words (others than white space): starts, ends, and the first word of each text.
 
     The last array has one more entry than there are texts, so text i has the
     words ``first[i]:first[i + 1]``.
     """
-    space = np.zeros(256, bool)
-    space[list(WHITE_SPACE)] = True
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~space[data]
+    inside[1:-1] = member[data]
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.llm import (embedding_duplicates, language_id, near_duplicates, packing, piece_codec, repeated_passages,
-                          sequence_model, token_counts, top_k, url_filter)
+from indicata.llm import (embedding_duplicates, embedding_whitening, language_id, near_duplicates, packing, piece_codec,
+                          repeated_passages, sequence_model, source_divergence, token_counts, top_k, url_filter)
 from indicata.sources.tables import read_table
 
 URL_RULES = {"com/": url_filter.ALLOW, "example.com/en/": url_filter.BLOCK, "www.example.com/en/": url_filter.ALLOW,
@@ -93,3 +93,13 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_word_use(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words are from those of the other sources, and which words set it apart."""
+    return source_divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector along the eight directions in which the vectors vary most."""
+    return embedding_whitening.whiten(read_table(spark, tables, "embeddings"))
