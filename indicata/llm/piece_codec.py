@@ -18,15 +18,15 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.buffers import text_blocks
 from indicata.session import ship_python_code
 
 SPACE = "▁"
 KEPT_WORDS = 200_000
-BLOCK_CHARACTERS = 1 << 20
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -146,63 +146,48 @@ class PieceTable:
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def encode(text: Column | str, model_file: str) -> Column:
-    """Token ids of a text as the sentencepiece library gives them, without begin or end ids.
+class PieceCodec:
+    """Encodes and decodes texts, each distinct word once until KEPT_WORDS are known."""
 
-    ``model_file`` is a BPE model with byte fallback, readable on every
-    executor. Null and empty texts have no ids.
-    """
-    ship_python_code()
-
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, known = PieceTable(model_file), {}
-        split = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
-
-        def encoded(texts: list[str]) -> Iterator[np.ndarray]:
-            words = [split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-            new = [word for word in set().union(*words) if word not in known]
-            if new:
-                known.update(zip(new, table.encode_words(new)))
-            for own in words:
-                yield np.frombuffer(b"".join(map(known.__getitem__, own)), "<i4")
-            if len(known) > KEPT_WORDS:
-                known.clear()
-
-        for texts in batches:
-            out, block, size = [], [], 0
-            for text in texts:
-                block.append(text or "")
-                size += len(block[-1])
-                if size > BLOCK_CHARACTERS:
-                    out.extend(encoded(block))
-                    block, size = [], 0
-            out.extend(encoded(block))
-            yield pd.Series(out, dtype=object)
-
-    return ids(text)
-
-
-def decode(ids: Column | str, model_file: str) -> Column:
-    """The text of token ids: pieces joined, byte pieces read as UTF-8, the added first space dropped.
-
-    Byte sequences that are not UTF-8 become replacement characters. Null
-    ids give null.
-    """
-    ship_python_code()
+    def __init__(self, model_file: str):
+        self.table, self.known = PieceTable(model_file), {}
+        self.split = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = PieceTable(model_file).texts.__getitem__
-        for rows in batches:
-            yield pd.Series([None if row is None else
-                             b"".join(map(piece, row.tolist())).removeprefix(b" ").decode("utf-8", "replace")
-                             for row in rows], dtype=object)
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        words = [self.split(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = [word for word in set().union(*words) if word not in self.known]
+        if new:
+            self.known.update(zip(new, self.table.encode_words(new)))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<i4") for own in words]
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        return ids
 
-    return texts(ids)
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.table.texts.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
 def round_trip(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode each text and decode it again: key, ids, decoded."""
-    encoded = docs.select(F.col(key), encode(text, model_file).alias("ids"))
-    return encoded.select(key, "ids", decode("ids", model_file).alias("decoded"))
+    """Encode each text and decode it again: key, ids, decoded.
+
+    Ids are those of the sentencepiece library without begin or end ids, for a
+    BPE model with byte fallback whose file every executor can read. Decoding
+    joins the pieces, reads byte pieces as UTF-8 (with replacement characters
+    where they are none) and drops the added first space. Null and empty texts
+    have no ids and decode to an empty text. Repeated rows are coded each on its own.
+    """
+    ship_python_code()
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model_file)
+        for batch in batches:
+            for rows, _, _ in text_blocks(batch):
+                ids = codec.encode(rows.column(1).to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                     pa.array(map(codec.decode, ids), pa.string())], ["key", "ids", "decoded"])
+
+    rows = docs.select(F.col(key).alias("key"), F.col(text))
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(code, f"key {kind}, ids array<int>, decoded string").withColumnRenamed("key", key)
