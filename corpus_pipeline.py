@@ -51,8 +51,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut the documents into training sequences of up to 4096 tokens."""
-    return jobs.digests(packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json", None), 2))
+    """Cut the documents into training sequences of up to 4096 tokens, with their ids."""
+    return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json", None), 2)
 
 
 STAGES = [
