@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from indicata.plans import countries, health, questions, sentiment
+from indicata.plans import countries, health, indicators, questions, sentiment
 
-MODULES = (countries, health, questions, sentiment)
+MODULES = (countries, health, indicators, questions, sentiment)
 
 
 def jobs() -> dict:

@@ -8,16 +8,9 @@ before that intensifier, is a ``negator``, it is multiplied by the negator's
 weight. Polarity is the mean of the contributions clamped to [-1, 1], 0 with
 no term.
 
-Two equivalent plans score text:
-
-* ``polarity_by_join`` (default): tokens are exploded and joined to the
-  lexicon, and only the matched tokens are collected back per post. Explode
-  and join run in generated code, and the lexicon size is not limited.
-* ``polarity_by_map``: the lexicon, after a size check, becomes two literal
-  maps and each row is scored with higher-order array functions, with no
-  shuffle at all. Lambda functions run interpreted and map lookups scan the
-  keys, so it is several times slower per token; it suits small inputs and
-  row-local contexts.
+Tokens are exploded and joined to the lexicon, and only the matched tokens are
+collected back per post (``polarity_by_join``). Explode and join run in
+generated code, and the lexicon may have any size.
 
 Daily score of a country: among its English posts of a UTC day (copies of a
 post count once), the ``n`` newest by creation time (ties by larger id);
@@ -32,8 +25,6 @@ from pyspark.sql import functions as F
 
 from indicata.functions.text import tokens, utc_day, utc_day_start_micros
 
-# Lexicons up to this many entries are inlined into the plan as literal maps.
-MAX_INLINE_LEXICON = 200_000
 POSTS_PER_DAY = 5
 ENGLISH = "en"
 
@@ -42,25 +33,6 @@ ENGLISH = "en"
 # Scoring
 # --------------------------------------------------------------------------
 
-def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column]:
-    """(word -> kind, word -> weight) literal maps of a lexicon of checked size."""
-    size = lexicon.count()
-    if size > MAX_INLINE_LEXICON:
-        raise ValueError(f"lexicon of {size} entries is too large to inline; "
-                         "use polarity_by_join")
-    rows = lexicon.select("word", "kind", "weight").collect()
-    words = [r["word"] for r in rows]
-    if not rows:
-        empty = F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>"))
-        return empty, F.map_from_arrays(F.array().cast("array<string>"),
-                                        F.array().cast("array<double>"))
-    kinds = F.map_from_arrays(F.array(*[F.lit(w) for w in words]),
-                              F.array(*[F.lit(r["kind"]) for r in rows]))
-    weights = F.map_from_arrays(F.array(*[F.lit(w) for w in words]),
-                                F.array(*[F.lit(float(r["weight"])) for r in rows]))
-    return kinds, weights
-
-
 def _polarity_from_values(values: Column) -> tuple[Column, Column]:
     n = F.size(values)
     total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
@@ -70,59 +42,24 @@ def _polarity_from_values(values: Column) -> tuple[Column, Column]:
     return polarity, n.cast("int")
 
 
-def term_values(text: Column, kinds: Column, weights: Column) -> Column:
-    """Array of the contributions of the text's terms, in text order."""
-    toks = tokens(text)
-
-    def kind(t):
-        return F.try_element_at(kinds, t)
-
-    def weight(t):
-        return F.try_element_at(weights, t)
-
-    def value(t, i):
-        p1 = F.get(toks, i - 1)
-        p2 = F.get(toks, i - 2)
-        k1, k2 = kind(p1), kind(p2)
-        mult = (F.when(k1 == "intensifier",
-                       weight(p1) * F.when(k2 == "negator", weight(p2)).otherwise(F.lit(1.0)))
-                .when(k1 == "negator", weight(p1))
-                .otherwise(F.lit(1.0)))
-        return F.when(kind(t) == "term", weight(t) * mult)
-
-    return F.filter(F.transform(toks, value), lambda v: v.isNotNull())
-
-
-def polarity_columns(text: Column, kinds: Column, weights: Column) -> tuple[Column, Column]:
-    """(polarity, n_terms) of a text column, from literal lexicon maps."""
-    return _polarity_from_values(term_values(text, kinds, weights))
-
-
-def polarity_by_map(posts: DataFrame, lexicon: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``polarity`` and ``n_terms`` to every row (null text scores null)."""
-    kinds, weights = lexicon_maps(lexicon)
-    polarity, n_terms = polarity_columns(F.col(text), kinds, weights)
-    return posts.withColumns({"polarity": F.when(F.col(text).isNotNull(), polarity),
-                              "n_terms": F.when(F.col(text).isNotNull(), n_terms)})
-
-
 def matched_terms(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
                   text: str = "text") -> DataFrame:
     """``key``, ``values`` (term contributions in text order), ``negators`` and
-    ``intensifiers`` (counts) per key whose text has a lexicon word.
+    ``intensifiers`` (counts) per key whose text is not null.
 
     Tokens are exploded with their positions and joined to the lexicon (a
     small table, broadcast when its measured size allows); only matched
     tokens (terms, intensifiers, negators) are grouped back per post, where
     the rule is applied to their positions: a token is "just before" a term
-    when its position is one less. Rows that repeat a key must repeat its
-    text (copies of a post).
+    when its position is one less. An empty token at position 0 stands for the
+    post itself, so posts without a lexicon word keep a row and the posts are
+    read once. Rows that repeat a key must repeat its text (copies of a post).
     """
     rows = posts.filter(F.col(text).isNotNull())
-    toks = rows.select(key, F.posexplode(tokens(F.col(text))).alias("pos", "word"))
-    matched = toks.join(lexicon.select("word", "kind", "weight"), "word", "inner")
-    per_post = matched.groupBy(key).agg(F.map_from_entries(F.array_distinct(F.collect_list(
-        F.struct("pos", F.struct("kind", "weight"))))).alias("m"))
+    toks = rows.select(key, F.posexplode(F.concat(F.array(F.lit("")), tokens(F.col(text)))).alias("pos", "word"))
+    found = toks.join(lexicon.select("word", "kind", "weight"), "word", "left").filter((F.col("pos") == 0) | F.col("kind").isNotNull())
+    entry = F.when(F.col("pos") > 0, F.struct("pos", F.struct("kind", "weight")))
+    per_post = found.groupBy(key).agg(F.map_from_entries(F.array_distinct(F.collect_list(entry))).alias("m"))
     m = F.col("m")
 
     def at(p):
@@ -152,14 +89,8 @@ def polarity_by_join(posts: DataFrame, lexicon: DataFrame, key: str = "post_id",
     matched words runs in generated code. Rows that repeat a key must repeat
     its text (copies of a post).
     """
-    rows = posts.filter(F.col(text).isNotNull())
-    terms = matched_terms(rows, lexicon, key, text)
     polarity, n_terms = _polarity_from_values(F.col("values"))
-    scored = terms.select(key, polarity.alias("polarity"), n_terms.alias("n_terms"))
-    base = rows.select(key).distinct()
-    return base.join(scored, key, "left").select(
-        key, F.coalesce(F.col("polarity"), F.lit(0.0)).alias("polarity"),
-        F.coalesce(F.col("n_terms"), F.lit(0)).cast("int").alias("n_terms"))
+    return matched_terms(posts, lexicon, key, text).select(key, polarity.alias("polarity"), n_terms.alias("n_terms"))
 
 
 def post_polarity(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -260,8 +191,8 @@ def delivered_before_run(run_offset_days: int) -> Column:
 
 __all__ = [
     "complete_days", "counted_posts", "country_places", "daily_scores", "day_grid",
-    "delivered_before_run", "lexicon_maps", "matched_terms", "newest_posts", "polarity_by_join",
-    "polarity_by_map", "polarity_columns", "post_polarity", "resolve_places", "score_chosen",
+    "delivered_before_run", "matched_terms", "newest_posts", "polarity_by_join",
+    "post_polarity", "resolve_places", "score_chosen",
 ]
 
 

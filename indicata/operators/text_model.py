@@ -14,20 +14,21 @@ they are left out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicata.functions.text import TOKEN_PATTERN
 from indicata.operators.sentiment import matched_terms
 
-LABELS = (-1, 0, 1)
+WORD_BUCKETS = 1 << 16
 
 
 # --------------------------------------------------------------------------
@@ -62,51 +63,59 @@ def score_with_model(df: DataFrame, model: Callable[[pd.Series], pd.Series],
     return df.withColumn(out, apply_model(F.col(text)))
 
 
-class LexiconModel:
-    """The lexicon rule as a plain Python scorer, usable with ``score_with_model``.
+def word_buckets(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the text and hash bucket of every word in a batch of texts."""
+    lists = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts.fillna(""), pa.large_string())), "[^a-z]+")
+    words = lists.flatten().dictionary_encode()
+    names = words.dictionary.to_pandas().to_numpy(object)
+    buckets = (pd.util.hash_array(names) % WORD_BUCKETS).astype(np.int64)[words.indices.to_numpy()]
+    row = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+    some = (names != "")[words.indices.to_numpy()]
+    return row[some], buckets[some]
 
-    It scores a batch of texts exactly as the Spark expression does, so it
-    doubles as an independent implementation for checking that expression.
+
+class RatedWords:
+    """Scores a text by the ratings of texts that share its words, for ``score_with_model``.
+
+    A word weighs as much as the mean rating of the texts that hold it departs
+    from the mean of all, drawn towards 0 where such texts are few. The score
+    is the mean over the words, scaled to [-1, 1]; 0 without words, null for a
+    null text. Words share ``WORD_BUCKETS`` weights by hash, so the model has
+    the same size for any corpus.
     """
 
-    def __init__(self, entries: list[tuple[str, str, float]]):
-        self.kind = {w: k for w, k, _ in entries}
-        self.weight = {w: float(x) for w, _, x in entries}
-        self.pattern = re.compile(TOKEN_PATTERN)
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_entries: int = 200_000) -> LexiconModel:
-        if lexicon.count() > max_entries:
-            raise ValueError("lexicon too large for a Python scorer")
-        return cls([(r["word"], r["kind"], r["weight"]) for r in lexicon.collect()])
-
-    def score_text(self, text: str | None) -> float | None:
-        if text is None:
-            return None
-        toks = self.pattern.findall(text.lower())
-        values = []
-        for i, t in enumerate(toks):
-            if self.kind.get(t) != "term":
-                continue
-            p1 = toks[i - 1] if i >= 1 else None
-            p2 = toks[i - 2] if i >= 2 else None
-            v = self.weight[t]
-            if self.kind.get(p1) == "intensifier":
-                v *= self.weight[p1]
-                if self.kind.get(p2) == "negator":
-                    v *= self.weight[p2]
-            elif self.kind.get(p1) == "negator":
-                v *= self.weight[p1]
-            values.append(v)
-        if not values:
-            return 0.0
-        total = 0.0
-        for v in values:
-            total += v
-        return max(-1.0, min(1.0, total / len(values)))
+    def fit(cls, rated: DataFrame, text: str = "text", label: str = "label", caution: float = 5.0) -> RatedWords:
+        """Learn from texts with a numeric rating; sums of ratings are added up across partitions."""
+        from indicata.session import ship_python_code
+
+        ship_python_code()
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            totals = np.zeros((2, WORD_BUCKETS))
+            for rows in batches:
+                row, bucket = word_buckets(rows["text"])
+                totals += [np.bincount(bucket, minlength=WORD_BUCKETS),
+                           np.bincount(bucket, rows["label"].to_numpy(float)[row], WORD_BUCKETS)]
+            some = np.flatnonzero(totals[0])
+            yield pd.DataFrame({"bucket": some, "words": totals[0, some], "ratings": totals[1, some]})
+
+        rows = rated.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).dropna()
+        sums = rows.mapInPandas(add, "bucket long, words double, ratings double").groupBy("bucket").agg(
+            F.sum("words").alias("words"), F.sum("ratings").alias("ratings")).toPandas()
+        mean = sums["ratings"].sum() / max(sums["words"].sum(), 1)
+        weights = np.zeros(WORD_BUCKETS)
+        weights[sums["bucket"]] = (sums["ratings"] - mean * sums["words"]) / (sums["words"] + caution)
+        return cls(weights / max(np.abs(weights).max(), 1e-9))
 
     def __call__(self, texts: pd.Series) -> pd.Series:
-        return texts.map(self.score_text).astype("float64")
+        row, bucket = word_buckets(texts)
+        total = np.bincount(row, self.weights[bucket], len(texts))
+        score = total / np.maximum(np.bincount(row, minlength=len(texts)), 1)
+        return pd.Series(score, texts.index).where(texts.notna())
 
 
 # --------------------------------------------------------------------------

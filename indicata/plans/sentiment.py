@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.text import format_log_line, utc_day, utc_day_start_micros
@@ -190,9 +190,34 @@ def country_sentiment_for_period(spark: SparkSession, tables_dir: str, since: dt
 
 
 # --------------------------------------------------------------------------
-# Models
+# Ratings and models
 # --------------------------------------------------------------------------
 
+SIGNS = (-1, 0, 1)
+
+
+def sentiment_scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the lexicon score's sign is the label that people gave: posts and share for each pair of labels.
+
+    A rated post counts once, with its earliest rating and its earliest
+    delivered English copy. The posts are cut down to rated ones before their
+    texts move. All nine pairs are present, also those without posts.
+    """
+    posts, ratings, lexicon = _tables(spark, tables_dir, "posts", "post_ratings", "lexicon")
+    labels = earliest_ratings(ratings)
+    rated = S.posts_in_period(posts).filter(F.col("text").isNotNull()).join(labels, "post_id").groupBy("post_id", "label").agg(
+        F.min(F.struct("received_at", "text")).alias("copy")).select("post_id", "copy.text", "label")
+    ensure_checkpoint_dir(spark)
+    rated = rated.checkpoint()
+    sign = F.when(F.abs("polarity") <= 1e-9, 0).otherwise(F.signum("polarity")).cast("int")
+    counted = rated.drop("text").join(S.polarity_by_join(rated, lexicon), "post_id").groupBy(
+        "label", sign.alias("scored_label")).agg(F.count("*").alias("posts"))
+    pairs = spark.createDataFrame([(a, b) for a in SIGNS for b in SIGNS], "label int, scored_label int")
+    table = pairs.join(counted, ["label", "scored_label"], "left").na.fill(0, ["posts"])
+    of_label = F.sum("posts").over(Window.partitionBy("label"))
+    return table.withColumn("share", F.when(of_label > 0, F.col("posts") / of_label))
+
+
 def english_posts(posts: DataFrame) -> DataFrame:
     """post_id, text of English posts with text, copies included (they share
     their text); consumers de-duplicate narrow columns, never the text."""
@@ -201,9 +226,9 @@ def english_posts(posts: DataFrame) -> DataFrame:
 
 
 def earliest_ratings(ratings: DataFrame) -> DataFrame:
-    """post_id, label: each rated post's earliest rating (ties: smaller rater)."""
+    """post_id, label: each rated post's earliest rating (ties: smaller rater, then smaller label)."""
     return ratings.groupBy("post_id").agg(
-        F.min_by("sentiment_label", F.struct("rated_at", "rater")).cast("int").alias("label"))
+        F.min(F.struct("rated_at", "rater", "sentiment_label"))["sentiment_label"].cast("int").alias("label"))
 
 
 def post_sentiment_classifier(spark: SparkSession, tables_dir: str, holdout: float = 0.2,
@@ -226,12 +251,14 @@ def post_sentiment_classifier(spark: SparkSession, tables_dir: str, holdout: flo
 def score_posts_with_model(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
     """post_id, score of every distinct post with text, from a caller's model.
 
-    Without a model, the lexicon rule written in Python is used.
+    Without a model, one is learned from the rated posts (``text_model.RatedWords``).
     """
     from indicata.operators import text_model
 
-    posts, lexicon = _tables(spark, tables_dir, "posts", "lexicon")
-    model = model or text_model.LexiconModel.from_table(lexicon)
+    (posts,) = _tables(spark, tables_dir, "posts")
+    if model is None:
+        (ratings,) = _tables(spark, tables_dir, "post_ratings")
+        model = text_model.RatedWords.fit(posts.select("post_id", "text").join(earliest_ratings(ratings), "post_id"))
     texts = posts.filter(F.col("text").isNotNull()).select("post_id", "text")
     # Copies share their text: score rows where they are read and keep one
     # score per post, so only ids and scores cross the shuffle.

@@ -3,14 +3,50 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pandas as pd
 
-from indicata.operators.text_model import LexiconModel
-
 START = dt.date(2020, 12, 30)
 
 
+class LexiconModel:
+    """The lexicon rule as plain Python."""
+
+    def __init__(self, entries: list[tuple[str, str, float]]):
+        self.kind = {w: k for w, k, _ in entries}
+        self.weight = {w: float(x) for w, _, x in entries}
+        self.pattern = re.compile("[a-z]+")
+
+    def score_text(self, text: str | None) -> float | None:
+        if text is None:
+            return None
+        toks = self.pattern.findall(text.lower())
+        values = []
+        for i, t in enumerate(toks):
+            if self.kind.get(t) != "term":
+                continue
+            p1 = toks[i - 1] if i >= 1 else None
+            p2 = toks[i - 2] if i >= 2 else None
+            v = self.weight[t]
+            if self.kind.get(p1) == "intensifier":
+                v *= self.weight[p1]
+                if self.kind.get(p2) == "negator":
+                    v *= self.weight[p2]
+            elif self.kind.get(p1) == "negator":
+                v *= self.weight[p1]
+            values.append(v)
+        if not values:
+            return 0.0
+        total = 0.0
+        for v in values:
+            total += v
+        return max(-1.0, min(1.0, total / len(values)))
+
+    def __call__(self, texts: pd.Series) -> pd.Series:
+        return texts.map(self.score_text).astype("float64")
+
+
 def load(tables_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{tables_dir}/{name}.parquet")
 

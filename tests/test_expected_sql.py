@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from indicata.plans import countries, health, questions, sentiment
+from indicata.plans import countries, health, indicators, questions, sentiment
 from indicata.plans.sql import expected_sql
 from tests.compare import assert_matches, duck
 
@@ -55,6 +55,9 @@ CASES = [
     (questions.top_happiest_countries, "top_happiest_countries", ["position"]),
     (questions.sorted_gdp_values, "sorted_gdp_values", ["position"]),
     (sentiment.resolve_country_places, "resolve_country_places", ["country"]),
+    (indicators.country_indicator_panel, "country_indicator_panel", ["country", "year", "source", "indicator"]),
+    (indicators.gdp_source_audit, "gdp_source_audit", ["country", "year"]),
+    (sentiment.sentiment_scorer_agreement, "sentiment_scorer_agreement", ["label", "scored_label"]),
     (sentiment.late_arrivals_per_day, "late_arrivals_per_day", ["day"]),
     (sentiment.post_polarity, "post_polarity", ["post_id"]),
     (sentiment.daily_country_sentiment, "daily_country_sentiment", ["country", "day"]),

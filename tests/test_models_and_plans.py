@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from indicata.operators import text_model
-from indicata.plans import countries, health, questions, sentiment
+from indicata.operators.regression import estimate
+from indicata.operators.text_model import RatedWords
+from indicata.plans import countries, health, indicators, questions, sentiment
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -37,6 +40,43 @@ def test_model_scorer_uses_callers_model(spark, sf001):
     assert row["score"] == float(len(row["text"]))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_life_expectancy_of_withheld_countries(spark, request, which):
+    tables = request.getfixturevalue(which)
+    rows = indicators.life_expectancy_estimate(spark, tables).toPandas()
+    known = pd.read_parquet(f"{tables}/health.parquet").drop_duplicates(["country", "year"])
+    assert len(rows) == len(known) and rows["estimate"].notna().all()
+    assert (rows.groupby("country")["withheld"].nunique() == 1).all() and 0.1 < rows["withheld"].mean() < 0.3
+    both = rows[rows["withheld"]].merge(known[["country", "year", "life_expectancy"]], on=["country", "year"])
+    assert (both["estimate"] - both["life_expectancy"]).abs().mean() <= 3.3
+
+
+def test_estimates_without_anything_to_learn(spark):
+    # Invented rows: no known target, a measure without values, no group.
+    rows = spark.createDataFrame([("a", None, 1, None), (None, None, None, None)], "g string, y double, x int, z int")
+    got = estimate(rows, "y", "g", ["x", "z"]).collect()
+    assert len(got) == 2 and all(r.estimate is None and r.withheld is not None for r in got)
+    assert estimate(rows.limit(0), "y", "g", ["x", "z"]).count() == 0
+
+
+def test_default_scorer_follows_ratings(spark, sf001):
+    scores = sentiment.score_posts_with_model(spark, sf001)
+    ratings = sentiment.earliest_ratings(spark.read.parquet(f"{sf001}/post_ratings.parquet"))
+    means = {r.label: r.score for r in scores.join(ratings, "post_id").groupBy("label").agg({"score": "avg"}).toDF(
+        "label", "score").collect()}
+    assert means[-1] < means[0] < means[1]
+
+
+def test_default_scorer_on_odd_texts(spark):
+    # Invented ratings.
+    rated = spark.createDataFrame([("Good day", 1), ("bad day", -1), (None, 1), ("good", None), ("", 0)], "text string, label int")
+    scorer = RatedWords.fit(rated, caution=0)
+    got = scorer(pd.Series(["GOOD!", "bad", "day", "unseen", "", None, "good bad"], index=range(3, 10)))
+    assert got.tolist()[:5] == [1, -1, 0, 0, 0] and got.isna().tolist() == [False] * 5 + [True, False]
+    assert list(got.index) == list(range(3, 10)) and len(scorer(pd.Series([], dtype=object))) == 0
+    assert not RatedWords.fit(rated.limit(0)).weights.any()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from indicata.functions.text import format_log_line, shortest_decimal
 from indicata.operators import sentiment as S
-from indicata.operators.text_model import LexiconModel
 from indicata.plans import sentiment
 from tests import sentiment_pandas as ref
 
@@ -53,13 +52,10 @@ def lexicon(spark):
 def test_polarity_cases(spark, lexicon):
     posts = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(TEXT_CASES)],
                                   "post_id long, text string")
-    by_map = {r["post_id"]: r for r in S.polarity_by_map(posts, lexicon).collect()}
     by_join = {r["post_id"]: r for r in S.polarity_by_join(posts, lexicon).collect()}
-    model = LexiconModel(LEXICON)
+    model = ref.LexiconModel(LEXICON)
     for i, (text, expected, n_terms) in enumerate(TEXT_CASES):
         want = model.score_text(text) if expected is None else expected
-        assert math.isclose(by_map[i]["polarity"], want, abs_tol=1e-12), text
-        assert by_map[i]["n_terms"] == n_terms, text
         assert math.isclose(by_join[i]["polarity"], want, abs_tol=1e-12), text
         assert by_join[i]["n_terms"] == n_terms, text
 
@@ -70,21 +66,15 @@ def test_post_polarity_against_python(spark, request, which):
     got = {r["post_id"]: r for r in sentiment.post_polarity(spark, tables).collect()}
     posts = ref.load(tables, "posts")
     posts = posts[posts.text.notna()].drop_duplicates("post_id")
-    model = LexiconModel([tuple(r) for r in ref.load(tables, "lexicon")[["word", "kind", "weight"]].itertuples(index=False)])
+    model = ref.LexiconModel([tuple(r) for r in ref.load(tables, "lexicon")[["word", "kind", "weight"]].itertuples(index=False)])
     assert len(got) == len(posts)
     for pid, text in zip(posts.post_id, posts.text):
         assert math.isclose(got[pid]["polarity"], model.score_text(text), abs_tol=1e-12)
 
 
-def test_join_plan_equals_map_plan(spark, sf001):
-    posts = spark.read.parquet(f"{sf001}/posts.parquet").filter("text IS NOT NULL").dropDuplicates(["post_id"])
-    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
-    a = {r["post_id"]: (r["polarity"], r["n_terms"]) for r in
-         S.polarity_by_map(posts, lexicon).select("post_id", "polarity", "n_terms").collect()}
-    b = {r["post_id"]: (r["polarity"], r["n_terms"]) for r in S.polarity_by_join(posts, lexicon).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert math.isclose(a[k][0], b[k][0], abs_tol=1e-12) and a[k][1] == b[k][1]
+def test_polarity_reads_the_posts_once(spark, sf001):
+    plan = sentiment.post_polarity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("posts.parquet") == 1
 
 
 def _compare_daily(got_df, want: pd.DataFrame):
