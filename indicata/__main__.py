@@ -69,11 +69,9 @@ def main(argv=None) -> int:
 
         write_csv(result, args.output)
     else:
-        from indicata.sources.outputs import check_replaceable, mark_output
+        from indicata.sources.outputs import replace_output
 
-        check_replaceable(spark, args.output)
-        result.write.mode("overwrite").parquet(args.output)
-        mark_output(spark, args.output)
+        replace_output(spark, args.output, result.write.parquet)
     if not already_running:
         spark.stop()
     return 0

@@ -407,8 +407,10 @@ EXPORT_SCHEMA = ("row_index bigint, country string, gdp_per_capita double, gdp_t
 
 
 def export_csv(df: DataFrame, path: str, with_index: bool = False, index_order: str = "country",
-               schema: str | None = None) -> DataFrame:
-    """Write ``df`` as a headed CSV folder (replacing it) and return it read back.
+               schema: str | None = None, foreign: bool = False) -> DataFrame:
+    """Write ``df`` as a headed CSV folder in the place of ``path`` and return it read back.
+
+    ``foreign`` allows to replace content that this library did not write.
 
     With ``with_index``, a leading ``row_index`` numbers rows 0, 1, 2, ... in
     ascending ``index_order``; numbering uses a range partitioning with
@@ -421,7 +423,7 @@ def export_csv(df: DataFrame, path: str, with_index: bool = False, index_order:
     if with_index:
         df = with_global_position(df, [F.col(index_order).asc()], "row_index", start=0)
         df = df.select("row_index", *[c for c in df.columns if c != "row_index"])
-    write_csv(df, path)
+    write_csv(df, path, foreign)
     if schema is None:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     return read_written_csv(spark, path, schema)

@@ -179,20 +179,20 @@ def validate_panel(health: DataFrame) -> DataFrame:
 def write_validated_panel(health: DataFrame, panel_path: str, quarantine_path: str) -> DataFrame:
     """Write valid rows as the panel table and quarantined rows with their reason.
 
-    Both writes replace earlier output of this library (other content is
-    refused). The returned report is read back from what was written, so it
-    reflects the stored tables.
+    The checked rows are computed once. Both writes take the place of earlier
+    output of this library (other content is refused), and the returned report
+    is read back from what was written, so it reflects the stored tables.
     """
-    from indicata.sources.outputs import check_replaceable, mark_output
+    from indicata.session import ensure_checkpoint_dir
+    from indicata.sources.outputs import check_replaceable, replace_output
 
     spark = health.sparkSession
     for path in (panel_path, quarantine_path):
         check_replaceable(spark, path)
-    checked = validate_panel(health)
-    checked.filter("valid").drop("valid", "reason").write.mode("overwrite").parquet(panel_path)
-    checked.filter("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
-    for path in (panel_path, quarantine_path):
-        mark_output(spark, path)
+    ensure_checkpoint_dir(spark)
+    checked = validate_panel(health).checkpoint()
+    replace_output(spark, panel_path, checked.filter("valid").drop("valid", "reason").write.parquet)
+    replace_output(spark, quarantine_path, checked.filter("NOT valid").drop("valid").write.parquet)
     panel = spark.read.parquet(panel_path).select(
         "country", "year", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
     quarantine = spark.read.parquet(quarantine_path).select(

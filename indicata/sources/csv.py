@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicata.sources.outputs import check_replaceable, mark_output
+from indicata.sources.outputs import finish_swap, replace_output
 
 READ_OPTIONS = {
     "header": "true",
@@ -138,18 +138,16 @@ def read_country_csvs(spark: SparkSession, paths: dict[str, str]) -> dict[str, D
             for name, columns in COUNTRY_SOURCES.items()}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed UTF-8 CSV folder, replacing an earlier output there.
+def write_csv(df: DataFrame, path: str, foreign: bool = False) -> None:
+    """Write a headed UTF-8 CSV folder in the place of an earlier output there.
 
-    The folder is replaced only if it is absent, empty or an earlier output
-    of this library (``indicata.sources.outputs``).
+    Content that this library did not write is refused, or moved aside with
+    ``foreign`` (``indicata.sources.outputs``).
     """
-    spark = df.sparkSession
-    check_replaceable(spark, path)
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    mark_output(spark, path)
+    replace_output(df.sparkSession, path, df.write.options(**WRITE_OPTIONS).csv, foreign)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a folder written by ``write_csv``."""
+    finish_swap(spark, path)
     return csv_scan(spark, path, schema)

@@ -237,3 +237,52 @@ def test_writers_replace_only_their_own_outputs(spark):
     with pytest.raises(FileExistsError):
         write_csv(df, foreign)
     assert os.path.exists(f"{foreign}/keep.txt")
+
+
+@pytest.mark.parametrize("stop", [0, 1, 2])
+def test_a_stopped_writer_leaves_a_whole_output(spark, tmp_path, monkeypatch, stop):
+    """The writer stops while it writes, or before its first or second renaming."""
+    from indicata.sources import csv, outputs
+
+    path, new = f"{tmp_path}/out", spark.range(5)
+    csv.write_csv(spark.range(3), path)
+    if stop == 0:
+        def write(folder):
+            new.write.csv(folder)
+            raise KeyboardInterrupt
+        with pytest.raises(KeyboardInterrupt):
+            outputs.replace_output(spark, path, write)
+    else:
+        calls, rename = [], outputs._rename
+
+        def stopping(*args):
+            calls.append(args)
+            if len(calls) == stop:
+                raise KeyboardInterrupt
+            rename(*args)
+        monkeypatch.setattr(outputs, "_rename", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            csv.write_csv(new, path)
+        monkeypatch.undo()
+    assert csv.read_written_csv(spark, path, "id long").count() == (5 if stop == 2 else 3)
+    csv.write_csv(spark.range(7), path)
+    assert csv.read_written_csv(spark, path, "id long").count() == 7
+
+
+def test_foreign_content_moves_aside_on_request_only(spark, tmp_path):
+    from indicata.sources import csv, outputs
+
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        csv.write_csv(spark.range(2), f"{tmp_path}/out")
+    csv.write_csv(spark.range(2), f"{tmp_path}/out", foreign=True)
+    assert csv.read_written_csv(spark, f"{tmp_path}/out", "id long").count() == 2
+    assert [p.read_text() for p in tmp_path.glob("_out-*-old/notes.txt")] == ["not ours"]
+
+    def fail(folder):
+        spark.range(1).write.csv(folder)
+        raise ValueError("no disk")
+    with pytest.raises(ValueError):
+        outputs.replace_output(spark, f"{tmp_path}/other", fail)
+    assert not list(tmp_path.glob("*other*"))
