@@ -1,50 +1,52 @@
 """Landing raw post deliveries into a clean posts table and a quarantine table.
 
 Deliveries are Parquet files in a landing folder, read as a stream with a
-declared schema. The same post may be delivered several times (exact
-repeats, and re-deliveries days later). Each micro-batch:
-
-1. reduces its rows to one partial record per post id (earliest copy's
-   fields, earliest delivery time, number of copies) and writes it under
-   ``deliveries/day=<created day>/batch_id=<id>``, replacing that folder, so
-   a replayed batch writes the same files again;
-2. recomputes the created days it touched from all partial records of those
-   days (one row per post id: fields of the earliest copy, the earliest
-   delivery time, the total number of copies) and validates them;
-3. replaces those days' partitions of the clean table (valid posts) and of
-   the quarantine table (invalid posts with the first failing rule). A post
-   whose place has become known moves from the second to the first.
+declared schema. The same post may be delivered several times (exact repeats,
+and re-deliveries days later). Its fields are those of its earliest delivered
+copy. Two tables keep them apart from the deliveries:
+
+* ``posts/state=clean`` and ``posts/state=quarantine``, by created day: the
+  fields of each post, written once, with the first failing rule if it is
+  invalid. Every run of a micro-batch adds files under a name of its own.
+* ``deliveries``, by created day and batch: narrow rows that say how often and
+  when a batch delivered a post, and which run stored its fields. This table is
+  written last and commits the run, and a batch that is repeated replaces its
+  own rows. Files of runs that it does not name are ignored.
+
+A later copy therefore adds one narrow row and no text. Fields are written again
+only if an earlier copy turns up, or if a post's place has become known; then
+it moves from the quarantine to the clean posts.
 
 Progress is kept in the stream checkpoint, so a stopped job resumes with the
-next unprocessed delivery and adds no duplicates. A post's fields come from
-its earliest delivered copy.
+next unprocessed delivery and adds no duplicates.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.functions.text import utc_day
 from indicata.sources.outputs import check_replaceable, mark_output
-from indicata.streaming.storage import empty_partitions, read_partitions, replace_partitions, stream_partitions
+from indicata.streaming.storage import path_exists, read_partitions, stream_partitions
 
 POSTS_SCHEMA = ("post_id bigint, created_at timestamp, received_at timestamp, place_id string, "
                 "lang string, author_id bigint, in_reply_to bigint, text string")
-PARTIAL_SCHEMA = ("post_id bigint, created_at timestamp, place_id string, lang string, "
-                  "text string, first_received_at timestamp, copies bigint, day date, "
-                  "batch_id bigint")
+STORED_SCHEMA = ("post_id bigint, created_at timestamp, place_id string, lang string, text string, "
+                 "first_received_at timestamp, copies bigint, reason string, state string, day date, run string")
+DELIVERIES_SCHEMA = "post_id bigint, received_at timestamp, copies bigint, run string, day date, batch_id bigint"
+CLEAN, QUARANTINE = "clean", "quarantine"
 LANDED_COLUMNS = ["post_id", "created_at", "place_id", "lang", "text", "first_received_at",
                   "copies", "valid", "reason"]
 
 
-def reduce_copies(rows: DataFrame, received: str, copies: str | None) -> DataFrame:
-    """One row per post id: the earliest copy's fields, its time and the copy count."""
-    first = F.min(F.struct(F.col(received).alias("t"), "created_at", "place_id", "lang", "text"))
-    count = F.count(F.lit(1)) if copies is None else F.sum(copies)
-    agg = rows.groupBy("post_id").agg(first.alias("f"), count.alias("copies"))
-    return agg.select("post_id", "f.created_at", "f.place_id", "f.lang", "f.text",
-                      F.col("f.t").alias("first_received_at"), F.col("copies").cast("long"))
+def earliest_copies(rows: DataFrame) -> DataFrame:
+    """One row per post id: the earliest copy's fields, its delivery time and the number of copies."""
+    first = F.min(F.struct("received_at", "created_at", "place_id", "lang", "text"))
+    return rows.groupBy("post_id").agg(first.alias("f"), F.count("*").alias("copies")).select(
+        "post_id", "f.created_at", "f.place_id", "f.lang", "f.text", F.col("f.received_at").alias("first_received_at"), "copies")
 
 
 def validate_posts(posts: DataFrame, places: DataFrame) -> DataFrame:
@@ -59,37 +61,54 @@ def validate_posts(posts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 class PostLanding:
-    """foreachBatch handler keeping the clean and quarantine tables current."""
+    """foreachBatch handler keeping the stored posts and their deliveries current."""
 
     def __init__(self, places: DataFrame, root: str):
         self.places = places
-        self.deliveries = f"{root}/deliveries"
-        self.clean = f"{root}/clean"
-        self.quarantine = f"{root}/quarantine"
+        self.posts, self.deliveries = f"{root}/posts", f"{root}/deliveries"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, run = batch.sparkSession, f"{batch_id}-{uuid.uuid4().hex[:12]}"
         if batch.isEmpty():
             return
-        partial = reduce_copies(batch, "received_at", None).withColumns({
-            "day": utc_day(F.col("created_at")), "batch_id": F.lit(batch_id).cast("long")})
-        check_replaceable(spark, self.deliveries)
-        mark_output(spark, self.deliveries)
-        (partial.hint("rebalance", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(self.deliveries))
-        days = spark.read.schema(PARTIAL_SCHEMA).parquet(self.deliveries).filter(
-            F.col("batch_id") == batch_id).select("day").distinct()
-        touched = read_partitions(spark, self.deliveries, PARTIAL_SCHEMA, "day", days)
-        merged = reduce_copies(touched.withColumnRenamed("first_received_at", "received_at"),
-                               "received_at", "copies")
-        checked = validate_posts(merged, self.places).withColumn(
-            "day", utc_day(F.col("created_at")))
-        checked = checked.checkpoint(eager=True)
-        for rule, table in (("valid", self.clean), ("NOT valid", self.quarantine)):
-            rows = checked.filter(rule).select(*LANDED_COLUMNS, "day")
-            replace_partitions(rows, table, "day")
-            empty_partitions(rows, table, "day", checked)
+        for path in (self.posts, self.deliveries):
+            check_replaceable(spark, path)
+            mark_output(spark, path)
+        created = utc_day(F.col("created_at"))
+        days = batch.select(created.alias("day")).distinct()
+        earlier = read_partitions(spark, self.deliveries, DELIVERIES_SCHEMA, "day", days).filter(F.col("batch_id") != batch_id)
+        known = earlier.groupBy("post_id").agg(F.min("received_at").alias("known_at"))
+        fresh = earliest_copies(batch).join(known, "post_id", "left").filter(
+            F.col("known_at").isNull() | (F.col("first_received_at") < F.col("known_at"))).drop("known_at")
+        waiting = current_posts(read_partitions(spark, self.posts, STORED_SCHEMA, "day", days), earlier).filter(
+            F.col("reason") == "unknown_place").join(self.places.select("place_id").distinct(), "place_id", "left_semi")
+        # An earlier copy in this batch takes the place of a waiting one.
+        found = waiting.join(fresh.select("post_id"), "post_id", "left_anti").select(*fresh.columns)
+        checked = validate_posts(fresh.unionByName(found), self.places).withColumns({
+            "state": F.when(F.col("valid"), CLEAN).otherwise(QUARANTINE), "day": created, "run": F.lit(run)}).drop("valid")
+        checked.hint("rebalance", "state", "day").write.mode("append").partitionBy("state", "day", "run").parquet(self.posts)
+        stored = read_partitions(spark, self.posts, STORED_SCHEMA, "day", days).filter(F.col("run") == run).select(
+            "post_id", F.col("first_received_at").alias("received_at"), F.lit(0).cast("long").alias("copies"), "run", "day")
+        delivered = batch.groupBy("post_id").agg(F.min(F.struct("received_at", created.alias("day"))).alias("f"), F.count("*").alias("copies"))
+        rows = stored.union(delivered.select("post_id", "f.received_at", "copies", F.lit(None).cast("string"), "f.day"))
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.deliveries))
+
+
+def current_posts(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The stored posts as they stand after ``deliveries``: one row per post id, with all copies counted.
+
+    Most posts come in one batch and are stored once. Only the others are looked up.
+    """
+    runs = deliveries.filter(F.col("run").isNotNull()).select("run").distinct()
+    stores = F.col("run").isNotNull()
+    several = deliveries.groupBy("post_id").agg(
+        F.count_if(stores).alias("stores"), F.count_if(~stores).alias("batches"), F.sum("copies").alias("all_copies"),
+        F.min(F.when(stores, F.struct("received_at", -F.col("batch_id"), "run")))["run"].alias("last_run")).filter(
+        "stores > 1 OR batches > 1").drop("stores", "batches")
+    return (stored.join(runs, "run", "left_semi").join(several, "post_id", "left")
+            .filter(F.col("last_run").isNull() | (F.col("last_run") == F.col("run")))
+            .withColumn("copies", F.coalesce("all_copies", "copies")).drop("all_copies", "last_run"))
 
 
 def land_posts(spark: SparkSession, landing_dir: str, places: DataFrame, root: str,
@@ -115,16 +134,8 @@ def land_posts(spark: SparkSession, landing_dir: str, places: DataFrame, root: s
 
 
 def landed_posts(spark: SparkSession, root: str) -> DataFrame:
-    """The clean and quarantine tables together, one row per post id."""
-    from indicata.streaming.storage import path_exists
-
-    schema = ("post_id bigint, created_at timestamp, place_id string, lang string, text string, "
-              "first_received_at timestamp, copies bigint, valid boolean, reason string, day date")
-    parts = [spark.read.schema(schema).parquet(p) for p in (f"{root}/clean", f"{root}/quarantine")
-             if path_exists(spark, p)]
-    if not parts:
-        return spark.createDataFrame([], schema).select(*LANDED_COLUMNS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*LANDED_COLUMNS)
+    """All clean and quarantined posts, one row per post id."""
+    schemas = {"posts": STORED_SCHEMA, "deliveries": DELIVERIES_SCHEMA}
+    stored, deliveries = (spark.read.schema(schema).parquet(f"{root}/{name}") if path_exists(spark, f"{root}/{name}")
+                          else spark.createDataFrame([], schema) for name, schema in schemas.items())
+    return current_posts(stored, deliveries).withColumn("valid", F.col("state") == CLEAN).select(*LANDED_COLUMNS)

@@ -190,3 +190,24 @@ def test_a_post_moves_when_its_place_becomes_known(spark):
                                  f"{base}/tables", f"{base}/ckpt")
         landed = sorted((r.post_id, r.valid) for r in posts_landing.landed_posts(spark, f"{base}/tables").collect())
         assert landed == ([(1, False)] if post_id == 1 else [(1, True), (2, True)])
+
+
+def test_each_text_is_written_once(spark):
+    """A late copy adds no post row; an earlier one, and a repeated batch, replace what is read."""
+    import datetime as dt
+
+    # Posts made up for the test.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = lambda hour: dt.datetime(2021, 1, 2, hour, tzinfo=dt.timezone.utc)
+    landing = posts_landing.PostLanding(spark.createDataFrame([("p1",)], "place_id string"), root)
+    batches = [[(1, 12, "first"), (1, 12, "first"), (2, 13, None)], [(1, 15, "later"), (2, 14, "late text")], [(1, 11, "earlier")]]
+    want = [{1: ("first", 2), 2: (None, 1)}, {1: ("first", 3), 2: (None, 2)}, {1: ("earlier", 4), 2: (None, 2)}]
+    written = [2, 2, 3]
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame([(p, at(1), at(hour), "p1", "en", 1, None, text) for p, hour, text in rows], posts_landing.POSTS_SCHEMA)
+        landing(frame, i)
+        assert {r.post_id: (r.text, r.copies) for r in posts_landing.landed_posts(spark, root).collect()} == want[i]
+        assert spark.read.parquet(f"{root}/posts").count() == written[i]
+    landing(frame, i)
+    found = posts_landing.landed_posts(spark, root).collect()
+    assert len(found) == 2 and {r.post_id: (r.text, r.copies) for r in found} == want[2]
