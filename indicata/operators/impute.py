@@ -29,69 +29,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicata.operators.quantiles import group_quantiles
+from indicata.session import ensure_checkpoint_dir
 
 DEFAULT_APPROX_ACCURACY = 10000
 
 
-def statistic(column: str, stat: str, accuracy: int = DEFAULT_APPROX_ACCURACY) -> Column:
+def statistic(column: Column, stat: str, accuracy: int = DEFAULT_APPROX_ACCURACY) -> Column:
     """Aggregate expression of a fill statistic over the non-null values."""
-    c = F.col(column).cast("double")
+    c = column.cast("double")
     if stat == "mean":
         return F.avg(c)
-    if stat == "median":
-        return F.median(c)
     if stat == "approx_median":
         return F.percentile_approx(c, F.lit(0.5), F.lit(accuracy))
     raise ValueError(f"unknown statistic {stat!r}")
 
 
-def fill_from_groups(df: DataFrame, fills: Iterable[tuple[str, str, Sequence[str]]],
-                     base: DataFrame | None = None,
+def group_medians(base: DataFrame, fills: Sequence[tuple[str, Sequence[str], Column]]) -> DataFrame:
+    """Exact medians of several columns, each over groups of its own: fill, keys, value.
+
+    ``fills`` holds (column, keys, condition of the rows that count). One
+    selection serves all of them: a row gives one narrow entry for each, whose
+    ``keys`` are the group's values as text. Groups with a null key are left out.
+    """
+    entries = [F.struct(F.lit(i).alias("fill"), F.array(*[F.col(k).cast("string") for k in keys]).alias("keys"),
+                        F.when(counts, F.col(column)).cast("double").alias("value")) for i, (column, keys, counts) in enumerate(fills)]
+    long = base.select(F.inline(F.array(*entries))).filter(~F.exists("keys", F.isnull))
+    return group_quantiles(long, ["fill", "keys"], "value", [0.5]).select("fill", "keys", "value")
+
+
+def fill_from_groups(df: DataFrame, fills: Iterable[tuple], base: DataFrame | None = None,
                      accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
     """Fill nulls of several columns from group statistics.
 
-    ``fills`` holds ``(column, statistic, keys)`` triples. Means (and
-    approximate medians) that share keys are computed in one aggregate; exact
-    medians come from ``indicata.operators.quantiles`` (by default a
-    buffered aggregate when every group's size is checked to be small, and a
-    distributed selection otherwise, so no task holds a large group). With empty keys
-    the statistic is taken over all of ``base`` and applied as a literal.
+    ``fills`` holds ``(column, statistic, keys)``, and may add a condition that
+    says which rows count for the statistic. Means and approximate medians
+    that share keys are computed in one aggregate, and all exact medians in one
+    distributed selection, whatever their keys. With empty keys the statistic
+    is taken over all of ``base`` and applied as a literal.
     """
     base = df if base is None else base
-    by_keys: OrderedDict[tuple, list[tuple[str, str]]] = OrderedDict()
-    for column, stat, keys in fills:
-        by_keys.setdefault(tuple(keys), []).append((column, stat))
-    cols = df.columns
-    out = df
+    columns, out = df.columns, df
+    by_keys: OrderedDict[tuple, list[tuple[str, Column]]] = OrderedDict()
+    medians = []
+    for column, stat, keys, *counts in fills:
+        counts = counts[0] if counts else F.lit(True)
+        if stat == "median":
+            medians.append((column, tuple(keys), counts))
+        else:
+            by_keys.setdefault(tuple(keys), []).append((column, statistic(F.when(counts, F.col(column)), stat, accuracy)))
+    filled = lambda names: {c: F.coalesce(F.col(c).cast("double"), F.col(f"__fill_{c}")) for c in names}
     for keys, items in by_keys.items():
-        exact = [(c, s) for c, s in items if s == "median"]
-        simple = [(c, s) for c, s in items if (c, s) not in exact]
-        aggs = [statistic(c, s, accuracy).alias(f"__fill_{c}") for c, s in simple]
-        if not keys:
-            row = base.agg(*aggs).first() if aggs else {}
-            for c, _ in exact:
-                q = group_quantiles(base.withColumn("__all", F.lit(0)), ["__all"], c, [0.5]).first()
-                row = {**row, f"__fill_{c}": q["value"] if q else None}
-            out = out.withColumns({
-                c: F.coalesce(F.col(c), F.lit(row[f"__fill_{c}"]).cast("double"))
-                for c, _ in items})
-            continue
-        stats = base.groupBy(*keys).agg(*aggs) if aggs else None
-        if exact:
-            # All exact medians of these keys in one selection over a long view.
-            names = [c for c, _ in exact]
-            long = base.select(*keys, *[F.col(c).cast("double").alias(c) for c in names]).unpivot(
-                list(keys), names, "__column", "__value")
-            med = group_quantiles(long, [*keys, "__column"], "__value", [0.5])
-            med = med.groupBy(*keys).agg(*[
-                F.max(F.when(F.col("__column") == c, F.col("value"))).alias(f"__fill_{c}")
-                for c in names])
-            stats = med if stats is None else stats.join(med, list(keys), "full")
-        out = out.join(stats, on=list(keys), how="left")
-        out = out.withColumns({
-            c: F.coalesce(F.col(c).cast("double"), F.col(f"__fill_{c}")) for c, _ in items})
-        out = out.drop(*[f"__fill_{c}" for c, _ in items])
-    return out.select(*cols)
+        aggregates = [stat.alias(f"__fill_{c}") for c, stat in items]
+        if keys:
+            out = out.join(base.groupBy(*keys).agg(*aggregates), on=list(keys), how="left")
+        else:
+            row = base.agg(*aggregates).first()
+            out = out.withColumns({name: F.lit(value).cast("double") for name, value in row.asDict().items()})
+        out = out.withColumns(filled([c for c, _ in items]))
+    if medians:
+        found = group_medians(base, medians)
+        ensure_checkpoint_dir(df.sparkSession)
+        found = found.checkpoint()
+        for i, (column, keys, _) in enumerate(medians):
+            own = found.filter(F.col("fill") == i).select(F.col("keys").alias("__keys"), F.col("value").alias(f"__fill_{column}"))
+            out = out.withColumn("__own", F.array(*[F.col(k).cast("string") for k in keys])).join(
+                own, F.col("__own") == F.col("__keys"), "left").drop("__own", "__keys")
+        out = out.withColumns(filled([c for c, _, _ in medians]))
+    return out.select(*columns)
 
 
 def impute_global_mean(df: DataFrame, columns: Sequence[str], base: DataFrame | None = None) -> DataFrame:

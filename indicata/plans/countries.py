@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from indicata.functions import indices
 from indicata.functions.parse import parse_percent_columns
 from indicata.operators import impute
-from indicata.operators.relational import filter_not_equal
+from indicata.operators.relational import filter_not_equal, join_periods, replace_from_lookup
 from indicata.sources.tables import read_table
 
 # Parameters of the cleaning, as the pipeline applies them by default.
@@ -139,7 +139,7 @@ def add_development_features(df: DataFrame) -> DataFrame:
 
 def replace_gdp(df: DataFrame, gdp_wide: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """Discard the health GDP and take the GDP table's value; unmatched rows drop."""
-    return df.drop("health_gdp").join(gdp_lookup(gdp_wide, year), "country", "inner")
+    return replace_from_lookup(df.drop("health_gdp"), gdp_lookup(gdp_wide, year), "country", "gdp_per_capita", "gdp_per_capita")
 
 
 def analysis_rows(survey_2015, health, profile, survey_2019, gdp_wide,
@@ -174,15 +174,18 @@ def clean_indicators(integrated: DataFrame, gdp_wide: DataFrame,
     12. hepatitis B: exact median per region, over the rows left after step 9.
 
     Steps 1-5 and 8 take their statistics over the parsed integrated rows;
-    step 7 removes whole groups of step 8, so one base serves all of them and
-    the statistics that share keys come from one aggregate. The parsed
-    integrated table feeds about ten statistics, so it is checkpointed once
-    to the shared checkpoint folder instead of being re-joined for each.
+    step 7 removes whole groups of step 8, so one base serves all of them. The
+    GDP value is attached first, which tells the rows that steps 7 and 9 leave;
+    step 12 counts only those, and all exact medians come from one selection.
+    The table feeds all statistics, so it is checkpointed once to the shared
+    checkpoint folder instead of being joined again for each.
     """
     from indicata.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(integrated.sparkSession)
-    parsed = parse_percent_columns(integrated).checkpoint(eager=True)
+    gdp = gdp_lookup(gdp_wide).withColumn("__listed", F.lit(True))
+    parsed = parse_percent_columns(integrated).join(gdp, "country", "left").checkpoint()
+    stays = F.col("__listed") & ~F.col("region").eqNullSafe(excluded_region)
     filled = impute.fill_from_groups(parsed, [
         ("happiness_2019", "mean", ()),
         ("unemployment", "mean", ("region",)),
@@ -190,17 +193,13 @@ def clean_indicators(integrated: DataFrame, gdp_wide: DataFrame,
         ("real_growth", "median", ("region", "status")),
         ("inflation", "mean", ("region", "status")),
         ("gini", "mean", ("region", "status")),
+        ("hepatitis_b", "median", ("region",), stays),
     ])
-    filled = filled.drop("alcohol", "total_expenditure", "health_population",
-                         "profile_region", "profile_subregion")
-    filled = filter_not_equal(filled, "region", excluded_region)
-    with_gdp = replace_gdp(filled, gdp_wide)
+    left = filled.filter(stays).drop("alcohol", "total_expenditure", "health_population", "profile_region",
+                                     "profile_subregion", "health_gdp", "__listed")
     cohort = F.col("region") == F.lit(cohort_region)
     target = F.col("country") == F.lit(cohort_target)
-    out = impute.overwrite_from_cohort(
-        with_gdp, ["thinness_1_19_years", "thinness_5_9_years", "bmi"], target, cohort)
-    out = impute.impute_group_median(out, ["hepatitis_b"], ["region"], base=with_gdp)
-    return out
+    return impute.overwrite_from_cohort(left, ["thinness_1_19_years", "thinness_5_9_years", "bmi"], target, cohort, base=parsed.filter(stays))
 
 
 def load_country_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -291,10 +290,7 @@ def indicator_group_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_period_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's 2015 life expectancy with its 2000 value beside it."""
     health = distinct_health(read_table(spark, tables_dir, "health"), ["life_expectancy"])
-    cur = health.filter(F.col("year") == CURRENT_YEAR).select("country", "life_expectancy")
-    old = health.filter(F.col("year") == BASE_YEAR).select(
-        "country", F.col("life_expectancy").alias("life_expectancy_2000"))
-    return cur.join(old, "country", "left")
+    return join_periods(health, "country", "year", CURRENT_YEAR, BASE_YEAR, ["life_expectancy"], f"_{BASE_YEAR}").drop("year")
 
 
 def gdp_lookup_replace(spark: SparkSession, tables_dir: str) -> DataFrame:

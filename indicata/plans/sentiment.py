@@ -14,12 +14,14 @@ post.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions.text import format_log_line, utc_day, utc_day_start_micros
 from indicata.operators import sentiment as S
+from indicata.operators.relational import lookup_first
 from indicata.session import ensure_checkpoint_dir, scratch_path
 from indicata.sources.tables import read_table
 
@@ -128,8 +130,7 @@ def sentiment_vs_happiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_country = daily.groupBy("country").agg(
         F.count(F.lit(1)).alias("days"), F.avg("average").alias("mean_average"),
         F.sum("n_posts").cast("long").alias("posts"))
-    scores = s19.groupBy(F.col("country_or_region").alias("country")).agg(
-        F.min_by("score", "overall_rank").alias("score_2019"))
+    scores = lookup_first(s19, "country_or_region", "score", "overall_rank").toDF("country", "score_2019")
     return per_country.join(scores, "country", "left")
 
 
@@ -236,7 +237,7 @@ def post_sentiment_classifier(spark: SparkSession, tables_dir: str, holdout: flo
     """Label every English post -1, 0 or 1 with a classifier trained on ratings.
 
     The classifier is fitted on a random 80% of the rated English posts; its
-    accuracy on the withheld 20% is logged by ``train_classifier``'s caller.
+    accuracy on the withheld 20% is logged.
     """
     from indicata.operators import text_model
 
@@ -244,7 +245,7 @@ def post_sentiment_classifier(spark: SparkSession, tables_dir: str, holdout: flo
     english = english_posts(posts)
     labelled = english.join(earliest_ratings(ratings), "post_id", "inner")
     model, accuracy = text_model.train_classifier(labelled, lexicon, holdout, seed)
-    spark.sparkContext.setJobDescription(f"post classifier held-out accuracy {accuracy}")
+    logging.getLogger(__name__).info("held-out accuracy of the post classifier: %s", accuracy)
     return text_model.predict_labels(model, english, lexicon)
 
 

@@ -38,19 +38,6 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str,
      .partitionBy(partition_col).parquet(path))
 
 
-def empty_partitions(rows: DataFrame, path: str, partition_col: str, touched: DataFrame) -> None:
-    """Leave no row in those touched partitions of ``path`` that ``rows`` has nothing for.
-
-    Replacing partitions only reaches those that still have rows. The touched
-    partition values of a micro-batch are few (the days it covers).
-    """
-    gone = touched.select(partition_col).distinct().exceptAll(rows.select(partition_col).distinct())
-    for (value,) in gone.collect():
-        folder = f"{path}/{partition_col}={value}"
-        if path_exists(rows.sparkSession, folder):
-            rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(folder)
-
-
 def read_partitions(spark, path: str, schema: str, partition_col: str, values: DataFrame):
     """Rows of the partitions whose values appear in ``values`` (empty if no table yet).
 
