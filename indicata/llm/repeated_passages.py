@@ -13,7 +13,11 @@ then longer ones, and only places that still have a rival go on. Three things ma
   around the same prefix, at the ends of a repeated passage, does the last
   round rank the single windows at full length.
 
-Records of a round travel packed, by the hash of their 32-byte prefix.
+Records of a round travel packed, by the hash of their 32-byte prefix. Of equal
+records in one block of texts only the first has to be ranked; the others are
+known repeats, and are dealt out by document. So a passage that stands in a
+large part of all documents does not fill one task. Texts move once, for the
+last round and the cuts together.
 """
 
 from __future__ import annotations
@@ -31,6 +35,18 @@ from indicata.llm.sequence_model import packed, unpacked
 from indicata.session import ensure_checkpoint_dir, ship_python_code
 
 PREFIX = 32
+BUCKETS_PER_PARTITION = 4
+# Stands for the hash of a record that is known to repeat an earlier one.
+KNOWN = np.uint64(0)
+
+
+def known_repeats(ids: np.ndarray, start: np.ndarray, *names: np.ndarray) -> np.ndarray:
+    """Which records have the names of one that stands earlier in the same block."""
+    order = np.lexsort((start, ids, *names))
+    same = np.logical_and.reduce([name[order][1:] == name[order][:-1] for name in names])
+    repeats = np.zeros(len(ids), bool)
+    repeats[order[1:][same]] = True
+    return repeats
 
 
 def chosen_places(data: np.ndarray, offsets: np.ndarray, length: int, hasher: SpanHasher) \
@@ -74,16 +90,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         raise ValueError(f"repeated passages have at least {PREFIX} bytes")
     ensure_checkpoint_dir(docs.sparkSession)
     ship_python_code()
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs, unique = numbered(docs, key)
-    texts = docs.select(F.col(ROW).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    # Whole copies of a text go as one stretch, all but the first.
-    named = texts.select("id", F.octet_length("text").cast("long").alias("size"), F.xxhash64("text").alias("name1"),
-                         F.xxhash64(F.lit(1), "text").alias("name2")).where(F.col("size") >= length)
-    repeated = named.groupBy("size", "name1", "name2").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = named.join(repeated, ["size", "name1", "name2"]).where("id > first").select(
-        "id", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).alias("windows")).checkpoint()
+    # The filter holds for all rows. With it, both joins of the texts read one shuffle.
+    texts = docs.select(F.col(ROW).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id IS NOT NULL")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -91,9 +101,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             for rows, data, offsets in text_blocks(batch):
                 prefix, stretch, start, windows = chosen_places(data, offsets, length, hasher)
                 own = np.searchsorted(offsets, start, "right") - 1
-                yield packed((prefix % np.uint64(buckets)).astype(np.int64), buckets, prefix=prefix, stretch=stretch,
-                             id=rows.column(0).to_numpy()[own], start=(start - offsets[own]).astype(np.int32),
-                             windows=windows.astype(np.int16))
+                ids = rows.column(0).to_numpy()[own]
+                known = known_repeats(ids, start, stretch, prefix)
+                bucket = np.where(known, ids % buckets, (prefix % np.uint64(buckets)).astype(np.int64))
+                prefix[known] = stretch[known] = KNOWN
+                yield packed(bucket, buckets, prefix=prefix, stretch=stretch, id=ids,
+                             start=(start - offsets[own]).astype(np.int32), windows=windows.astype(np.int16))
 
     def rank_stretches(table: pa.Table) -> pa.Table:
         prefix, stretch, ids, start, windows = (unpacked(table, c, kind) for c, kind in (
@@ -102,6 +115,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         prefix, stretch = prefix[order], stretch[order]
         new_prefix = np.r_[True, prefix[1:] != prefix[:-1]]
         first = new_prefix | np.r_[True, stretch[1:] != stretch[:-1]]
+        first &= prefix != KNOWN
         group = np.cumsum(new_prefix) - 1
         rivals = np.bincount(group, first)[group] > 1
         some = ~first | rivals
@@ -110,7 +124,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                          "windows": windows[order][some].astype(np.int64),
                          "bucket": np.where(first[some], bucket, -1).astype(np.int32)})
 
-    ranked = (texts.join(copies.select("id"), "id", "left_anti").mapInArrow(
+    ranked = (texts.mapInArrow(
         places, "bucket int, prefix binary, stretch binary, id binary, start binary, windows binary")
         .groupBy("bucket").applyInArrow(rank_stretches, "id long, start long, windows long, bucket int")).checkpoint()
     open_places = ranked.where("bucket >= 0").groupBy("id").agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("places"))
@@ -125,14 +139,15 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 each = np.repeat(np.arange(len(start)), windows)
                 at = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(windows) - windows, windows)
                 place = offsets[own[each]] + at
-                hasher.load(data)
-                yield packed(bucket[each].astype(np.int64), buckets, window=hasher.spans(place, place + length),
-                             id=rows.column(0).to_numpy()[own[each]], start=at.astype(np.int32))
+                window, ids = hasher.load(data).spans(place, place + length), rows.column(0).to_numpy()[own[each]]
+                known = known_repeats(ids, at, window)
+                window[known] = KNOWN
+                yield packed(np.where(known, ids % buckets, bucket[each]), buckets, window=window, id=ids, start=at.astype(np.int32))
 
     def rank_windows(table: pa.Table) -> pa.Table:
         window, ids, start = (unpacked(table, c, kind) for c, kind in (("window", np.uint64), ("id", np.int64), ("start", np.int32)))
         order = np.lexsort((start, ids, window))
-        later = order[1:][window[order][1:] == window[order][:-1]]
+        later = order[(window[order] == KNOWN) | np.r_[False, window[order][1:] == window[order][:-1]]]
         later = later[np.lexsort((start[later], ids[later]))]
         ids, start = ids[later], start[later].astype(np.int64)
         run = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1)][:len(ids)])
@@ -140,7 +155,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     ends = (texts.join(open_places, "id").mapInArrow(full_windows, "bucket int, window binary, id binary, start binary")
             .groupBy("bucket").applyInArrow(rank_windows, "id long, start long, windows long"))
-    cuts = (ranked.where("bucket < 0").select("id", "start", "windows").union(ends).union(copies)
+    cuts = (ranked.where("bucket < 0").select("id", "start", "windows").union(ends)
             .groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("cuts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
