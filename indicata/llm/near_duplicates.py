@@ -10,9 +10,10 @@ a large group of near copies. Signature estimates join neighbours in a region to
 candidate groups, and within these the links are confirmed on the full sets.
 
 With the default 24 trees of 4 values, a pair of similarity 0.8 shares no region
-with probability 3e-6. Where regions are crowded, this holds for the prefixes of
-4 values only: two documents that are alike there, but like few others, can part
-at a longer prefix in every tree.
+with probability 3e-6. Where regions are crowded, two documents that are alike
+but like few others can part at a longer prefix in every tree. Documents of
+crowded regions are therefore compared by their rarest shingles as well: two sets
+that overlap enough share one of them (``rare_regions``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from indicata.llm.buffers import SpanHasher, mix, text_blocks, word_spans
 from indicata.llm.components import linked_roots, smallest_reachable
 from indicata.llm.row_keys import ROW, numbered, with_keys
+from indicata.llm.sequence_model import packed, unpacked
 from indicata.session import ensure_checkpoint_dir, ship_python_code
 
 TREES, DEPTH = 24, 4
@@ -87,6 +89,51 @@ def signatures(docs: DataFrame, words: int, key: str, text: str) -> DataFrame:
         sign, "id long, n_shingles long, print1 long, print2 long, signature array<int>")
 
 
+def rare_regions(docs: DataFrame, signed: DataFrame, words: int, percent: int, most: int, key: str, text: str) -> DataFrame:
+    """(region, id, signature) of documents that share one of their rarest shingles with 1 to ``most`` - 1 others.
+
+    In one order of all shingles, from rare to frequent, two sets of the wanted
+    similarity share a shingle among the first n - percent * n / 100 + 1 of each.
+    Shingles with the same documents form one region.
+    """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher(fold_case=True)
+        for batch in batches:
+            for rows, data, offsets in text_blocks(batch):
+                shingle, first = shingle_sets(data, offsets, words, hasher)
+                yield packed((shingle % np.uint64(buckets)).astype(np.int64), buckets, shingle=shingle,
+                             id=np.repeat(rows.column(0).to_numpy(), np.diff(first)))
+
+    def count(table: pa.Table) -> pa.Table:
+        shingle, ids = unpacked(table, "shingle", np.uint64), unpacked(table, "id", np.int64)
+        order = np.argsort(shingle)
+        shingle, ids = shingle[order], ids[order]
+        run = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+        times = np.diff(np.r_[run, len(ids)])
+        members = np.add.reduceat(mix(ids.view(np.uint64)), run)
+        return pa.Table.from_batches([packed(ids % buckets, buckets, shingle=shingle, id=ids, times=np.repeat(times, times),
+                                             members=np.repeat(members, times))])
+
+    def choose(table: pa.Table) -> pa.Table:
+        shingle, ids, times, members = (unpacked(table, c, kind) for c, kind in (
+            ("shingle", np.uint64), ("id", np.int64), ("times", np.int64), ("members", np.int64)))
+        order = np.lexsort((shingle, times, ids))
+        ids, times, members = ids[order], times[order], members[order]
+        run = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        size = np.diff(np.r_[run, len(ids)])
+        rare = np.arange(len(ids)) - np.repeat(run, size) <= np.repeat(size * (100 - percent) // 100, size)
+        some = rare & (times > 1) & (times <= most)
+        return pa.table({"region": members[some], "id": ids[some]})
+
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(signed.select("id"), "id", "left_semi")
+    found = (texts.mapInArrow(spread, "bucket int, shingle binary, id binary").groupBy("bucket")
+             .applyInArrow(count, "bucket int, shingle binary, id binary, times binary, members binary").groupBy("bucket")
+             .applyInArrow(choose, "region long, id long").distinct())
+    return found.join(signed, "id").select("region", "id", "signature").checkpoint()
+
+
 def regions(signed: DataFrame, most: int = REGION_ROWS) -> Iterator[DataFrame]:
     """(region, id, signature) rows of regions with 2 to ``most`` documents, deeper where they are crowded.
 
@@ -126,6 +173,21 @@ def regions(signed: DataFrame, most: int = REGION_ROWS) -> Iterator[DataFrame]:
                                 F.col("region").alias("above"), F.col("rows").alias("rows_above"))
 
 
+def all_regions(signed: DataFrame, docs: DataFrame, words: int, percent: int, most: int, key: str, text: str) -> Iterator[DataFrame]:
+    """The regions of the forest and, for documents of crowded ones, those of rare shingles."""
+    forest = regions(signed, most)
+    yield next(forest)
+    # Only documents of crowded regions have deeper ones.
+    deeper = None
+    for region in forest:
+        yield region
+        own = region.select("id")
+        deeper = own if deeper is None else deeper.union(own)
+    crowded = signed.select("id", "signature").join(deeper.distinct(), "id", "left_semi").checkpoint()
+    if not crowded.isEmpty():
+        yield rare_regions(docs, crowded, words, percent, most, key, text)
+
+
 def region_links(region: DataFrame, least: float) -> DataFrame:
     """Links (a, b) from documents to the smallest id they resemble, by estimate, in their region."""
     bundles = max(1, region.count() // BUNDLE_ROWS)
@@ -189,7 +251,8 @@ def confirmed_links(cells: DataFrame, docs: DataFrame, words: int, percent: int,
     return cells.join(members, "id").groupBy("cell").applyInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
+                    region_rows: int = REGION_ROWS) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` of their union or more.
 
     One row per document: key, n_shingles, component_id (smallest key
@@ -199,6 +262,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     without words, null ones included, have none and link with nothing. Keys
     are integers. Of rows with the same key, or without one, each counts as a
     document; those without a key come last, and only one of a group is kept.
+    ``region_rows`` bounds how many documents are compared at once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs, unique = numbered(docs, key)
@@ -208,15 +272,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     single = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     least = percent / 100 - ESTIMATE_MARGIN
     links, places = None, None
-    for region in regions(single):
+    for region in all_regions(single, docs, words, percent, region_rows, ROW, text):
         found, own = region_links(region, least), region.select("region", "id")
         links, places = (found, own) if links is None else (links.union(found), places.union(own))
     groups = smallest_reachable(links)
     crowded = groups.groupBy("component_id").agg(F.count("*").alias("rows"))
     sized = groups.join(crowded, "component_id").checkpoint()
     # Small groups are compared as a whole, crowded ones region by region.
-    cells = sized.where(F.col("rows") <= REGION_ROWS).select(F.xxhash64(F.lit("group"), "component_id").alias("cell"), "id").union(
-        places.join(sized.where(F.col("rows") > REGION_ROWS).select("id"), "id", "left_semi").select(F.col("region").alias("cell"), "id"))
+    cells = sized.where(F.col("rows") <= region_rows).select(F.xxhash64(F.lit("group"), "component_id").alias("cell"), "id").union(
+        places.join(sized.where(F.col("rows") > region_rows).select("id"), "id", "left_semi").select(F.col("region").alias("cell"), "id"))
     components = smallest_reachable(confirmed_links(cells, docs, words, percent, ROW, text))
     roots = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         "n_shingles", "print1", "print2", F.coalesce("component_id", "first").alias("component_id"))

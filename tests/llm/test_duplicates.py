@@ -74,6 +74,15 @@ def test_crowded_regions_lose_no_document(spark):
     assert set(groups(links, range(3000)).values()) == {0}
 
 
+def test_pairs_within_a_crowd_are_found(spark):
+    """Invented pages of one template: pairs share 82% of their shingles, all others 75%."""
+    own = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    texts = [f"{own('template', 400)} {own(f'pair{i // 2}', 20)} {own(f'page{i}', 40)}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = near_duplicates(docs, words=4, region_rows=50).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_repeated_passages(copies):
     texts, docs = copies
     got, seen = {r.doc_id: r for r in remove_repeats(docs, 100).collect()}, set()
