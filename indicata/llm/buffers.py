@@ -21,8 +21,9 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(BASE, -1, 1 << 64)
 
 
-def text_blocks(batch: pa.RecordBatch, text: int = -1) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of a batch with about BLOCK_BYTES of text: (rows, bytes, row offsets).
+def text_blocks(batch: pa.RecordBatch, text: int = -1, size: int = BLOCK_BYTES) \
+        -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of a batch with about ``size`` bytes of text: (rows, bytes, row offsets).
 
     A single longer text forms a slice of its own. Null texts are empty.
     """
@@ -32,7 +33,7 @@ def text_blocks(batch: pa.RecordBatch, text: int = -1) -> Iterator[tuple[pa.Reco
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     start = 0
     while start < len(column):
-        stop = int(np.searchsorted(ends, ends[start] + BLOCK_BYTES, "right")) - 1
+        stop = int(np.searchsorted(ends, ends[start] + size, "right")) - 1
         stop = min(max(stop, start + 1), len(column))
         yield (batch.slice(start, stop - start), raw[ends[start]:ends[stop]],
                ends[start:stop + 1] - ends[start])

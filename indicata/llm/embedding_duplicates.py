@@ -76,6 +76,8 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.98, cell_rows: in
         own = np.stack(drawn[drawn.map(len) == size].to_numpy())
         own = own / np.abs(own).max(1, keepdims=True)
         means[int(size)] = spherical_means(own / np.linalg.norm(own, axis=1, keepdims=True), -(-largest // cell_rows))
+    # Distances of unit centroids, from their products.
+    apart = {size: np.sqrt(np.maximum(2 - 2 * own @ own.T, 0)) for size, own in means.items()}
     reach = np.sqrt(2 - 2 * cosine) + 1e-9
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +93,8 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.98, cell_rows: in
                 centres = means.get(int(size), np.eye(1, size))
                 near = x @ centres.T
                 home = near.argmax(1)
-                apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-                row, cell = np.nonzero(near.max(1, keepdims=True) - near <= reach * apart[home] + 1e-12)
+                between = apart.get(int(size), np.zeros((1, 1)))[home]
+                row, cell = np.nonzero(near.max(1, keepdims=True) - near <= reach * between + 1e-7)
                 yield pa.RecordBatch.from_arrays(
                     [own.column("label").take(pa.array(row)), pa.array(np.full(len(row), size, np.int32)),
                      pa.array(cell.astype(np.int32)), own.column("first").take(pa.array(row)),

@@ -29,6 +29,8 @@ from indicata.session import ship_python_code
 CLASSES, END = 4096, 0
 STATES = 8
 STRETCH = 512
+# The recursions take one step a token for all texts of a block at once, so larger blocks are faster.
+TRAINING_BYTES = 4 << 20
 FREQUENT_WORDS = 20_000
 
 
@@ -171,12 +173,12 @@ def train(texts: DataFrame, draw: Column, tokens_of: np.ndarray, rounds: int = 7
             now, hasher = Model(*shared.value), SpanHasher(fold_case=True)
             total = np.zeros(now.start.size + now.move.size + now.emit.size)
             for batch in batches:
-                for _, data, offsets in text_blocks(batch):
+                for _, data, offsets in text_blocks(batch, size=TRAINING_BYTES):
                     _, classes, first = tokens(data, offsets, hasher)
                     classes, first = with_ends(classes, first)
                     cuts = np.unique(np.r_[first, np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(first, first[1:])])])
                     total += np.concatenate([part.ravel() for part in now.expected_counts(classes, cuts)])
-            some = np.flatnonzero(total > 1e-3)
+            some = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "expected"])
 
         counts = np.zeros(model.start.size + model.move.size + model.emit.size)
