@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from indicata.llm.buffers import SpanHasher, text_blocks
 from indicata.llm.row_keys import ROW, numbered, with_keys
@@ -75,13 +76,15 @@ def chosen_places(data: np.ndarray, offsets: np.ndarray, length: int, hasher: Sp
     return grams[place[first]], hasher.spans(start, start + windows - 1 + length), start, windows
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text",
+                   carry: Column | None = None) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller key, or before it in the same
     document; strings are judged on the input and never cross documents. One
     row per document: key, n_bytes, n_removed, n_spans (removed runs) and kept
-    (the other bytes, which may split a character at a cut). Null texts are
+    (the other bytes, which may split a character at a cut). A column given as
+    ``carry`` goes along as carried, so that it need not be joined again. Null texts are
     empty. ``length`` is at least 32 bytes. Keys are integers. Of rows with the
     same key, or without one, each counts as a document, and those without a
     key come last.
@@ -93,7 +96,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs, unique = numbered(docs, key)
     # The filter holds for all rows. With it, both joins of the texts read one shuffle.
-    texts = docs.select(F.col(ROW).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id IS NOT NULL")
+    texts = docs.select(F.col(ROW).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        (F.lit(True) if carry is None else carry).alias("carried")).where("id IS NOT NULL")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -104,18 +108,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 ids = rows.column(0).to_numpy()[own]
                 known = known_repeats(ids, start, stretch, prefix)
                 bucket = np.where(known, ids % buckets, (prefix % np.uint64(buckets)).astype(np.int64))
-                prefix[known] = stretch[known] = KNOWN
-                yield packed(bucket, buckets, prefix=prefix, stretch=stretch, id=ids,
+                stretch[known] = KNOWN
+                # Half a hash will do: places that share it by chance are only looked at more closely.
+                yield packed(bucket, buckets, prefix=(prefix >> np.uint64(32)).astype(np.uint32), stretch=stretch, id=ids,
                              start=(start - offsets[own]).astype(np.int32), windows=windows.astype(np.int16))
 
     def rank_stretches(table: pa.Table) -> pa.Table:
         prefix, stretch, ids, start, windows = (unpacked(table, c, kind) for c, kind in (
-            ("prefix", np.uint64), ("stretch", np.uint64), ("id", np.int64), ("start", np.int32), ("windows", np.int16)))
+            ("prefix", np.uint32), ("stretch", np.uint64), ("id", np.int64), ("start", np.int32), ("windows", np.int16)))
         order = np.lexsort((start, ids, stretch, prefix))
         prefix, stretch = prefix[order], stretch[order]
         new_prefix = np.r_[True, prefix[1:] != prefix[:-1]]
         first = new_prefix | np.r_[True, stretch[1:] != stretch[:-1]]
-        first &= prefix != KNOWN
+        first &= stretch != KNOWN
         group = np.cumsum(new_prefix) - 1
         rivals = np.bincount(group, first)[group] > 1
         some = ~first | rivals
@@ -124,7 +129,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                          "windows": windows[order][some].astype(np.int64),
                          "bucket": np.where(first[some], bucket, -1).astype(np.int32)})
 
-    ranked = (texts.mapInArrow(
+    ranked = (texts.select("id", "text").mapInArrow(
         places, "bucket int, prefix binary, stretch binary, id binary, start binary, windows binary")
         .groupBy("bucket").applyInArrow(rank_stretches, "id long, start long, windows long, bucket int")).checkpoint()
     open_places = ranked.where("bucket >= 0").groupBy("id").agg(F.collect_list(F.struct("bucket", "start", "windows")).alias("places"))
@@ -133,7 +138,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         hasher = SpanHasher()
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, 1):
-                lists = rows.column(2)
+                lists = rows.column("places")
                 bucket, start, windows = (x.to_numpy() for x in lists.flatten().flatten())
                 own = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
                 each = np.repeat(np.arange(len(start)), windows)
@@ -162,7 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, 1):
                 kept, counts = [], np.zeros((len(rows), 2), np.int64)
-                for i, own in enumerate(rows.column(2)):
+                for i, own in enumerate(rows.column("cuts")):
                     raw = data[offsets[i]:offsets[i + 1]]
                     if own.is_valid:
                         start, windows = (x.to_numpy() for x in own.values.flatten())
@@ -172,10 +177,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                         raw = raw[~gone]
                     kept.append(raw.tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.diff(offsets)), pa.array(counts[:, 0]), pa.array(counts[:, 1]), pa.array(kept, pa.binary())],
-                    ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    [rows.column(0), pa.array(np.diff(offsets)), pa.array(counts[:, 0]), pa.array(counts[:, 1]), pa.array(kept, pa.binary()),
+                     rows.column("carried")], ["id", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
-    found = texts.join(cuts, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept binary").add(texts.schema["carried"])
+    found = texts.join(cuts, "id", "left").mapInArrow(cut, schema)
+    found = found.drop("carried") if carry is None else found
     return with_keys(found.withColumnRenamed("id", ROW), docs, key, unique)
 
 
