@@ -42,12 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stood earlier; every document stays."""
     rows, _ = numbered(docs, "doc_id")
-    cut = repeated_passages.remove_repeats(rows, key=ROW).where("n_removed > 0").select(
-        ROW, repeated_passages.as_text("kept").alias("_kept"))
-    return rows.join(cut, ROW, "left").select(
-        *[{"text": F.coalesce("_kept", "text").alias("text"),
-           "n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept"))
-           .cast(docs.schema["n_chars"].dataType).alias("n_chars")}.get(name, F.col(name)) for name in docs.columns])
+    others = F.struct(F.col("text").isNull().alias("missing"), F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    cut = repeated_passages.remove_repeats(rows, key=ROW, carry=others).withColumn(
+        "text", F.when(~F.col("carried.missing"), repeated_passages.as_text("kept")))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("carried.row.n_chars"))
+           .cast(docs.schema["n_chars"].dataType).alias("n_chars")}
+    return cut.select(*[new[name] if name in new else F.col("carried.row").getField(name).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
