@@ -14,8 +14,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,21 +126,23 @@ def predict(text: Column | str, model: LanguageFilter) -> Column:
 
     shared = SparkSession.getActiveSession().sparkContext.broadcast((model.languages, model.masks))
 
-    @F.pandas_udf("struct<lang:string,score:double>")
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, masks = shared.value
         known, hasher = LanguageFilter(languages, masks), SpanHasher(fold_case=True)
         for texts in batches:
-            names, scores = [], []
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
-            for rows, data, offsets in text_blocks(batch) if languages else ():
+            lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            best, score = [], []
+            for _, data, offsets in text_blocks(pa.RecordBatch.from_arrays([texts], ["text"])) if languages else ():
                 shares = known.shares(data, offsets, hasher)
-                names += [languages[i] for i in shares.argmax(1)]
-                scores += shares.max(1).tolist()
-            found = pd.DataFrame({"lang": names or [None] * len(texts), "score": scores or [0.0] * len(texts)})
-            letters = np.array([text is not None and has_letter(text) for text in texts], bool)
-            found.loc[~letters | found["lang"].isna(), ["lang", "score"]] = UNDETERMINED, 0.0
-            yield found
+                best.append(shares.argmax(1))
+                score.append(shares.max(1))
+            found = lettered & bool(languages)
+            names = pa.array([*languages, UNDETERMINED], pa.string())
+            at = np.where(found, np.concatenate(best), len(languages)) if best else np.full(len(texts), len(languages))
+            yield pa.StructArray.from_arrays(
+                [names.take(pa.array(at)), pa.array(np.where(found, np.concatenate(score), 0.0) if score else np.zeros(len(texts)))],
+                ["lang", "score"])
 
     return label(spaced(text))
 
@@ -150,10 +152,6 @@ def spaced(text: Column | str) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 
 
-def has_letter(text: str) -> bool:
-    return any(map(str.isalpha, text))
-
-
 def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced."""
     found = docs.withColumn("lang_pred", predict(text, model))
