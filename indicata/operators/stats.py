@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -227,6 +228,40 @@ def ols_one_vs_many(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     return res.select("x_name", F.col("n").cast("long"), "slope", "intercept", "r2")
 
 
+def joint_fit(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
+    """One least-squares fit of y on all xs together: factor, n, coefficient, effect, r2.
+
+    Rows that lack y or a factor are left out. ``effect`` is the coefficient in
+    standard deviations of y for one standard deviation of the factor. All
+    three results are null where the best fit is not unique, and effect and r2
+    where y is constant. Spark gathers the covariances in one pass; only these
+    few numbers are solved here, in units of standard deviations.
+    """
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in (y, *xs)]).dropna()
+    names = [*xs, y]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    n, *found = rows.agg(F.count(F.lit(1)), *[F.covar_pop(a, b) for a, b in pairs]).first()
+    k, unique = len(xs), False
+    if n > k:
+        cov = np.zeros((k + 1, k + 1))
+        for (a, b), value in zip(pairs, found, strict=True):
+            i, j = names.index(a), names.index(b)
+            cov[i, j] = cov[j, i] = value
+        spread = np.sqrt(cov.diagonal())
+        if (spread[:k] > 0).all():
+            alike = cov[:k, :k] / np.outer(spread[:k], spread[:k])
+            unique = np.linalg.matrix_rank(alike, tol=1e-10, hermitian=True) == k
+    fits = [(x, n, None, None, None) for x in xs]
+    if unique:
+        slopes = np.linalg.solve(alike, cov[:k, k] / spread[:k])
+        varies = spread[k] > 0
+        effects = slopes / spread[k] if varies else slopes
+        r2 = float(effects @ (cov[:k, k] / spread[:k] / spread[k])) if varies else None
+        fits = [(x, n, float(slope / s), float(effect) if varies else None, r2)
+                for x, slope, s, effect in zip(xs, slopes, spread, effects)]
+    return df.sparkSession.createDataFrame(fits, "factor string, n bigint, coefficient double, effect double, r2 double")
+
+
 def ols_band(df: DataFrame, y: str, x: str, points: int = 100, z: float = Z95) -> DataFrame:
     """Fitted line with a normal confidence band on an evenly spaced grid.
 
@@ -283,6 +318,6 @@ def compare_measures(df: DataFrame, key: str, a: str, b: str, names: tuple[str,
 
 __all__ = [
     "box_stats", "compare_measures", "fit_columns", "group_mean_ci", "histogram",
-    "iqr_fences", "iqr_flags", "iqr_outliers", "kde", "kde_binned", "mean_ci_columns",
+    "iqr_fences", "iqr_flags", "iqr_outliers", "joint_fit", "kde", "kde_binned", "mean_ci_columns",
     "ols_band", "ols_fit", "ols_one_vs_many",
 ]

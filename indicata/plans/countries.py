@@ -393,6 +393,45 @@ def country_name_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_match_audit(survey, sources)
 
 
+def same_name(c):
+    """What spellings of one country's name have in common."""
+    s = F.trim(F.lower(c))
+    s = F.regexp_replace(s, r"\.$", "")
+    s = F.regexp_replace(s, r"^the ", "")
+    s = F.replace(s, F.lit("&"), F.lit("and"))
+    return F.regexp_replace(s, r", republic of$", " rep")
+
+
+def name_crosswalk(sources: dict[str, DataFrame], standard: str) -> DataFrame:
+    """source, name, country, match: one common country name for every spelling in every source.
+
+    ``sources`` maps a source name to a one-column frame of its names. The
+    common name is the ``standard`` source's (match ``exact`` or ``spelling``),
+    the smallest if it has several alike. A name that is not alike to any of them
+    takes the smallest alike name of all sources (match ``none``).
+    """
+    names = None
+    for source, frame in sources.items():
+        part = frame.select(F.col(frame.columns[0]).alias("name"), F.lit(source).alias("source"))
+        names = part if names is None else names.union(part)
+    # One row for each spelling, so the groups of alike names stay small however long the sources are.
+    spellings = names.where("name IS NOT NULL").groupBy("name").agg(F.collect_set("source").alias("sources"))
+    listed = F.array_contains("sources", standard)
+    alike = Window.partitionBy(same_name(F.col("name")))
+    known = spellings.select("name", "sources", listed.alias("listed"), F.min("name").over(alike).alias("smallest"),
+                             F.min(F.when(listed, F.col("name"))).over(alike).alias("standard"))
+    return known.select(
+        F.explode("sources").alias("source"), "name",
+        F.when(F.col("listed"), F.col("name")).otherwise(F.coalesce("standard", "smallest")).alias("country"),
+        F.when(F.col("listed"), "exact").when(F.col("standard").isNotNull(), "spelling").otherwise("none").alias("match"))
+
+
+def country_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source's spelling of a country beside one common name, to join sources without losing countries."""
+    columns = (("survey_2015", "country"), *NAME_SOURCES)
+    return name_crosswalk({name: read_table(spark, tables_dir, name).select(column) for name, column in columns}, "survey_2015")
+
+
 # --------------------------------------------------------------------------
 # CSV export and the end-to-end job
 # --------------------------------------------------------------------------

@@ -8,7 +8,7 @@ the panel collapse them first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.operators import profile, stats
@@ -29,6 +29,8 @@ HISTOGRAM_EDGES = tuple(float(e) for e in range(35, 95, 5))  # 35, 40, ..., 90
 MAX_NULL_SHARE = 0.2
 SKEW_THRESHOLD = 1.0
 KEY_COLUMNS = ("country", "year")
+# Measures that no country can have at 0: there it stands for a missing value.
+ZERO_IS_MISSING = ("schooling", "income_composition_of_resources")
 
 
 def _health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,3 +228,42 @@ def region_health_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("life_expectancy").alias("mean_life_expectancy"),
         F.avg("adult_mortality").alias("mean_adult_mortality"),
         F.avg("schooling").alias("mean_schooling"))
+
+
+def fill_years(panel: DataFrame, measures: list[str], first: int, last: int, key: str = "country", year: str = "year") -> DataFrame:
+    """Every key and year from ``first`` to ``last``, with gaps filled from the key's own other years.
+
+    A missing value between two known ones lies on the straight line through
+    the nearest of them; before the first and after the last it equals the
+    nearest. ``filled`` counts the measures of a row that got a value. Rows
+    that repeat a key and year count as one, with the smallest known value.
+
+    The years of a key travel together as one map, so the empty years are made
+    and filled without a further shuffle; a key never has more rows than years.
+    """
+    rows = panel.where(F.col(year).between(first, last)).groupBy(key, year).agg(
+        *[F.min(F.col(m).cast("double")).alias(m) for m in measures])
+    by_year = rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(year, F.struct(*measures)))).alias("known"))
+    grid = by_year.select(key, "known", F.explode(F.sequence(F.lit(first), F.lit(last))).alias(year)).select(
+        key, year, F.try_element_at("known", F.col(year)).alias("now"))
+    order = Window.partitionBy(key).orderBy(year)
+    past, future = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+    near = {}
+    for m in measures:
+        point = F.when(F.col("now")[m].isNotNull(), F.struct(F.col(year).alias("at"), F.col("now")[m].alias("value")))
+        near[f"{m}_before"], near[f"{m}_after"] = F.last(point, True).over(past), F.first(point, True).over(future)
+
+    def value(m: str):
+        a, b = F.col(f"{m}_before"), F.col(f"{m}_after")
+        line = a["value"] + (b["value"] - a["value"]) * (F.col(year) - a["at"]) / (b["at"] - a["at"])
+        return F.coalesce(F.col("now")[m], F.when(a["at"] < b["at"], line), a["value"], b["value"])
+
+    got = [(F.col("now")[m].isNull() & F.coalesce(F.col(f"{m}_before"), F.col(f"{m}_after")).isNotNull()).cast("int") for m in measures]
+    return grid.withColumns(near).select(key, year, *[value(m).alias(m) for m in measures], sum(got, F.lit(0)).alias("filled"))
+
+
+def complete_health_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The health panel without holes: every country in every panel year, gaps estimated from its other years."""
+    health = _health(spark, tables_dir)
+    known = health.withColumns({m: F.when(F.col(m) != 0, F.col(m)) for m in ZERO_IS_MISSING})
+    return fill_years(known, [c for c in health.columns if c not in (*KEY_COLUMNS, "status")], *PANEL_YEARS)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.operators.regression import estimate
 from indicata.plans.countries import distinct_health
+from indicata.sources.csv import SURVEY_HEADERS, read_survey_csv
 from indicata.sources.tables import read_table, read_tables
 
 # The 2019 survey's columns under the names of the 2015 survey.
@@ -90,3 +92,16 @@ def life_expectancy_estimate(spark: SparkSession, tables_dir: str, withhold: flo
     inputs = health.withColumns({"developed": (F.col("status") == "Developed").cast("double"), "period": F.col("year").cast("double")})
     return estimate(inputs, "life_expectancy", "country", [*measures, "developed", "period"], withhold).select(
         "country", "year", "estimate", "withheld")
+
+
+def survey_history(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
+    """All yearly happiness surveys (CSV ``paths`` by year) in one table, one row per file row.
+
+    Years whose file has no region take that of the latest earlier year that
+    has one for exactly the same country name.
+    """
+    rows = reduce(DataFrame.union, [read_survey_csv(spark, path, year) for year, path in sorted(paths.items())])
+    earlier = Window.partitionBy("country").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("region").isNotNull(), F.struct("year", "region"))).over(earlier)["region"]
+    without = [year for year in paths if "region" not in SURVEY_HEADERS[year]]
+    return rows.withColumn("region", F.when(F.col("year").isin(without), last).otherwise(F.col("region")))

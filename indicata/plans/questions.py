@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicata.functions.parse import parse_percent_columns
 from indicata.operators import stats
 from indicata.operators.impute import impute_global_mean
 from indicata.operators.relational import filter_not_equal, with_global_position
@@ -149,3 +150,65 @@ def sorted_gdp_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = with_global_position(
         df, [F.col("gdp_per_capita").asc_nulls_last(), F.col("country").asc()])
     return ranked.select(F.col("position").cast("long"), "country", "gdp_per_capita")
+
+
+HAPPINESS_FACTORS = ("gini", "unemployment", "life_expectancy", "gdp_total")
+
+
+def happiness_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each of four factors matters for 2015 happiness when all are considered together.
+
+    Unemployment is read as a signed decimal, and nothing is filled.
+    """
+    t = C.load_country_sources(spark, tables_dir)
+    rows = C.integrate_sources(t["survey_2015"], t["health"], t["profile"], t["survey_2019"])
+    rows = C.add_development_features(C.replace_gdp(parse_percent_columns(rows, corrected=True), t["gdp_wide"]))
+    return stats.joint_fit(rows, "happiness_score", HAPPINESS_FACTORS)
+
+
+# The research questions: (question, measures, factors). A measure is fitted on
+# a numeric factor, and averaged over the groups of region or status.
+RESEARCH_QUESTIONS = (
+    (1, ("literacy",), LITERACY_DRIVERS),
+    (2, ("happiness_score",), INEQUALITY_MEASURES),
+    (3, ("gdp_per_capita", "adult_mortality"), ("region",)),
+    (4, ("population",), ("area",)),
+    (5, ("unemployment",), UNEMPLOYMENT_DRIVERS),
+    (6, ("schooling",), ("status",)),
+    (7, ("happiness_score",), ("life_expectancy",)),
+    (8, ("gdp_total",), ("region",)),
+    (8, ("happiness_score",), ("gdp_total",)),
+    (9, ("population_density",), ("region",)),
+    (9, ("measles",), ("population_density",)),
+    (10, ("gni_per_capita", "gdp_per_capita"), ("region",)),
+    (11, ("happiness_score", "happiness_2019"), ("region",)),
+    (12, ("life_expectancy_2000", "life_expectancy"), ("region",)),
+)
+GROUPS = ("region", "status")
+
+
+def answer_questions(countries: DataFrame, questions=RESEARCH_QUESTIONS) -> DataFrame:
+    """question, measure, factor, level, n, mean, slope, intercept, r2 over a cleaned country table.
+
+    Every country becomes one row for each pair of measure and factor, which
+    the aggregation combines before its shuffle, so all questions are answered
+    in a single pass. Fits are present without countries too.
+    """
+    pairs = [(q, m, f) for q, measures, factors in questions for m in measures for f in factors]
+    cells = [F.struct(F.lit(q).alias("question"), F.lit(m).alias("measure"), F.lit(f).alias("factor"),
+                      (F.col(f) if f in GROUPS else F.lit("all")).alias("level"), F.col(m).cast("double").alias("y"),
+                      (F.lit(None) if f in GROUPS else F.col(f)).cast("double").alias("x")) for q, m, f in pairs]
+    rows = countries.select(F.inline(F.array(*cells))).where("level IS NOT NULL")
+    fits = countries.sparkSession.createDataFrame([(q, m, f, "all", None, None) for q, m, f in pairs if f not in GROUPS], rows.schema)
+    n, slope, intercept, r2 = stats.fit_columns(F.col("y"), F.col("x"))
+    fitted = F.col("level_kind") == "fit"
+    found = rows.union(fits).withColumn("level_kind", F.when(F.col("factor").isin(*GROUPS), "group").otherwise("fit")).groupBy(
+        "question", "measure", "factor", "level", "level_kind").agg(n.alias("pairs"), F.count("y").alias("values"), F.avg("y").alias("mean"),
+                                                                    slope, intercept, r2)
+    return found.select("question", "measure", "factor", "level", F.when(fitted, F.col("pairs")).otherwise(F.col("values")).alias("n"),
+                        F.when(~fitted, F.col("mean")).alias("mean"), "slope", "intercept", "r2")
+
+
+def research_questions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and integrate the country data, then answer all twelve research questions in one table."""
+    return answer_questions(C.cleaned_feature_table(spark, tables_dir))

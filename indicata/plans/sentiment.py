@@ -190,6 +190,29 @@ def country_sentiment_for_period(spark: SparkSession, tables_dir: str, since: dt
     return result
 
 
+def weekly_sentiment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's mean polarity by week (from Monday, UTC), its change from the week before, and the change's standard error.
+
+    All English posts of a country count, each once, as its earliest delivered
+    copy. Copies are scored where they are read, so no text is shuffled.
+    """
+    posts, lexicon = _tables(spark, tables_dir, "posts", "lexicon")
+    _, pmap = place_map(spark, tables_dir)
+    copies = S.posts_in_period(posts).join(pmap, "place_id").select(
+        F.struct("post_id", "received_at", "created_at", "country").alias("copy"), "text")
+    first = S.polarity_by_join(copies, lexicon, key="copy").groupBy("copy.post_id").agg(
+        F.min(F.struct("copy.received_at", "copy.created_at", "copy.country", "polarity")).alias("post"))
+    weeks = first.groupBy(F.col("post.country").alias("country"), F.trunc(utc_day(F.col("post.created_at")), "week").alias("week")).agg(
+        F.count("*").alias("posts"), F.avg("post.polarity").alias("mean_polarity"),
+        (F.var_samp("post.polarity") / F.count("*")).alias("error2"))
+    by_week = Window.partitionBy("country").orderBy("week")
+    before = F.lag(F.struct("week", "mean_polarity", "error2")).over(by_week)
+    return weeks.withColumn("before", before).withColumn(
+        "before", F.when(F.col("before.week") == F.date_sub("week", 7), F.col("before"))).select(
+        "country", "week", "posts", "mean_polarity", (F.col("mean_polarity") - F.col("before.mean_polarity")).alias("change"),
+        F.sqrt(F.col("error2") + F.col("before.error2")).alias("change_error"))
+
+
 # --------------------------------------------------------------------------
 # Ratings and models
 # --------------------------------------------------------------------------

@@ -83,6 +83,30 @@ SURVEY_2019_SOURCE_COLUMNS = [
     ("Generosity", "generosity", "double"), ("Perceptions of corruption", "perceptions_of_corruption", "double"),
 ]
 
+# The happiness survey's file of each year: its headers, under the names and types of the 2015 survey.
+SURVEY_MEASURES = ("happiness_rank", "happiness_score", "economy_gdp_per_capita", "family", "health_life_expectancy",
+                   "freedom", "trust_government_corruption", "generosity")
+_SURVEY_2018_HEADERS = {
+    "country": "Country or region", "happiness_rank": "Overall rank", "happiness_score": "Score",
+    "economy_gdp_per_capita": "GDP per capita", "family": "Social support",
+    "health_life_expectancy": "Healthy life expectancy", "freedom": "Freedom to make life choices",
+    "trust_government_corruption": "Perceptions of corruption", "generosity": "Generosity",
+}
+_SURVEY_2015_HEADERS = {ours: source for source, ours, _ in SURVEY_2015_SOURCE_COLUMNS
+                        if ours in ("country", "region", *SURVEY_MEASURES)}
+SURVEY_HEADERS = {
+    2015: _SURVEY_2015_HEADERS,
+    2016: _SURVEY_2015_HEADERS,
+    2017: {
+        "country": "Country", "happiness_rank": "Happiness.Rank", "happiness_score": "Happiness.Score",
+        "economy_gdp_per_capita": "Economy..GDP.per.Capita.", "family": "Family",
+        "health_life_expectancy": "Health..Life.Expectancy.", "freedom": "Freedom",
+        "trust_government_corruption": "Trust..Government.Corruption.", "generosity": "Generosity",
+    },
+    2018: _SURVEY_2018_HEADERS,
+    2019: _SURVEY_2018_HEADERS,
+}
+
 # The GDP file has one column a year; the country job uses that of its own year.
 GDP_SOURCE_COLUMNS = [("Country Name", "country_name", "string"), ("2015", "y2015", "double")]
 
@@ -138,6 +162,14 @@ def read_country_csvs(spark: SparkSession, paths: dict[str, str]) -> dict[str, D
             for name, columns in COUNTRY_SOURCES.items()}
 
 
+def read_survey_csv(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """country, year, region (null where the year's file has none) and the measures of one yearly survey."""
+    types = {"country": "string", "region": "string", "happiness_rank": "int"}
+    found = read_csv_by_header(spark, path, [(source, ours, types.get(ours, "double")) for ours, source in SURVEY_HEADERS[year].items()])
+    region = F.col("region") if "region" in found.columns else F.lit(None).cast("string")
+    return found.select("country", F.lit(year).alias("year"), region.alias("region"), *SURVEY_MEASURES)
+
+
 def write_csv(df: DataFrame, path: str, foreign: bool = False) -> None:
     """Write a headed UTF-8 CSV folder in the place of an earlier output there.
 

@@ -57,6 +57,10 @@ CASES = [
     (sentiment.resolve_country_places, "resolve_country_places", ["country"]),
     (indicators.country_indicator_panel, "country_indicator_panel", ["country", "year", "source", "indicator"]),
     (indicators.gdp_source_audit, "gdp_source_audit", ["country", "year"]),
+    (health.complete_health_panel, "complete_health_panel", ["country", "year"]),
+    (countries.country_name_crosswalk, "country_name_crosswalk", ["source", "name"]),
+    (questions.research_questions_report, "research_questions_report", ["question", "measure", "factor", "level"]),
+    (sentiment.weekly_sentiment_change, "weekly_sentiment_change", ["country", "week"]),
     (sentiment.sentiment_scorer_agreement, "sentiment_scorer_agreement", ["label", "scored_label"]),
     (sentiment.late_arrivals_per_day, "late_arrivals_per_day", ["day"]),
     (sentiment.post_polarity, "post_polarity", ["post_id"]),

@@ -186,3 +186,29 @@ def test_approx_median_fill_rank_bound(spark, request, which):
         assert sum(v > m for v in vals) <= n / 2 + 0.01 * n
         per_group.setdefault((o["region"], o["status"]), set()).add(m)
     assert all(len(s) == 1 for s in per_group.values())
+
+
+def test_joint_fit_equals_least_squares_in_any_unit(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 3))
+    y = 2 + x @ [1.0, -0.5, 0.0] + rng.normal(size=60) * 0.1
+    rows = [(*map(float, r), float(v)) for r, v in zip(x * [1.0, 1e12, 1e-6], y)] + [(None, 1.0, 1.0, 5.0)]
+    got = stats.joint_fit(spark.createDataFrame(rows, "a double, b double, c double, y double"), "y", ["a", "b", "c"]).collect()
+    best, left = np.linalg.lstsq(np.c_[np.ones(60), x], y, rcond=None)[:2]
+    np.testing.assert_allclose([r["coefficient"] * unit for r, unit in zip(got, (1.0, 1e12, 1e-6))], best[1:], rtol=1e-8)
+    np.testing.assert_allclose([r["effect"] for r in got], best[1:] * x.std(0) / y.std(), rtol=1e-8)
+    assert {r["n"] for r in got} == {60}
+    assert got[0]["r2"] == pytest.approx(1 - left[0] / ((y - y.mean()) ** 2).sum())
+
+
+@pytest.mark.parametrize("rows,known", [
+    ([], (False, False)),
+    ([(1.0, 2.0, 1.0), (2.0, 1.0, 5.0)], (False, False)),  # two rows leave many best fits
+    ([(float(i), 7.0, float(i * i)) for i in range(9)], (False, False)),  # a constant factor
+    ([(float(i), 3.0 * i + 1, float(i * i)) for i in range(9)], (False, False)),  # factors on one line
+    ([(float(i), float(i * i), 4.0) for i in range(9)], (True, False)),  # a constant measure
+])
+def test_joint_fit_without_a_single_answer(spark, rows, known):
+    for row in stats.joint_fit(spark.createDataFrame(rows, "a double, b double, y double"), "y", ["a", "b"]).collect():
+        assert (row["coefficient"] is not None, row["effect"] is not None) == known
+        assert row["r2"] is None and row["n"] == len(rows)
