@@ -58,13 +58,56 @@ class Model:
         out[order] = total
         return out
 
-    def expected_counts(self, classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, transitions and emissions of equal states over all sequences."""
-        length = np.diff(first)
+    def passages(self, classes: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Per stretch, the weight of each state behind it by the state before it (each matrix up to a factor)."""
         order = np.argsort(-length, kind="stable")
-        begin, length = first[:-1][order], length[order]
+        begin, length, k = begin[order], length[order], len(self.start)
+        through = np.tile(np.eye(k), (len(order), 1, 1))
+        for t in range(int(length.max(initial=0))):
+            n = int(np.searchsorted(-length, -t, "left"))
+            step = ((through[:n] * self.emit[classes[begin[:n] + t]][:, None]).reshape(-1, k) @ self.move).reshape(n, k, k)
+            through[:n] = step / step.sum((1, 2), keepdims=True)
+        out = np.empty_like(through)
+        out[order] = through
+        return out
+
+    def boundaries(self, classes: np.ndarray, begin: np.ndarray, length: np.ndarray, nth: np.ndarray, last: np.ndarray) \
+            -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch, the states expected from what stands before it, and the weight that what follows gives to each.
+
+        ``nth`` is a stretch's place in its text; ``last`` marks those that end one.
+        """
+        enter, leave = np.tile(self.start, (len(begin), 1)), np.ones((len(begin), len(self.start)))
+        cut = np.flatnonzero((nth > 0) | ~last)
+        through = np.empty((len(begin), *self.move.shape))
+        through[cut] = self.passages(classes, begin[cut], length[cut])
+        by_place = np.argsort(nth[cut], kind="stable")
+        places = np.split(cut[by_place], np.flatnonzero(np.diff(nth[cut][by_place])) + 1) if len(cut) else []
+        for at in places[1:]:
+            ahead = np.einsum("ni,nij->nj", enter[at - 1], through[at - 1])
+            enter[at] = ahead / ahead.sum(1, keepdims=True)
+        for at in reversed(places[1:]):
+            behind = np.einsum("nij,nj->ni", through[at], leave[at])
+            leave[at - 1] = behind / behind.sum(1, keepdims=True)
+        return enter, leave
+
+    def expected_counts(self, classes: np.ndarray, first: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, transitions and emissions of equal states over all sequences.
+
+        The recursions take one step a token for all sequences at once. So that
+        a few long ones do not set the number of steps, sequences are read in
+        stretches side by side, each from the exact states at its two ends.
+        """
+        pieces = -(-np.diff(first) // stretch)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = np.repeat(first[:-1], pieces) + nth * stretch
+        end = np.minimum(begin + stretch, np.repeat(first[1:], pieces))
+        last = end == np.repeat(first[1:], pieces)
+        enter, leave = self.boundaries(classes, begin, end - begin, nth, last)
+        order = np.argsort(begin - end, kind="stable")
+        begin, length, nth, last, leave = begin[order], (end - begin)[order], nth[order], last[order], leave[order]
         active = [int(np.searchsorted(-length, -t, "left")) for t in range(int(length.max(initial=0)))]
-        ahead, scales, state = [], [], np.tile(self.start, (len(order), 1))
+        ahead, scales, state = [], [], enter[order]
         for t, n in enumerate(active):
             state = state[:n] * self.emit[classes[begin[:n] + t]]
             scales.append(state.sum(1))
@@ -74,18 +117,21 @@ class Model:
         move, emit = np.zeros_like(self.move), np.zeros_like(self.emit)
         behind, start, seen, weight = np.ones((0, len(self.start))), np.zeros(len(self.start)), [], []
         for t in reversed(range(len(active))):
-            n = active[t]
-            back = np.ones((n, len(self.start)))
-            if len(behind):
-                m = len(behind)
-                next_ = behind * self.emit[classes[begin[:m] + t + 1]] / scales[t + 1][:, None]
-                move += ahead[t][:m].T @ next_
-                back[:m] = next_ @ self.move.T
+            n, m = active[t], len(behind)
+            next_ = leave[:n].copy()
+            if m:
+                next_[:m] = behind * self.emit[classes[begin[:m] + t + 1]] / scales[t + 1][:, None]
+            back = next_ @ self.move.T
+            ends = last[m:n]
+            next_[m:][ends], back[m:][ends] = 0, 1
+            scale = (ahead[t][m:] * back[m:]).sum(1, keepdims=True)
+            next_[m:], back[m:] = next_[m:] / scale, back[m:] / scale
+            move += ahead[t].T @ next_
             seen.append(classes[begin[:n] + t])
             weight.append(ahead[t] * back)
             behind = back
         if seen:
-            start, seen, weight = weight[-1].sum(0), np.concatenate(seen), np.concatenate(weight)
+            start, seen, weight = weight[-1][nth == 0].sum(0), np.concatenate(seen), np.concatenate(weight)
             emit = np.stack([np.bincount(seen, weight[:, k], len(self.emit)) for k in range(len(self.start))], 1)
         return start, move * self.move, emit
 
@@ -158,7 +204,7 @@ def train(texts: DataFrame, draw: Column, tokens_of: np.ndarray, rounds: int = 7
 
     ``draw`` is a uniform whole number below 2^20 for each text. The rounds
     before the last take growing shares of the texts, which makes good starting
-    values cheap. Texts are read in stretches of a few hundred tokens here.
+    values cheap.
     """
     random = np.random.default_rng(3)
     share = (tokens_of + 1.0) / (tokens_of + 1.0).sum()
@@ -176,8 +222,7 @@ def train(texts: DataFrame, draw: Column, tokens_of: np.ndarray, rounds: int = 7
                 for _, data, offsets in text_blocks(batch, size=TRAINING_BYTES):
                     _, classes, first = tokens(data, offsets, hasher)
                     classes, first = with_ends(classes, first)
-                    cuts = np.unique(np.r_[first, np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(first, first[1:])])])
-                    total += np.concatenate([part.ravel() for part in now.expected_counts(classes, cuts)])
+                    total += np.concatenate([part.ravel() for part in now.expected_counts(classes, first)])
             some = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "expected"])
 

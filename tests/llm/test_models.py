@@ -1,6 +1,9 @@
 """Learned operators: exact parts against plain versions, the rest by held-out accuracy."""
 
+import collections
 import itertools
+import math
+import re
 
 import corpus_pipeline
 import numpy as np
@@ -19,6 +22,48 @@ def test_likelihood_sums_over_all_state_paths():
     assert np.allclose(got, [np.log10(total), 0, np.log10((start * emit[4]).sum())])
 
 
+def test_expected_counts_sum_over_all_state_paths():
+    draw = np.random.default_rng(1)
+    start, move, emit = draw.dirichlet([1] * 3), draw.dirichlet([1] * 3, 3), draw.dirichlet([1] * 5, 3).T
+    texts = [draw.integers(0, 5, n) for n in (7, 1, 6, 0, 3, 4)]
+    starts, moves, emits = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    for text in filter(len, texts):
+        paths = list(itertools.product(range(3), repeat=len(text)))
+        odds = np.array([start[p[0]] * emit[text[0], p[0]] * np.prod([move[a, b] * emit[o, b] for a, b, o in zip(p, p[1:], text[1:])])
+                         for p in paths])
+        for path, share in zip(paths, odds / odds.sum()):
+            starts[path[0]] += share
+            np.add.at(emits, (text, path), share)
+            np.add.at(moves, (path[:-1], path[1:]), share)
+    first = np.cumsum([0, *map(len, texts)])
+    for stretch in (1, 2, 3, 100):
+        got = sequence_model.Model(start, move, emit).expected_counts(np.concatenate(texts), first, stretch)
+        for a, b in zip(got, (starts, moves, emits)):
+            np.testing.assert_allclose(a, b, atol=1e-12)
+
+
+def test_training_does_not_depend_on_partitions(spark, sf001):
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").select(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)).alias("draw"), "text")
+    tokens_of = sequence_model.count_words(texts.select("text"), 4)[0]
+    one, many = (sequence_model.train(texts.repartition(n), F.col("draw"), tokens_of, rounds=3) for n in (1, 16))
+    np.testing.assert_allclose(one.move, many.move, rtol=1e-6)
+    np.testing.assert_allclose(one.emit, many.emit, rtol=1e-6, atol=1e-12)
+
+
+def test_base_scores_equal_plain_counts(spark, odd_docs, odd_texts):
+    def words(text):
+        return ["".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in w)
+                for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")] + [None]
+
+    counts = collections.Counter(w for i, text in enumerate(odd_texts) if i % 5 != 2 for w in words(text))
+    total = counts.total()
+    for row in sequence_model.score_texts(odd_docs, F.col("doc_id") % 5 == 2).collect():
+        own = words(odd_texts[row.doc_id])
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
+        want = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
+        assert math.isclose(row.base_score, want, rel_tol=1e-9)
+
+
 def test_scores_of_odd_texts(odd_docs, odd_texts):
     got = {r.doc_id: r for r in sequence_model.score_texts(odd_docs, F.col("doc_id") % 5 == 2).collect()}
     assert len(got) == len(odd_texts)
