@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 FEATURES = ["url_length", "host_length", "path_length", "host_labels", "depth", "digit_ratio", "entropy",
             "parameters", "has_fragment", "hyphens", "suffix_blocked"]
+BROADCAST_SUFFIXES = 100_000
 
 
 def url_host(url: Column) -> Column:
@@ -39,6 +40,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def host_suffix() -> Column:
+    return F.substring_index("host", ".", -1)
+
+
 def lexical_features(pages: DataFrame, url: str) -> DataFrame:
     """Add the features that need the address alone, and its host's last label as ``suffix``."""
     text = F.coalesce(F.col(url), F.lit(""))
@@ -53,7 +58,7 @@ def lexical_features(pages: DataFrame, url: str) -> DataFrame:
         "entropy": F.log2(size) - F.aggregate(times, F.lit(0.0), lambda total, n: total + F.when(n > 0, n * F.log2(n)).otherwise(0.0)) / size,
         "parameters": F.when(query == "", 0).otherwise(F.size(F.split(query, "&"))),
         "has_fragment": text.contains("#").cast("int"), "hyphens": F.regexp_count("host", F.lit("-")),
-        "suffix": F.substring_index("host", ".", -1)})
+        "suffix": host_suffix()})
 
 
 def train(labelled: DataFrame, trees: int = 8, depth: int = 4) -> Model | None:
@@ -69,28 +74,34 @@ def assemble(pages: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(pages)
 
 
+def suffix_shares(decided: DataFrame) -> DataFrame:
+    """How often the addresses under each suffix are blocked, over all of them."""
+    shares = decided.groupBy(host_suffix().alias("suffix")).agg(((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")).cache()
+    return F.broadcast(shares) if shares.count() <= BROADCAST_SUFFIXES else shares
+
+
 def judge(pages: DataFrame, rules: dict[str, str], sample: int = 20_000, key: str = "page_id", url: str = "url") -> DataFrame:
     """Verdict for every page: key, host, path, rule (or null) and verdict (allow or block).
 
     A fitting rule decides; the trees decide the rest. They are fitted on
-    about ``sample`` random addresses that rules decide; if those are all of
-    one kind, the rest gets that verdict, and ``allow`` if there are none. A
-    null address, or one without ``://``, has an empty host and path.
+    about ``sample`` random pages that rules decide, with suffix statistics of
+    all such pages. If those are all of one kind, the rest gets that verdict,
+    and ``allow`` if there are none. A null address, or one without ``://``,
+    has an empty host and path.
     """
     address = pages.select(F.col(key), F.col(url).alias("url"))
     address = address.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     ruled = address.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
     by_rule = F.when(F.col("rule").isin(blocking), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
-    decided = ruled.where(F.col("rule").isNotNull())
+    decided = ruled.where(F.col("rule").isNotNull()).withColumn("blocked", (by_rule == BLOCK).cast("int"))
     share = min(1.0, sample / max(decided.count(), 1))
-    drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(share * 1_000_000)
-    labelled = lexical_features(decided.where(drawn), "url").withColumn("blocked", (by_rule == BLOCK).cast("int")).coalesce(8).cache()
-    # At most one row for each suffix of the bounded sample.
-    suffixes = labelled.groupBy("suffix").agg(((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")).cache()
+    drawn = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+    labelled = lexical_features(decided.where(drawn), "url").coalesce(8).cache()
+    suffixes = suffix_shares(decided)
 
     def with_suffix(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5})
+        return rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5})
 
     model = train(with_suffix(labelled))
     if model is None:
