@@ -1,9 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells, cosines in blocks within them.
 
-Each vector lives in the cell of its nearest centroid and visits every cell
-that could hold a close enough vector. Two vectors at distance d or less lie on
-different sides of the plane between two centroids only if both are within d of
-that plane, so the visits follow from the centroids alone and no link is lost.
+Each vector lives in the cell of its nearest centroid. Where two vectors at
+distance d or less lie on different sides of the plane between two centroids,
+one of them is within d / 2 of that plane. A vector therefore visits the cells
+whose planes are that near, and no link is lost. A link that both ends find
+counts once.
 Cells that grow beyond one block are compared block by block in parallel tasks.
 Equal vectors are compared once.
 """
@@ -78,7 +79,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.98, cell_rows: in
         means[int(size)] = spherical_means(own / np.linalg.norm(own, axis=1, keepdims=True), -(-largest // cell_rows))
     # Distances of unit centroids, from their products.
     apart = {size: np.sqrt(np.maximum(2 - 2 * own @ own.T, 0)) for size, own in means.items()}
-    reach = np.sqrt(2 - 2 * cosine) + 1e-9
+    reach = np.sqrt(2 - 2 * cosine) / 2 + 1e-9
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,33 +96,42 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.98, cell_rows: in
                 home = near.argmax(1)
                 between = apart.get(int(size), np.zeros((1, 1)))[home]
                 row, cell = np.nonzero(near.max(1, keepdims=True) - near <= reach * between + 1e-7)
+                ends, cell = np.r_[0, np.cumsum(np.bincount(row, minlength=len(at)))], cell.astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("label").take(pa.array(row)), pa.array(np.full(len(row), size, np.int32)),
-                     pa.array(cell.astype(np.int32)), own.column("first").take(pa.array(row)),
-                     own.column("copies").take(pa.array(row)), pa.array(cell == home[row]),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1) * size, pa.int32()), pa.array(x[row].ravel()))],
-                    ["label", "size", "cell", "id", "copies", "home", "x"])
+                    [own.column("label"), pa.array(np.full(len(at), size, np.int32)), own.column("first"), own.column("copies"),
+                     pa.array(home.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(x.ravel()))],
+                    ["label", "size", "id", "copies", "home", "visits", "x"])
 
     placed = classes.select("label", "x", "first", "copies").mapInArrow(
-        place, "label string, size int, cell int, id long, copies long, home boolean, x array<double>").checkpoint()
+        place, "label string, size int, id long, copies long, home int, visits array<int>, x array<double>").checkpoint()
     cell = ["label", "size", "cell"]
-    blocks = placed.groupBy(*cell).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    residents = placed.withColumn("cell", F.col("home"))
+    blocks = residents.groupBy(*cell).agg(F.ceil(F.count("*") / block).cast("int").alias("to_blocks"))
+    visitors = placed.withColumn("cell", F.explode("visits")).join(blocks, cell)
+    crowds = visitors.groupBy(*cell).agg(F.ceil(F.count("*") / block).cast("int").alias("of_blocks"))
     # A visitor meets each block of residents; residents meet each block of visitors.
-    tile = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    split = placed.join(blocks, cell)
-    met = split.select(*cell, "id", "copies", "x", tile.alias("of"), every.alias("to"), F.lit(False).alias("resident")).union(
-        split.where("home").select(*cell, "id", "copies", "x", every, tile, F.lit(True)))
+    tile = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    nowhere = F.array().cast("array<int>")
+    met = visitors.join(crowds, cell).select(
+        *cell, "id", "copies", "home", nowhere.alias("visits"), "x", tile("of_blocks").alias("of"), every("to_blocks").alias("to"),
+        F.lit(False).alias("resident")).union(
+        residents.join(blocks, cell).join(crowds, cell).select(
+            *cell, "id", "copies", "home", "visits", "x", every("of_blocks"), tile("to_blocks"), F.lit(True)))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, copies, resident = (table[c].to_numpy() for c in ("id", "copies", "resident"))
+        ids, copies, resident, home = (table[c].to_numpy() for c in ("id", "copies", "resident", "home"))
         x = table["x"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         row, column = np.flatnonzero(~resident), np.flatnonzero(resident)
         r, c = np.nonzero(x[row] @ x[column].T >= cosine)
         r, c = row[r], column[c]
-        other = ids[r] != ids[c]
-        r, c = r[other], c[other]
-        links = np.bincount(r, copies[c], len(ids)).astype(np.int64)
+        # Where the resident visits the visitor's cell as well, the link counts where the smaller id visits.
+        visits = table["visits"].combine_chunks()
+        towards = np.repeat(np.arange(len(ids)), np.diff(visits.offsets.to_numpy())) << 32 | visits.flatten().to_numpy()
+        counts = (ids[r] < ids[c]) | (ids[r] != ids[c]) & ~np.isin(c << 32 | home[r], towards)
+        r, c = r[counts], c[counts]
+        links = (np.bincount(r, copies[c], len(ids)) + np.bincount(c, copies[r], len(ids))).astype(np.int64)
         names, position = np.unique(ids, return_inverse=True)
         root = block_roots(position[r], position[c], names)[position]
         some = (links > 0) | (root != ids)
