@@ -3,6 +3,7 @@
 import collections
 import itertools
 import math
+import random
 import re
 
 import corpus_pipeline
@@ -114,6 +115,26 @@ def test_url_rules_and_missing_addresses(spark):
     assert [r.verdict for r in rows[:3]] == ["block", "allow", "allow"] and {r.verdict for r in rows} <= {"allow", "block"}
 
 
+def test_url_rules_equal_plain_parsing(spark):
+    """Invented addresses, most of them malformed."""
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
+    parts = ["http", "://", "://", "www.", "EXAMPLE.com", "example.com", "a.net", "net", ".", "/", "/en/", "/es/", "?", "#", "\n", "\u00c9", "x"]
+    draw = random.Random(2)
+    urls = ["".join(draw.choices(parts, k=draw.randint(0, 7))) for _ in range(2000)]
+
+    def parse(url):
+        _, found, rest = url.partition("://")
+        host = re.match(r"[^/?#]*", rest).group()
+        path = re.match(r"[^?#]*", rest[len(host):]).group()
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        fits = [r for r in rules if f".{host}".endswith("." + r.split("/", 1)[0]) and path.startswith(r[r.index("/"):])]
+        return host, path, max(fits, key=len, default=None)
+
+    got = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {r.page_id: (r.host, r.path, r.rule) for r in got} == {i: parse(url) for i, url in enumerate(urls)}
+    assert all(r.verdict == rules[r.rule] for r in got if r.rule)
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.integers(-9, 9, (300, 6))
