@@ -105,6 +105,7 @@ LOG_AVERAGE_LABEL = " Sentiment Average = "
 LOG_WRITTEN_LABEL = "Written at : "
 LOG_DATE_LABEL = "     date = "
 LOG_PAD_WIDTH = 24
+LOG_NO_AVERAGE = "unknown"
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -113,9 +114,10 @@ def format_log_line(spark: SparkSession, country: Column, average: Column, day:
     """``<country> Sentiment Average = <average><pad>Written at : <UTC time>     date = <day>``.
 
     The pad is max(1, 24 − characters of the country) spaces, so the write
-    times line up for names shorter than 24 characters.
+    times line up for names shorter than 24 characters. A null average is
+    written as ``unknown``.
     """
     pad = F.repeat(F.lit(" "), F.greatest(F.lit(1), F.lit(LOG_PAD_WIDTH) - F.char_length(country)))
-    return F.concat(country, F.lit(LOG_AVERAGE_LABEL), shortest_decimal(average), pad,
+    return F.concat(country, F.lit(LOG_AVERAGE_LABEL), F.coalesce(shortest_decimal(average), F.lit(LOG_NO_AVERAGE)), pad,
                     F.lit(LOG_WRITTEN_LABEL), utc_text(spark, written_at, LOG_TIME_FORMAT),
                     F.lit(LOG_DATE_LABEL), F.date_format(day, "yyyy-MM-dd"))

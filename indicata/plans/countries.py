@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions import indices
-from indicata.functions.parse import parse_percent_columns
+from indicata.functions.parse import parse_percent_columns, to_numeric
 from indicata.operators import impute
 from indicata.operators.relational import filter_not_equal, join_periods, replace_from_lookup
 from indicata.sources.tables import read_table
@@ -114,7 +114,7 @@ def integrate_sources(survey_2015: DataFrame, health: DataFrame, profile: DataFr
 def gdp_lookup(gdp_wide: DataFrame, year: int = CURRENT_YEAR) -> DataFrame:
     """country -> GDP per capita of ``year`` from the wide GDP table."""
     return gdp_wide.select(F.col("country_name").alias("country"),
-                           F.col(f"y{year}").cast("double").alias("gdp_per_capita"))
+                           to_numeric(f"y{year}").alias("gdp_per_capita"))
 
 
 def add_development_features(df: DataFrame) -> DataFrame:
@@ -366,23 +366,20 @@ def name_match_audit(countries: DataFrame, sources: dict[str, DataFrame]) -> Dat
     """Countries whose exact name is missing from a source, with a near match.
 
     ``sources`` maps a source name to a one-column frame of its names. Every
-    source's names are reduced to distinct (source, name) rows first; each
-    country is paired with the source names (a fixed, small list) by an
-    explode, and missing names are found with an anti-join.
+    source is read once, for its distinct names. Each country meets the names
+    that are loosely equal to its own, which tells whether the exact one is
+    among them and which is the smallest.
     """
     names = None
     for source, frame in sources.items():
         part = frame.select(F.lit(source).alias("source"), F.col(frame.columns[0]).alias("name"))
         names = part if names is None else names.unionByName(part)
-    names = names.filter(F.col("name").isNotNull()).distinct()
-    near = names.groupBy("source", loose_name(F.col("name")).alias("key")).agg(
-        F.min("name").alias("near_match"))
-    pairs = countries.select(
-        "country", F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"))
-    missing = pairs.join(names.withColumnRenamed("name", "country"), ["source", "country"],
-                         "left_anti")
-    missing = missing.withColumn("key", loose_name(F.col("country")))
-    return missing.join(near, ["source", "key"], "left").select("country", "source", "near_match")
+    names = names.filter(F.col("name").isNotNull()).distinct().withColumn("key", loose_name(F.col("name")))
+    pairs = countries.select("country", loose_name(F.col("country")).alias("key"),
+                             F.explode(F.array(*[F.lit(s) for s in sources])).alias("source")).distinct()
+    exact = F.coalesce(F.max(F.col("name") == F.col("country")), F.lit(False))
+    return pairs.join(names, ["source", "key"], "left").groupBy("country", "source").agg(
+        F.min("name").alias("near_match"), exact.alias("exact")).filter(~F.col("exact")).select("country", "source", "near_match")
 
 
 def country_name_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -523,10 +520,14 @@ def imputation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     and the missing cells before and after, over the rows the cleaning keeps.
 
     Both counts come from one aggregate each over the rows before filling
-    (parsed, excluded region removed, GDP replaced) and after cleaning.
+    (parsed, excluded region removed, GDP replaced) and after cleaning. The
+    sources are joined once for both.
     """
+    from indicata.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     t = load_country_sources(spark, tables_dir)
-    df = integrate_sources(t["survey_2015"], t["health"], t["profile"], t["survey_2019"])
+    df = integrate_sources(t["survey_2015"], t["health"], t["profile"], t["survey_2019"]).checkpoint()
     before = replace_gdp(filter_not_equal(parse_percent_columns(df), "region", EXCLUDED_REGION),
                          t["gdp_wide"])
     after = clean_indicators(df, t["gdp_wide"])

@@ -166,8 +166,8 @@ def country_sentiment_for_period(spark: SparkSession, tables_dir: str, since: dt
     """Mean polarity of each country over all its English posts created in ``[since, until)``.
 
     Both bounds are UTC days. A post counts once, as its earliest delivered
-    copy. Countries without posts have 0 posts and no mean. One line for each
-    country is appended to ``output_dir``/log and the results to
+    copy. Countries without posts have 0 posts and no mean, which the log calls
+    unknown. One line for each country is appended to ``output_dir``/log and the results to
     ``output_dir``/history; without a folder, both go to a fresh one under the
     shared checkpoint folder.
     """
@@ -183,7 +183,7 @@ def country_sentiment_for_period(spark: SparkSession, tables_dir: str, since: dt
     result = resolved.select("country").join(means, "country", "left").select(
         "country", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), "mean_polarity").checkpoint()
     folder = output_dir or scratch_path(spark, "period-sentiment")
-    logged = result.select("country", F.lit(since).alias("day"), F.coalesce("mean_polarity", F.lit(0.0)).alias("average"))
+    logged = result.select("country", F.lit(since).alias("day"), F.col("mean_polarity").alias("average"))
     append_log(log_lines(logged, F.current_timestamp()), f"{folder}/log")
     result.withColumns({"since": F.lit(since), "until": F.lit(until), "written_at": F.current_timestamp()}).write.mode(
         "append").parquet(f"{folder}/history")

@@ -253,4 +253,6 @@ def test_period_bounds_log_and_history(spark, tmp_path):
     assert run(1, 2) == {"Aland": (1, 0.5), "Bland": (0, None)}
     assert run(2, 3) == {"Aland": (1, 0.5), "Bland": (0, None)}
     assert run(1, 3) == {"Aland": (2, 0.5), "Bland": (0, None)}
-    assert spark.read.text(f"{tmp_path}/out/log").count() == spark.read.parquet(f"{tmp_path}/out/history").count() == 6
+    log = spark.read.text(f"{tmp_path}/out/log")
+    assert log.where("value LIKE 'Bland Sentiment Average = unknown %'").count() == 3
+    assert log.count() == spark.read.parquet(f"{tmp_path}/out/history").count() == 6
