@@ -176,8 +176,13 @@ def day_grid(countries: DataFrame, first_day, last_day) -> DataFrame:
 
 
 def complete_days(daily: DataFrame, grid: DataFrame) -> DataFrame:
-    """Grid rows with the day's scores; days without posts score 0 with 0 posts."""
-    return grid.join(daily, ["country", "day"], "left").select(
+    """Grid rows with the day's scores; days without posts score 0 with 0 posts.
+
+    The grid has a row for each country and day, but Spark estimates its size
+    from the countries alone and would broadcast it once a caller keeps only
+    days with posts. The merge join keeps it distributed.
+    """
+    return grid.join(daily.hint("merge"), ["country", "day"], "left").select(
         "country", "day", F.coalesce(F.col("average"), F.lit(0.0)).alias("average"),
         F.coalesce(F.col("n_posts"), F.lit(0)).cast("long").alias("n_posts"),
         F.col("mean_polarity"))

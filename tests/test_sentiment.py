@@ -132,6 +132,17 @@ def test_daily_example(spark, lexicon):
     assert d2["average"] == 0.0 and d2["n_posts"] == 0 and d2["mean_polarity"] is None
 
 
+def test_day_grid_is_never_broadcast(spark):
+    """The grid looks as small as its countries, also to a caller that keeps only days with posts."""
+    day = dt.date(2021, 1, 2)
+    grid = S.day_grid(spark.range(3).select(F.col("id").cast("string").alias("country")), dt.date(2021, 1, 1), day)
+    daily = spark.createDataFrame([("1", day, 0.2, 1, 1.0)], "country string, day date, average double, n_posts long, mean_polarity double")
+    table = S.complete_days(daily, grid)
+    busy = table.filter("n_posts > 0")
+    assert "Broadcast" not in busy._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in busy.collect()] == [("1", day, 0.2, 1, 1.0)] and table.count() == 6
+
+
 def test_newest_five_with_hot_group(spark):
     # Posts made up for the test: one country holds most of them.
     rows = [("hot", dt.date(2021, 1, 1), i, dt.datetime(2021, 1, 1, 0, 0, i % 50)) for i in range(2000)]
