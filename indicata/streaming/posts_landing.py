@@ -99,6 +99,8 @@ def current_posts(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The stored posts as they stand after ``deliveries``: one row per post id, with all copies counted.
 
     Most posts come in one batch and are stored once. Only the others are looked up.
+    The runs are few, one for each batch, so they are sent to the posts: joined by a
+    shuffle, all posts of a run would meet in one task.
     """
     runs = deliveries.filter(F.col("run").isNotNull()).select("run").distinct()
     stores = F.col("run").isNotNull()
@@ -106,7 +108,7 @@ def current_posts(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.count_if(stores).alias("stores"), F.count_if(~stores).alias("batches"), F.sum("copies").alias("all_copies"),
         F.min(F.when(stores, F.struct("received_at", -F.col("batch_id"), "run")))["run"].alias("last_run")).filter(
         "stores > 1 OR batches > 1").drop("stores", "batches")
-    return (stored.join(runs, "run", "left_semi").join(several, "post_id", "left")
+    return (stored.join(F.broadcast(runs), "run", "left_semi").join(several, "post_id", "left")
             .filter(F.col("last_run").isNull() | (F.col("last_run") == F.col("run")))
             .withColumn("copies", F.coalesce("all_copies", "copies")).drop("all_copies", "last_run"))
 

@@ -211,3 +211,9 @@ def test_each_text_is_written_once(spark):
     landing(frame, i)
     found = posts_landing.landed_posts(spark, root).collect()
     assert len(found) == 2 and {r.post_id: (r.text, r.copies) for r in found} == want[2]
+
+
+def test_posts_of_a_run_stay_spread_over_tasks(spark):
+    stored, deliveries = (spark.createDataFrame([], schema) for schema in (posts_landing.STORED_SCHEMA, posts_landing.DELIVERIES_SCHEMA))
+    plan = posts_landing.current_posts(stored, deliveries)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [run" in plan and "SortMergeJoin [run" not in plan
