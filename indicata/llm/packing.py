@@ -14,32 +14,72 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.buffers import VISIBLE, text_blocks
 from indicata.session import ship_python_code
 
-# Words of plain characters: lower case and normal form need no library there,
-# and no special token fits, as each has a vertical bar.
-PLAIN_WORD = "[!-{}~À-ÖØ-öø-ÿ]+"
-# The tokenizer's split pattern, for plain words in lower case.
-PLAIN_PARTS = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+"
+# What the bytes of a text are to the tokenizer's split pattern. Plain words have ASCII characters and Latin-1
+# letters only: their lower case and normal form need no library. Any other character makes its whole word rare,
+# and so does the vertical bar, which each special token has. 0xFF, which UTF-8 never uses, ends a text.
+SPACE, LETTER, SYMBOL, SINGLE, RARE = range(5)
+END = 0xFF
+KINDS = np.full(256, RARE, np.uint8)
+KINDS[33:127] = SYMBOL
+KINDS[[*range(65, 91), *range(97, 123), 0xC3, *range(0x80, 0xC0)]] = LETTER
+KINDS[[ord("|"), "×".encode()[1], "÷".encode()[1]]] = RARE
+KINDS[[*b"0123456789", END]] = SINGLE
+KINDS[~VISIBLE] = SPACE
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[[*range(65, 91), *range(0x80, 0x9F)]] += 32
 WORD_END = "</w>"
-KEPT_WORDS = 500_000
-TEXTS_AT_ONCE = 64
+KEPT_PARTS = 500_000
+# The library's results take about 100 bytes a token, so few are held at a time.
+PARTS_AT_ONCE = 256
+# Most parts of words repeat within so much text.
+BYTES_AT_ONCE = 4 << 20
+
+
+def word_parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the split pattern makes of texts that each end in 0xFF: their bytes without white space, and where parts start.
+
+    Plain words are in lower case and cut into runs of letters, single digits,
+    runs of symbols and endings such as 's. Rare words and ends are one part each.
+    """
+    kind, lower = KINDS[data], LOWER[data]
+    gaps = np.flatnonzero((kind == SPACE) | (data == END))
+    first = np.append(0, gaps[:-1] + 1)
+    rare = np.repeat(np.maximum.reduceat(kind, first) == RARE, gaps + 1 - first)
+    rare[gaps] = False
+    kind[rare] = RARE
+    data = np.where(rare, data, lower)
+    starts = kind != SPACE
+    starts[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == SINGLE)
+    quotes = np.flatnonzero(starts & (data == ord("'")) & (kind == SYMBOL))
+    after, second = data[quotes + 1], data[np.minimum(quotes + 2, len(data) - 1)]
+    short = np.isin(after, [*b"stmd"])
+    long = np.isin(after, [*b"rv"]) & (second == ord("e")) | (after == ord("l")) & (second == ord("l"))
+    for at, length in (quotes[short], 2), (quotes[long], 3):
+        starts[at + 1] = False
+        starts[at + length] |= kind[at + length] == LETTER
+    seen = kind != SPACE
+    return data[seen], np.flatnonzero(starts[seen])
 
 
 class WordEncoder:
-    """Ids of UTF-8 texts, each distinct word encoded once.
+    """Ids of texts, each followed by ``end_id``, with each distinct part of a word encoded once.
 
-    The tokenizer drops white space and never merges across it. It marks the
-    last id of each part of a word, so many parts are encoded in one call and
-    told apart afterwards. Words with rarer characters go through the whole
-    tokenizer one by one. Both tables are emptied when they have grown large.
+    The tokenizer drops white space and never merges across it or across the
+    parts into which it cuts words. It marks the last id of each part, so many
+    parts are encoded in one call and told apart afterwards. Words with rarer
+    characters go through the whole tokenizer one by one. The table of parts is
+    emptied when it has grown large.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, end_id: int):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.whole = Tokenizer.from_file(tokenizer_file)
@@ -48,43 +88,49 @@ class WordEncoder:
         self.parts_only = Tokenizer(self.whole.model)
         self.parts_only.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.ends = np.zeros(self.whole.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.whole.get_vocab().items() if token.endswith(WORD_END)]] = True
-        if not self.ends.any():
+        self.last = np.zeros(self.whole.get_vocab_size(), bool)
+        self.last[[i for token, i in self.whole.get_vocab().items() if token.endswith(WORD_END)]] = True
+        if not self.last.any():
             raise ValueError("the tokenizer must mark the ends of words")
-        self.is_plain, self.split = re.compile(PLAIN_WORD).fullmatch, re.compile(PLAIN_PARTS).findall
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [(text or b"").split() for text in texts]
-        self._learn([word for word in set().union(*split) if word not in self.words])
-        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for table in (self.words, self.parts):
-            if len(table) > KEPT_WORDS:
-                table.clear()
-        return ids
-
-    def _learn(self, new: list[bytes]) -> None:
-        plain, other = {}, {}
-        for word in new:
-            text = word.decode()
-            if self.is_plain(text):
-                plain[word] = self.split(text.lower())
-            else:
-                other[word] = text
-        parts = [part for part in set().union(*plain.values()) if part not in self.parts]
-        if parts:
-            ids = np.array(self.parts_only.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
-            stops, data, start = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), ids.tobytes(), 0
-            for part, stop in zip(parts, stops, strict=True):
-                self.parts[part] = data[start:stop]
-                start = stop
-        for word, own in plain.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, own))
-        for word, tokens in zip(other, self.whole.encode_batch_fast(list(other.values()), add_special_tokens=False)):
-            self.words[word] = np.array(tokens.ids, "<u4").tobytes()
+        self.is_rare = re.compile(b"[" + re.escape(np.flatnonzero(KINDS == RARE).astype(np.uint8).tobytes()) + b"]").search
+        self.end = {bytes([END]): np.uint32(end_id).tobytes()}
+        self.known = self.end.copy()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids as little-endian unsigned 32-bit numbers. Null texts are empty."""
+        kind = pa.large_binary()
+        ended = pc.binary_join_element_wise(texts.cast(kind), pa.scalar(bytes([END]), kind), pa.scalar(b"", kind),
+                                            null_handling="replace", null_replacement="")
+        data, starts = word_parts(np.frombuffer(ended.buffers()[2], np.uint8, pc.sum(pc.binary_length(ended)).as_py()))
+        parts = pa.Array.from_buffers(kind, len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+        ids = pa.array(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), kind).take(parts.indices)
+        _, offsets, values = ids.buffers()
+        stops = np.frombuffer(offsets, np.int64)[np.append(0, np.flatnonzero(data[starts] == END) + 1)]
+        return pa.Array.from_buffers(kind, len(texts), [None, pa.py_buffer(stops), values])
+
+    def _look_up(self, parts: list[bytes]) -> list[bytes]:
+        if len(self.known) > KEPT_PARTS:
+            self.known = self.end.copy()
+        found = list(map(self.known.get, parts))
+        plain, rare = [], []
+        for part, ids in zip(parts, found):
+            if ids is None:
+                (rare if self.is_rare(part) else plain).append(part)
+        for new, encode in (plain, self._plain_ids), (rare, self._rare_ids):
+            for at in range(0, len(new), PARTS_AT_ONCE):
+                some = new[at:at + PARTS_AT_ONCE]
+                self.known.update(zip(some, encode(some), strict=True))
+        return [ids or self.known[part] for part, ids in zip(parts, found)]
+
+    def _plain_ids(self, parts: list[bytes]) -> list[bytes]:
+        ids = np.array(self.parts_only.encode_batch_fast([b" ".join(parts).decode()], add_special_tokens=False)[0].ids, "<u4")
+        stops, data = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist(), ids.tobytes()
+        return [data[start:stop] for start, stop in zip([0, *stops], stops)]
+
+    def _rare_ids(self, words: list[bytes]) -> list[bytes]:
+        found = self.whole.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        return [np.array(tokens.ids, "<u4").tobytes() for tokens in found]
 
 
 def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
@@ -96,15 +142,14 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     """
     ship_python_code()
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Tasks fill the cores already; the library's own threads would only compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(tokenizer_file), np.uint32(end_id).tobytes()
+        encoder = WordEncoder(tokenizer_file, end_id)
         for texts in batches:
-            texts = texts.tolist()
-            yield pd.Series([ids + end for at in range(0, len(texts), TEXTS_AT_ONCE)
-                             for ids in encoder.encode(texts[at:at + TEXTS_AT_ONCE])], dtype=object)
+            for rows, _, _ in text_blocks(pa.RecordBatch.from_arrays([texts], ["text"]), size=BYTES_AT_ONCE):
+                yield encoder.encode(rows.column(0)).cast(pa.binary())
 
     return encode((F.col(text) if isinstance(text, str) else text).cast("binary"))
 
